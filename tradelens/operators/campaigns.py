@@ -133,3 +133,68 @@ def fill_placeholder_roi(campaigns: DataFrame, key: str = "campaign_id", seed: i
 
 def placeholder_roi(campaigns: DataFrame, seed: int = 42) -> DataFrame:
     return fill_placeholder_roi(campaigns, seed=seed).select("campaign_id", "roi", "roi_is_synthetic")
+
+
+# Reference SQL (DuckDB dialect) over the raw ``ad_campaigns`` table, used by
+# the tests to check the operators above.
+
+_COST_SQL = """coalesce(CASE WHEN regexp_matches(regexp_replace(translate(acquisition_cost, '$,', ''),
+    '^\\s+|\\s+$', '', 'g'), '^[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?$')
+    THEN TRY_CAST(regexp_replace(translate(acquisition_cost, '$,', ''), '^\\s+|\\s+$', '', 'g') AS DOUBLE)
+    END, 0.0)"""
+_CTR_SQL = "CAST(clicks AS DOUBLE) / CASE WHEN impressions = 0 THEN 1 ELSE impressions END * 100.0"
+
+CAMPAIGN_COST_CLEAN_SQL = f"""
+SELECT campaign_id, acquisition_cost AS acquisition_cost_raw, {_COST_SQL} AS acquisition_cost
+FROM ad_campaigns
+"""
+
+CAMPAIGN_CTR_SQL = f"""
+SELECT campaign_id, clicks, impressions, {_CTR_SQL} AS ctr FROM ad_campaigns
+"""
+
+CHANNEL_PERFORMANCE_SQL = f"""
+SELECT channel_used AS channel, avg(roi) AS avg_roi, avg(conversion_rate) * 100.0 AS avg_conversion_rate,
+       avg({_CTR_SQL}) AS avg_ctr, avg({_COST_SQL}) AS avg_acquisition_cost,
+       CAST(sum(clicks) AS BIGINT) AS total_clicks, CAST(sum(impressions) AS BIGINT) AS total_impressions,
+       CAST(row_number() OVER (ORDER BY avg(roi) DESC NULLS LAST, channel_used ASC) AS BIGINT) AS rank
+FROM ad_campaigns WHERE channel_used IS NOT NULL GROUP BY channel_used
+"""
+
+CAMPAIGN_TOTALS_SQL = """
+SELECT CAST(count(*) AS BIGINT) AS total_campaigns, avg(roi) AS overall_avg_roi,
+       avg(conversion_rate) * 100.0 AS overall_avg_conversion
+FROM ad_campaigns
+"""
+
+_CAMPAIGN_ROWS_SQL = f"""SELECT campaign_id, company, channel_used AS channel, campaign_goal AS goal, roi,
+       conversion_rate * 100.0 AS conversion_rate, {_CTR_SQL} AS ctr, {_COST_SQL} AS acquisition_cost
+FROM ad_campaigns"""
+
+TOP_CAMPAIGNS_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY roi DESC NULLS LAST, campaign_id, conversion_rate NULLS LAST,
+       ctr NULLS LAST, acquisition_cost NULLS LAST) AS BIGINT) AS rank, *
+FROM ({_CAMPAIGN_ROWS_SQL}) c
+ORDER BY rank LIMIT 5
+"""
+
+BOTTOM_CAMPAIGNS_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY roi ASC NULLS LAST, campaign_id, conversion_rate NULLS LAST,
+       ctr NULLS LAST, acquisition_cost NULLS LAST) AS BIGINT) AS rank, *
+FROM ({_CAMPAIGN_ROWS_SQL}) c
+ORDER BY rank LIMIT 5
+"""
+
+BEST_WORST_CHANNEL_SQL = f"""
+WITH p AS ({CHANNEL_PERFORMANCE_SQL})
+SELECT 'best' AS position, channel, avg_roi, avg_conversion_rate, total_clicks FROM p WHERE rank = 1
+UNION ALL
+SELECT 'worst', channel, avg_roi, avg_conversion_rate, total_clicks FROM p WHERE rank = (SELECT max(rank) FROM p)
+"""
+
+BUDGET_RECOMMENDATIONS_SQL = f"""
+WITH b AS ({BEST_WORST_CHANNEL_SQL})
+SELECT CASE WHEN position = 'best' THEN 'shift_budget' ELSE 'review_channel' END AS action, channel, avg_roi,
+       CASE WHEN position = 'best' THEN 15.0 END AS shift_percentage
+FROM b
+"""

@@ -134,3 +134,63 @@ def dashboard_breakdowns(sales: DataFrame) -> DataFrame:
         F.min("category").alias("min_category"),
         F.grouping_id().alias("gid"),
     )
+
+
+# Reference SQL (DuckDB dialect) over the raw ``order_lines`` table, used by the
+# tests to check the operators above.
+
+SALES_KPIS_SQL = """
+SELECT coalesce(sum(sales), 0.0) AS total_sales,
+       coalesce(sum(profit), 0.0) AS total_profit,
+       CAST(coalesce(sum(quantity), 0) AS BIGINT) AS total_units,
+       coalesce(avg(discount) * 100.0, 0.0) AS avg_discount_percentage,
+       coalesce(sum(profit) / CASE WHEN sum(sales) IS NULL OR sum(sales) = 0 THEN 1.0 ELSE sum(sales) END
+                * 100.0, 0.0) AS profit_margin
+FROM order_lines
+"""
+
+SALES_BY_REGION_SQL = """
+SELECT region, sum(sales) AS sales, sum(profit) AS profit FROM order_lines GROUP BY region
+"""
+
+SALES_BY_CATEGORY_SQL = """
+SELECT category, sum(sales) AS sales, sum(profit) AS profit FROM order_lines GROUP BY category
+"""
+
+SALES_BY_SUBCATEGORY_SQL = """
+SELECT sub_category, min(category) AS category, sum(sales) AS sales, sum(profit) AS profit,
+       CAST(sum(quantity) AS BIGINT) AS units,
+       CAST(row_number() OVER (ORDER BY sum(sales) DESC NULLS LAST, sub_category ASC NULLS FIRST) AS BIGINT) AS rank
+FROM order_lines GROUP BY sub_category
+"""
+
+LOSS_MAKING_SUBCATEGORIES_SQL = """
+SELECT sub_category, total_sales, total_profit,
+       CAST(row_number() OVER (ORDER BY total_profit ASC, sub_category ASC NULLS FIRST) AS BIGINT) AS rank
+FROM (SELECT sub_category, sum(sales) AS total_sales, sum(profit) AS total_profit
+      FROM order_lines GROUP BY sub_category) g
+WHERE total_profit < 0
+"""
+
+SEASONAL_ALLOCATION_SQL = """
+WITH t AS (SELECT coalesce(sum(sales), 0.0) AS total FROM order_lines),
+w(month_no, month, weight) AS (VALUES (1, 'Jan', 0.07), (2, 'Feb', 0.06), (3, 'Mar', 0.08), (4, 'Apr', 0.07),
+     (5, 'May', 0.09), (6, 'Jun', 0.10), (7, 'Jul', 0.08), (8, 'Aug', 0.09), (9, 'Sep', 0.11),
+     (10, 'Oct', 0.08), (11, 'Nov', 0.12), (12, 'Dec', 0.15))
+SELECT CAST(month_no AS BIGINT) AS month_no, month, total * CAST(weight AS DOUBLE) AS sales,
+       total * CAST(weight AS DOUBLE) * 0.124 AS profit,
+       sum(total * CAST(weight AS DOUBLE) * 0.124) OVER (ORDER BY month_no) AS cumulative_profit
+FROM t, w
+"""
+
+BEST_SUBCATEGORY_SQL = """
+SELECT min(category) AS category, sub_category, sum(sales) AS total_sales, sum(profit) AS total_profit
+FROM order_lines GROUP BY sub_category
+ORDER BY total_sales DESC NULLS LAST, sub_category ASC NULLS FIRST LIMIT 1
+"""
+
+LEAST_PROFITABLE_REGION_SQL = """
+SELECT region, sum(sales) AS total_sales, sum(profit) AS total_profit
+FROM order_lines GROUP BY region HAVING sum(profit) IS NOT NULL
+ORDER BY total_profit ASC, region ASC NULLS FIRST LIMIT 1
+"""
