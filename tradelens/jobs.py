@@ -11,9 +11,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pyspark.sql import functions as F
+
 from tradelens.operators import campaigns as campaign_ops
+from tradelens.operators import catalog as catalog_ops
 from tradelens.operators import sales as sales_ops
-from tradelens.plans import dashboard, marketing
+from tradelens.operators import sentiment as sentiment_ops
+from tradelens.operators import similarity as sim_ops
+from tradelens.plans import dashboard, marketing, sentiment_report
 from tradelens.sources import tables as t
 
 
@@ -100,3 +105,104 @@ def placeholder_roi(spark: SparkSession, root: str) -> DataFrame:
 
 def marketing_analysis(spark: SparkSession, root: str) -> DataFrame:
     return marketing.marketing_analysis(_read(spark, root, t.AD_CAMPAIGNS))
+
+
+# --- product catalog and recommendations -------------------------------------
+
+def _catalog(spark: SparkSession, root: str) -> DataFrame:
+    return catalog_ops.catalog(_read(spark, root, t.PRODUCT_REVIEWS))
+
+
+def product_catalog_clean(spark: SparkSession, root: str) -> DataFrame:
+    return catalog_ops.product_catalog_clean(_read(spark, root, t.PRODUCT_REVIEWS))
+
+
+def product_catalog_dedup(spark: SparkSession, root: str) -> DataFrame:
+    return catalog_ops.product_catalog_dedup(_read(spark, root, t.PRODUCT_REVIEWS))
+
+
+def top_rated_products(spark: SparkSession, root: str) -> DataFrame:
+    return catalog_ops.top_rated_products(_catalog(spark, root))
+
+
+def most_rated_product(spark: SparkSession, root: str) -> DataFrame:
+    return catalog_ops.most_rated_product(_catalog(spark, root))
+
+
+def product_search(spark: SparkSession, root: str, query: str = "cable", limit: int = 10) -> DataFrame:
+    return catalog_ops.search_products(_catalog(spark, root), query, limit)
+
+
+def product_terms(spark: SparkSession, root: str) -> DataFrame:
+    return sim_ops.product_terms(_catalog(spark, root), t.stop_words(spark, root, "terms"))
+
+
+def _weights(spark: SparkSession, root: str, cat: DataFrame, keep_index: bool = False) -> DataFrame:
+    terms = sim_ops.product_terms(cat, t.stop_words(spark, root, "terms"))
+    return sim_ops.tfidf_weights(terms, cat.count(), keep_index=keep_index)
+
+
+def tfidf_weights(spark: SparkSession, root: str) -> DataFrame:
+    cat = _catalog(spark, root)
+    return _weights(spark, root, cat)
+
+
+def product_recommendations(spark: SparkSession, root: str, product_id: str | None = None,
+                            k: int = 5) -> DataFrame:
+    """Five most similar products to ``product_id`` (default: the most-rated product)."""
+    cat = _catalog(spark, root).cache()
+    target = product_id if product_id is not None else catalog_ops.most_rated_product(cat).select(
+        F.col("product_id").alias("target_id"))
+    return sim_ops.product_recommendations(cat, _weights(spark, root, cat), target, k)
+
+
+def similar_products_batch(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
+    cat = _catalog(spark, root).cache()
+    return sim_ops.similar_products_batch(cat, _weights(spark, root, cat, keep_index=True), k)
+
+
+# --- review sentiment --------------------------------------------------------
+
+def _labeled(spark: SparkSession, root: str) -> DataFrame:
+    selected = sentiment_ops.review_selection(_read(spark, root, t.PRODUCT_REVIEWS))
+    return sentiment_ops.label_reviews(selected, _read(spark, root, t.POLARITY_LEXICON))
+
+
+def review_selection(spark: SparkSession, root: str) -> DataFrame:
+    return sentiment_ops.review_selection(_read(spark, root, t.PRODUCT_REVIEWS))
+
+
+def review_polarity(spark: SparkSession, root: str) -> DataFrame:
+    selected = sentiment_ops.review_selection(_read(spark, root, t.PRODUCT_REVIEWS))
+    return sentiment_ops.review_polarity(selected, _read(spark, root, t.POLARITY_LEXICON))
+
+
+def sentiment_labels(spark: SparkSession, root: str) -> DataFrame:
+    return sentiment_ops.sentiment_labels(_labeled(spark, root))
+
+
+def sentiment_distribution(spark: SparkSession, root: str) -> DataFrame:
+    return sentiment_ops.sentiment_distribution(_labeled(spark, root))
+
+
+def sentiment_keywords(spark: SparkSession, root: str) -> DataFrame:
+    return sentiment_ops.sentiment_keywords(_labeled(spark, root), t.stop_words(spark, root, "keywords"))
+
+
+def category_sentiment(spark: SparkSession, root: str) -> DataFrame:
+    return sentiment_ops.category_sentiment(_labeled(spark, root))
+
+
+def complaints_feed(spark: SparkSession, root: str) -> DataFrame:
+    return sentiment_ops.complaints_feed(_labeled(spark, root))
+
+
+def review_sentiment_full(spark: SparkSession, root: str) -> DataFrame:
+    return sentiment_ops.review_sentiment_full(_read(spark, root, t.PRODUCT_REVIEWS),
+                                               _read(spark, root, t.POLARITY_LEXICON))
+
+
+def sentiment_analysis(spark: SparkSession, root: str) -> DataFrame:
+    return sentiment_report.sentiment_analysis(_read(spark, root, t.PRODUCT_REVIEWS),
+                                               _read(spark, root, t.POLARITY_LEXICON),
+                                               t.stop_words(spark, root, "keywords"))
