@@ -13,6 +13,6 @@ def parse_two_format_date(c) -> Column:
     """``yyyy-MM-dd`` when the text is exactly that form and a valid date,
     otherwise ``dd-MM-yyyy`` (day first, never month first); else null."""
     col = F.col(c) if isinstance(c, str) else c
-    iso = F.when(col.rlike(ISO_DATE), F.try_to_date(col, F.lit("yyyy-MM-dd")))
-    day_first = F.when(col.rlike(DAY_FIRST_DATE), F.try_to_date(col, F.lit("dd-MM-yyyy")))
+    iso = F.when(col.rlike(ISO_DATE), F.try_to_date(col, "yyyy-MM-dd"))
+    day_first = F.when(col.rlike(DAY_FIRST_DATE), F.try_to_date(col, "dd-MM-yyyy"))
     return F.coalesce(iso, day_first)

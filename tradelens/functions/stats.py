@@ -41,6 +41,26 @@ def exact_median(df: DataFrame, col: str, direct_limit: int = DIRECT_LIMIT,
     return (a + b) / 2.0
 
 
+def exact_medians(df: DataFrame, cols, direct_limit: int = DIRECT_LIMIT) -> dict[str, float | None]:
+    """Exact medians of several columns: one counting pass, one pass for all
+    columns small enough for ``median``, the bracket search for the rest."""
+    cols = list(cols)
+    if not cols:
+        return {}
+    counts = df.agg(*[F.count(F.when(~F.isnan(F.col(c).cast("double")), F.col(c))).alias(c)
+                      for c in cols]).first()
+    small = [c for c in cols if counts[c] <= direct_limit]
+    out: dict[str, float | None] = {}
+    if small:
+        row = df.agg(*[F.median(F.when(~F.isnan(F.col(c).cast("double")), F.col(c).cast("double"))).alias(c)
+                       for c in small]).first()
+        out.update({c: (None if row[c] is None else float(row[c])) for c in small})
+    for c in cols:
+        if c not in out:
+            out[c] = exact_median(df, c, direct_limit)
+    return out
+
+
 def _ranks(values: DataFrame, n: int, lo: float, hi: float, ks: tuple[int, int],
            direct_limit: int, buckets: int) -> tuple[float, float]:
     """Values at 1-based ranks ``ks`` (ascending) by histogram refinement."""

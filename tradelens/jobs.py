@@ -14,11 +14,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradelens.operators import campaigns as campaign_ops
+from tradelens.operators import churn as churn_ops
+from tradelens.operators import forecasting as fc
 from tradelens.operators import catalog as catalog_ops
 from tradelens.operators import sales as sales_ops
 from tradelens.operators import sentiment as sentiment_ops
 from tradelens.operators import similarity as sim_ops
-from tradelens.plans import dashboard, marketing, sentiment_report
+from tradelens.plans import dashboard, forecast_report, marketing, sentiment_report
+from tradelens.session import new_run_folder, workspace
 from tradelens.sources import tables as t
 
 
@@ -206,3 +209,125 @@ def sentiment_analysis(spark: SparkSession, root: str) -> DataFrame:
     return sentiment_report.sentiment_analysis(_read(spark, root, t.PRODUCT_REVIEWS),
                                                _read(spark, root, t.POLARITY_LEXICON),
                                                t.stop_words(spark, root, "keywords"))
+
+
+# --- churn -----------------------------------------------------------------------
+
+def _subscribers(spark: SparkSession, root: str) -> DataFrame:
+    return _read(spark, root, t.SUBSCRIBERS)
+
+
+def churn_model(spark: SparkSession, root: str) -> churn_ops.ChurnModel:
+    """The churn forest for the current subscriber table, reused while the
+    table is unchanged and refitted after it is replaced."""
+    return churn_ops.fit_or_load(spark, _subscribers(spark, root), f"{workspace(spark)}/churn_models")
+
+
+def churn_labels(spark: SparkSession, root: str) -> DataFrame:
+    return churn_ops.churn_labels(_subscribers(spark, root))
+
+
+def churn_base_rate(spark: SparkSession, root: str) -> DataFrame:
+    return churn_ops.churn_base_rate(_subscribers(spark, root))
+
+
+def churn_drivers(spark: SparkSession, root: str) -> DataFrame:
+    return churn_ops.churn_drivers(_subscribers(spark, root))
+
+
+def subscriber_charges_clean(spark: SparkSession, root: str) -> DataFrame:
+    return churn_ops.subscriber_charges_clean(_subscribers(spark, root))
+
+
+def churn_feature_encoding(spark: SparkSession, root: str) -> DataFrame:
+    return churn_ops.churn_feature_encoding(_subscribers(spark, root))
+
+
+def churn_model_train(spark: SparkSession, root: str) -> DataFrame:
+    return churn_ops.churn_model_summary(churn_model(spark, root))
+
+
+def churn_scores(spark: SparkSession, root: str) -> DataFrame:
+    return churn_ops.score_churn(churn_model(spark, root), _subscribers(spark, root))
+
+
+def churn_feature_importance(spark: SparkSession, root: str) -> DataFrame:
+    return churn_ops.churn_feature_importance(churn_model(spark, root))
+
+
+def churn_insights(spark: SparkSession, root: str) -> DataFrame:
+    subs = _subscribers(spark, root)
+    model = churn_model(spark, root)
+    return churn_ops.churn_insights(subs, model, churn_ops.score_churn(model, subs))
+
+
+def retention_actions(spark: SparkSession, root: str) -> DataFrame:
+    return churn_ops.retention_actions(_subscribers(spark, root))
+
+
+def churn_risk_levels(spark: SparkSession, root: str) -> DataFrame:
+    """Risk bands of the model's churn probabilities."""
+    return churn_ops.churn_risk_levels(churn_scores(spark, root))
+
+
+def high_risk_customers(spark: SparkSession, root: str, k: int = 15) -> DataFrame:
+    """The k subscribers the model scores as most likely to leave."""
+    return churn_ops.high_risk_customers(_subscribers(spark, root), churn_scores(spark, root), k)
+
+
+def customer_risk_profile(spark: SparkSession, root: str, ids=None) -> DataFrame:
+    """Model-scored risk profiles for all subscribers (or only ``ids``)."""
+    return churn_ops.customer_risk_profile(_subscribers(spark, root), churn_scores(spark, root), ids)
+
+
+# --- weekly sales forecasting ------------------------------------------------------
+
+def _store_weeks(spark: SparkSession, root: str) -> DataFrame:
+    return _read(spark, root, t.STORE_WEEKS)
+
+
+def store_dates_parsed(spark: SparkSession, root: str) -> DataFrame:
+    return fc.store_dates_parsed(_store_weeks(spark, root))
+
+
+def sales_series(spark: SparkSession, root: str) -> DataFrame:
+    return fc.sales_series(_store_weeks(spark, root))
+
+
+def friday_alignment(spark: SparkSession, root: str) -> DataFrame:
+    return fc.friday_alignment(fc.sales_series(_store_weeks(spark, root)))
+
+
+def trend_forecast(spark: SparkSession, root: str) -> DataFrame:
+    forecast = fc.trend_forecast(fc.sales_series(_store_weeks(spark, root)))
+    return forecast.withColumn("is_forecast", F.lit(True))
+
+
+def forecast_timeline(spark: SparkSession, root: str) -> DataFrame:
+    series = fc.sales_series(_store_weeks(spark, root))
+    return fc.forecast_timeline(series, fc.trend_forecast(series))
+
+
+def forecast_insights(spark: SparkSession, root: str) -> DataFrame:
+    series = fc.sales_series(_store_weeks(spark, root))
+    return fc.forecast_insights(series, fc.trend_forecast(series))
+
+
+def store_trend_forecasts(spark: SparkSession, root: str) -> DataFrame:
+    return fc.trend_forecast(fc.sales_series(_store_weeks(spark, root), keys=["store"]), keys=["store"])
+
+
+def store_arima_forecasts(spark: SparkSession, root: str) -> DataFrame:
+    return fc.arima_forecast(fc.sales_series(_store_weeks(spark, root), keys=["store"]), keys=["store"])
+
+
+def store_forecast_insights(spark: SparkSession, root: str) -> DataFrame:
+    series = fc.sales_series(_store_weeks(spark, root), keys=["store"])
+    eligible = series.where(F.col("eligible"))
+    return fc.forecast_insights(eligible, fc.trend_forecast(series, keys=["store"]), keys=["store"])
+
+
+def sales_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """History and ARIMA forecast; its insights are written to a new report folder."""
+    return forecast_report.sales_forecast(_store_weeks(spark, root),
+                                          insights_path=new_run_folder(spark, "forecast_insights"))
