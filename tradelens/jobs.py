@@ -18,9 +18,10 @@ from tradelens.operators import churn as churn_ops
 from tradelens.operators import forecasting as fc
 from tradelens.operators import catalog as catalog_ops
 from tradelens.operators import sales as sales_ops
+from tradelens.operators import segmentation as seg_ops
 from tradelens.operators import sentiment as sentiment_ops
 from tradelens.operators import similarity as sim_ops
-from tradelens.plans import dashboard, forecast_report, marketing, sentiment_report
+from tradelens.plans import dashboard, forecast_report, marketing, segmentation_report, sentiment_report
 from tradelens.session import new_run_folder, workspace
 from tradelens.sources import tables as t
 
@@ -331,3 +332,58 @@ def sales_forecast(spark: SparkSession, root: str) -> DataFrame:
     """History and ARIMA forecast; its insights are written to a new report folder."""
     return forecast_report.sales_forecast(_store_weeks(spark, root),
                                           insights_path=new_run_folder(spark, "forecast_insights"))
+
+
+# --- customer segmentation -----------------------------------------------------------
+
+def _shoppers(spark: SparkSession, root: str) -> DataFrame:
+    return _read(spark, root, t.SHOPPERS)
+
+
+def shopper_income_imputed(spark: SparkSession, root: str) -> DataFrame:
+    return seg_ops.shopper_income_imputed(_shoppers(spark, root))
+
+
+def income_median_approx(spark: SparkSession, root: str) -> DataFrame:
+    return seg_ops.income_median_approx(_shoppers(spark, root))
+
+
+def customer_features(spark: SparkSession, root: str) -> DataFrame:
+    return seg_ops.customer_features(_shoppers(spark, root))
+
+
+def standardized_features(spark: SparkSession, root: str) -> DataFrame:
+    features = seg_ops.customer_features(_shoppers(spark, root)).cache()
+    return seg_ops.standardize(features, seg_ops.fit_scaling(features))
+
+
+def shopper_clusters(spark: SparkSession, root: str) -> DataFrame:
+    run = segmentation_report.run_segmentation(_shoppers(spark, root))
+    return seg_ops.assign(run.scaled, run.model)
+
+
+def shopper_pca(spark: SparkSession, root: str) -> DataFrame:
+    features = seg_ops.customer_features(_shoppers(spark, root)).cache()
+    scaled = seg_ops.standardize(features, seg_ops.fit_scaling(features)).cache()
+    return seg_ops.project_pca(scaled, seg_ops.pca_components(scaled))
+
+
+def segment_names(spark: SparkSession, root: str) -> DataFrame:
+    """Names of the fitted k-means clusters."""
+    return seg_ops.segment_names(segmentation_report.run_segmentation(_shoppers(spark, root)).clustered())
+
+
+def segment_profiles(spark: SparkSession, root: str) -> DataFrame:
+    """Profiles of the fitted k-means clusters."""
+    return seg_ops.segment_profiles(segmentation_report.run_segmentation(_shoppers(spark, root)).clustered())
+
+
+def segment_sample_points(spark: SparkSession, root: str) -> DataFrame:
+    return segmentation_report.run_segmentation(_shoppers(spark, root)).sample_points()
+
+
+def customer_segmentation(spark: SparkSession, root: str) -> DataFrame:
+    """Segment profiles; assignments, the plotting sample and the model are
+    written to a new folder under the workspace."""
+    return segmentation_report.customer_segmentation(_shoppers(spark, root),
+                                                     new_run_folder(spark, "segmentation"))

@@ -391,7 +391,7 @@ WITH a AS (
       CASE WHEN {_NORM.format(c='contract')} = 'month-to-month' THEN 'Convert to a 1-Year Contract' END,
       CASE WHEN {_NORM.format(c='onlinesecurity')} = 'no' THEN 'Free Security Trial' END,
       CASE WHEN {_NORM.format(c='techsupport')} = 'no' THEN 'Priority Support offer' END,
-      CASE WHEN monthlycharges > 75 THEN 'Loyalty Bundle Plan' END], x -> x IS NOT NULL) AS actions
+      CASE WHEN monthlycharges > 75 THEN 'Loyalty Bundle Plan' END], lambda x: x IS NOT NULL) AS actions
   FROM subscribers),
 b AS (SELECT customerid, CASE WHEN len(actions) = 0 THEN ['Standard loyalty retention check-in call']
                               ELSE actions END AS actions FROM a)
