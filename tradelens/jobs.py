@@ -16,14 +16,20 @@ from pyspark.sql import functions as F
 from tradelens.operators import campaigns as campaign_ops
 from tradelens.operators import churn as churn_ops
 from tradelens.operators import forecasting as fc
+from tradelens.operators import questions as question_ops
 from tradelens.operators import catalog as catalog_ops
 from tradelens.operators import sales as sales_ops
 from tradelens.operators import segmentation as seg_ops
 from tradelens.operators import sentiment as sentiment_ops
 from tradelens.operators import similarity as sim_ops
-from tradelens.plans import dashboard, forecast_report, marketing, segmentation_report, sentiment_report
+from tradelens.plans import dashboard, forecast_report, insights, marketing, segmentation_report, sentiment_report
 from tradelens.session import new_run_folder, workspace
+from tradelens.sources import ingest
 from tradelens.sources import tables as t
+from tradelens.sources import uploads as upload_ops
+from tradelens.streaming import questions as question_stream
+from tradelens.streaming import uploads as upload_stream
+from tradelens.streaming.sources import state_folder, stream_table
 
 
 def _read(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -218,10 +224,14 @@ def _subscribers(spark: SparkSession, root: str) -> DataFrame:
     return _read(spark, root, t.SUBSCRIBERS)
 
 
+def _model_root(spark: SparkSession) -> str:
+    return f"{workspace(spark)}/churn_models"
+
+
 def churn_model(spark: SparkSession, root: str) -> churn_ops.ChurnModel:
     """The churn forest for the current subscriber table, reused while the
     table is unchanged and refitted after it is replaced."""
-    return churn_ops.fit_or_load(spark, _subscribers(spark, root), f"{workspace(spark)}/churn_models")
+    return churn_ops.fit_or_load(spark, _subscribers(spark, root), _model_root(spark))
 
 
 def churn_labels(spark: SparkSession, root: str) -> DataFrame:
@@ -387,3 +397,85 @@ def customer_segmentation(spark: SparkSession, root: str) -> DataFrame:
     written to a new folder under the workspace."""
     return segmentation_report.customer_segmentation(_shoppers(spark, root),
                                                      new_run_folder(spark, "segmentation"))
+
+
+# --- questions and insight tables ----------------------------------------------------
+
+def _sources(spark: SparkSession, root: str) -> insights.Sources:
+    return insights.Sources(
+        order_lines=_read(spark, root, t.ORDER_LINES), ad_campaigns=_read(spark, root, t.AD_CAMPAIGNS),
+        subscribers=_read(spark, root, t.SUBSCRIBERS), store_weeks=_read(spark, root, t.STORE_WEEKS),
+        product_reviews=_read(spark, root, t.PRODUCT_REVIEWS),
+        polarity_lexicon=_read(spark, root, t.POLARITY_LEXICON))
+
+
+def question_intents(spark: SparkSession, root: str) -> DataFrame:
+    return question_ops.classify_questions(_read(spark, root, t.CHAT_QUESTIONS))
+
+
+def chat_answers(spark: SparkSession, root: str) -> DataFrame:
+    return insights.chat_answers(_read(spark, root, t.CHAT_QUESTIONS), _sources(spark, root))
+
+
+def executive_kpis(spark: SparkSession, root: str) -> DataFrame:
+    return insights.executive_kpis(_sources(spark, root))
+
+
+def action_plan(spark: SparkSession, root: str) -> DataFrame:
+    return insights.action_plan(_sources(spark, root))
+
+
+# --- loading datasets and uploaded files ----------------------------------------------
+
+# Raw table behind each stored dataset.
+DATASET_SOURCES = {
+    "sales": t.ORDER_LINES,
+    "customers": t.SHOPPERS,
+    "subscribers": t.SUBSCRIBERS,
+    "store_sales": t.STORE_WEEKS,
+    "campaigns": t.AD_CAMPAIGNS,
+    "products": t.PRODUCT_REVIEWS,
+}
+
+
+def stored_tables_root(spark: SparkSession) -> str:
+    return f"{workspace(spark)}/tables"
+
+
+def seed_datasets(spark: SparkSession, root: str) -> DataFrame:
+    """Load the six raw datasets into stored tables and report each one's status."""
+    sources = {name: _read(spark, root, table) for name, table in DATASET_SOURCES.items()}
+
+    def loaded(dataset: str) -> None:
+        if dataset == "subscribers":
+            churn_ops.invalidate_churn_models(spark, _model_root(spark))
+
+    return ingest.seed_datasets(spark, sources, stored_tables_root(spark), on_loaded=loaded)
+
+
+def normalized_headers(spark: SparkSession, root: str) -> DataFrame:
+    return upload_ops.normalized_headers(_read(spark, root, t.UPLOADS))
+
+
+def upload_cells(spark: SparkSession, root: str) -> DataFrame:
+    return upload_ops.upload_cells(_read(spark, root, t.UPLOADS))
+
+
+def upload_profile(spark: SparkSession, root: str) -> DataFrame:
+    return upload_ops.upload_profile(_read(spark, root, t.UPLOADS))
+
+
+# --- streams ---------------------------------------------------------------------
+
+def question_intent_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Classify the question stream and return running counts per intent;
+    state lives under the workspace, so a rerun resumes the same stream."""
+    state = state_folder(workspace(spark), "question_intents", root)
+    return question_stream.question_intent_stream(spark, stream_table(spark, root, t.CHAT_QUESTIONS), state)
+
+
+def upload_stream_ingest(spark: SparkSession, root: str) -> DataFrame:
+    """Keep each dataset's stored table equal to its newest valid upload."""
+    state = state_folder(workspace(spark), "upload_ingest", root)
+    return upload_stream.upload_stream_ingest(spark, stream_table(spark, root, t.UPLOADS),
+                                              _read(spark, root, t.UPLOADS), state)

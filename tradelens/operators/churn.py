@@ -10,6 +10,8 @@ the table is replaced and refitted after.
 from __future__ import annotations
 
 import json
+import time
+import uuid
 from dataclasses import dataclass
 
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
@@ -218,7 +220,7 @@ def train_churn_model(subs: DataFrame, trees: int = TREES, depth: int = DEPTH, s
 
 
 def save_churn_model(spark: SparkSession, model: ChurnModel, path: str) -> None:
-    """Write the forest, then its encoding; the encoding file marks a complete save."""
+    """Write the forest, then its encoding; the encoding marks a complete save."""
     model.forest.write().save(f"{path}/forest")
     meta = {"encoding": model.encoding.to_json(), "rows": model.rows, "positive_rate": model.positive_rate}
     spark.createDataFrame([(json.dumps(meta),)], "meta string").coalesce(1).write.text(f"{path}/encoding")
@@ -231,16 +233,42 @@ def load_churn_model(spark: SparkSession, path: str) -> ChurnModel:
     return ChurnModel(forest, Encoding.from_json(meta["encoding"]), meta["rows"], meta["positive_rate"], path)
 
 
-def fit_or_load(spark: SparkSession, subs: DataFrame, model_root: str) -> ChurnModel:
-    """The saved model for this exact subscriber table, fitting and saving one
-    when the table has changed since the last fit."""
+def _read_log(spark: SparkSession, path: str) -> DataFrame | None:
     from tradelens.session import path_exists
 
-    path = f"{model_root}/{table_fingerprint(subs)}"
-    if path_exists(spark, f"{path}/encoding/_SUCCESS"):
-        return load_churn_model(spark, path)
+    return spark.read.parquet(path) if path_exists(spark, path) else None
+
+
+def invalidate_churn_models(spark: SparkSession, model_root: str) -> None:
+    """Mark every model saved so far as stale (the subscriber table was replaced)."""
+    spark.createDataFrame([(int(time.time() * 1000),)], "invalidated_ms long").coalesce(1).write.mode(
+        "append").parquet(f"{model_root}/invalidations")
+
+
+def fit_or_load(spark: SparkSession, subs: DataFrame, model_root: str) -> ChurnModel:
+    """The saved model for this exact subscriber table, fitting and saving a
+    new one when the table changed or saved models were invalidated.
+
+    Saved models are listed in an append-only log of (fingerprint, path, time);
+    each fit writes a new folder, so no saved model is ever overwritten.
+    """
+    fingerprint = table_fingerprint(subs)
+    log = _read_log(spark, f"{model_root}/log")
+    inval = _read_log(spark, f"{model_root}/invalidations")
+    stale_before = inval.agg(F.max("invalidated_ms")).first()[0] if inval is not None else None
+    if log is not None:
+        cond = F.col("fingerprint") == fingerprint
+        if stale_before is not None:
+            cond = cond & (F.col("saved_ms") > stale_before)
+        found = log.where(cond).orderBy(F.col("saved_ms").desc()).first()
+        if found is not None:
+            return load_churn_model(spark, found["path"])
     model = train_churn_model(subs)
-    save_churn_model(spark, model, f"{path}")
+    path = f"{model_root}/models/{uuid.uuid4().hex}"
+    save_churn_model(spark, model, path)
+    spark.createDataFrame([(fingerprint, path, int(time.time() * 1000))],
+                          "fingerprint string, path string, saved_ms long").coalesce(1).write.mode(
+        "append").parquet(f"{model_root}/log")
     return model
 
 
