@@ -22,7 +22,8 @@ from tradelens.operators import sales as sales_ops
 from tradelens.operators import segmentation as seg_ops
 from tradelens.operators import sentiment as sentiment_ops
 from tradelens.operators import similarity as sim_ops
-from tradelens.plans import dashboard, forecast_report, insights, marketing, segmentation_report, sentiment_report
+from tradelens.plans import (dashboard, forecast_report, insights, marketing, reports, segmentation_report,
+                             sentiment_report)
 from tradelens.session import new_run_folder, workspace
 from tradelens.sources import ingest
 from tradelens.sources import tables as t
@@ -479,3 +480,19 @@ def upload_stream_ingest(spark: SparkSession, root: str) -> DataFrame:
     state = state_folder(workspace(spark), "upload_ingest", root)
     return upload_stream.upload_stream_ingest(spark, stream_table(spark, root, t.UPLOADS),
                                               _read(spark, root, t.UPLOADS), state)
+
+
+# --- report exports ----------------------------------------------------------------
+
+def executive_report_export(spark: SparkSession, root: str, fmt: str = "parquet") -> DataFrame:
+    """Write the executive summary's sections to a new report folder."""
+    return reports.executive_report_export(spark, _sources(spark, root), _shoppers(spark, root),
+                                           churn_model(spark, root), new_run_folder(spark, "reports/executive"),
+                                           fmt)
+
+
+def workbook_report_export(spark: SparkSession, root: str, fmt: str = "parquet") -> DataFrame:
+    """Write the analytics workbook's sections to a new report folder."""
+    return reports.workbook_report_export(spark, _sources(spark, root), _shoppers(spark, root),
+                                          churn_model(spark, root), new_run_folder(spark, "reports/workbook"),
+                                          fmt)
