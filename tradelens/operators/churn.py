@@ -23,6 +23,7 @@ from pyspark.sql import types as T
 
 from tradelens.functions.numbers import coerce_numeric, trim_space
 from tradelens.functions.stats import exact_medians
+from tradelens.functions.frames import spread
 
 ID_COLUMN = "customerid"
 LABEL_SOURCE = "churn"
@@ -206,7 +207,8 @@ def table_fingerprint(df: DataFrame) -> str:
 def train_churn_model(subs: DataFrame, trees: int = TREES, depth: int = DEPTH, seed: int = SEED) -> ChurnModel:
     """Fit the forest on every subscriber (Gini, bootstrap, sqrt features per split)."""
     enc = fit_encoding(subs)
-    data = _vectors(subs.withColumn("churn_label", churn_label()), enc, ["churn_label"]).cache()
+    data = _vectors(subs.withColumn("churn_label", churn_label()), enc, ["churn_label"])
+    data = spread(data).cache()
     stats = data.agg(F.count(F.lit(1)).alias("n"), F.avg("churn_label").alias("p")).first()
     if stats["n"] == 0 or stats["p"] in (0.0, 1.0):
         data.unpersist()
@@ -214,6 +216,7 @@ def train_churn_model(subs: DataFrame, trees: int = TREES, depth: int = DEPTH, s
     forest = RandomForestClassifier(
         labelCol="churn_label", featuresCol="features", numTrees=trees, maxDepth=depth, impurity="gini",
         featureSubsetStrategy="sqrt", bootstrap=True, subsamplingRate=1.0, seed=seed,
+        maxMemoryInMB=1024,
     ).fit(data)
     data.unpersist()
     return ChurnModel(forest, enc, int(stats["n"]), float(stats["p"]))

@@ -69,6 +69,12 @@ def friday_alignment(series: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     return covered.select(*keys, F.explode(fridays).alias("date"), "sales")
 
 
+def _keyed(df: DataFrame, keys: Sequence[str]):
+    """Series keys, with a constant key standing in for the company-wide series."""
+    keys = list(keys)
+    return (df, keys) if keys else (df.withColumn("_all", F.lit(1)), ["_all"])
+
+
 def _trend_inputs(series: DataFrame, keys: Sequence[str]) -> DataFrame:
     keys = list(keys)
     eligible = series.where(F.col("eligible"))
@@ -89,18 +95,19 @@ def _trend_inputs(series: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def trend_forecast(series: DataFrame, keys: Sequence[str] = (), horizon: int = HORIZON) -> DataFrame:
     """``0.7 x`` the least-squares line at x = n+h plus ``0.3 x`` the mean of the
-    last four points (floored at 0), with a band of ``1.96 s (1 + 0.15 h)``."""
-    keys = list(keys)
-    fit = _trend_inputs(series, keys)
-    rows = fit.select(*keys, "n", "a", "b", "m", "s", "last_date",
+    last four points (floored at 0), with a band of ``1.96 s (1 + 0.15 h)``.
+    Series without enough points give no rows."""
+    series_k, ks = _keyed(series, keys)
+    fit = _trend_inputs(series_k, ks)
+    rows = fit.select(*ks, "n", "a", "b", "m", "s", "last_date",
                       F.explode(F.sequence(F.lit(0), F.lit(horizon - 1))).alias("h"))
     sales = F.greatest(F.lit(0.0), F.lit(TREND_WEIGHT) * (F.col("a") + F.col("b") * (F.col("n") + F.col("h")))
                        + F.lit(RECENT_WEIGHT) * F.col("m"))
     half = F.lit(BAND_Z) * F.col("s") * (F.lit(1.0) + F.lit(BAND_GROWTH) * F.col("h"))
-    out = rows.select(*keys, (F.col("h") + 1).cast("long").alias("step"),
+    out = rows.select(*ks, (F.col("h") + 1).cast("long").alias("step"),
                       F.date_add(F.col("last_date"), (F.col("h") + 1) * 7).alias("date"),
                       sales.alias("sales"), half.alias("half"))
-    return out.select(*keys, "step", "date", "sales",
+    return out.select(*list(keys), "step", "date", "sales",
                       F.greatest(F.lit(0.0), F.col("sales") - F.col("half")).alias("lower"),
                       (F.col("sales") + F.col("half")).alias("upper"))
 
@@ -119,12 +126,6 @@ def forecast_timeline(series: DataFrame, forecast: DataFrame, keys: Sequence[str
     return past.unionByName(future)
 
 
-def _keyed(df: DataFrame, keys: Sequence[str]):
-    """Series keys, with a constant key standing in for the company-wide series."""
-    keys = list(keys)
-    return (df, keys) if keys else (df.withColumn("_all", F.lit(1)), ["_all"])
-
-
 def forecast_insights(series: DataFrame, forecast: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """Historical mean of all points versus the forecast mean, growth in
     percent (null when the history averages 0) and its direction."""
@@ -147,8 +148,10 @@ def _arima_group(keys: Sequence[str], horizon: int):
         try:
             means, lows, highs, _ = arima.forecast(pdf["sales"].to_numpy(dtype=float), horizon)
         except (arima.FitError, np.linalg.LinAlgError, FloatingPointError, OverflowError):
-            return pd.DataFrame({**{k: [] for k in keys}, "step": [], "date": [], "sales": [], "lower": [],
-                                 "upper": []})
+            empty = {k: pd.Series([], dtype=pdf[k].dtype) for k in keys}
+            return pd.DataFrame({**empty, "step": pd.Series([], dtype="int64"),
+                                 "date": pd.Series([], dtype="object"),
+                                 **{c: pd.Series([], dtype="float64") for c in ("sales", "lower", "upper")}})
         last = pd.Timestamp(pdf["date"].iloc[-1])
         dates = [(last + pd.Timedelta(days=7 * h)).date() for h in range(1, horizon + 1)]
         return pd.DataFrame({**{k: [v] * horizon for k, v in key_values.items()},

@@ -16,6 +16,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tradelens.functions.frames import spread
 from tradelens.functions.hashing import unit_uniform
 from tradelens.functions.stats import approx_median, exact_median
 
@@ -100,8 +101,8 @@ def fit_clusters(scaled: DataFrame, features: DataFrame, k: int = K, restarts: i
     squares, ties to the lower seed), with clusters renumbered by mean total
     spending, descending.  The restarts run as concurrent Spark jobs over the
     same cached vectors."""
-    vectors = VectorAssembler(inputCols=list(SCALED), outputCol="features").transform(scaled).select(
-        "id", "features").cache()
+    vectors = spread(VectorAssembler(inputCols=list(SCALED), outputCol="features").transform(scaled).select(
+        "id", "features")).cache()
 
     def one(run_seed: int):
         model = KMeans(k=k, seed=run_seed, maxIter=max_iter, tol=0.0, featuresCol="features",
