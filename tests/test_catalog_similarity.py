@@ -138,7 +138,7 @@ def test_tfidf_and_batch_match_brute_force(spark, small_catalog, stop):
         sums[r.product_id] = sums.get(r.product_id, 0.0) + r.weight ** 2
     assert all(v == pytest.approx(1.0) for v in sums.values())
     # Tiny blocks force several block pairs, the diagonal and the mirrored halves.
-    batch = sim.similar_products_batch(cat, weights, k=5, block_rows=3).collect()
+    batch = sim.similar_products_batch(cat, weights, k=5, block_rows=3, chunk_rows=2).collect()
     got = {}
     for r in batch:
         got.setdefault(r.target_id, []).append((r.rank, r.product_id, r.similarity_score))
