@@ -102,12 +102,15 @@ def bottom_campaigns(campaigns: DataFrame, k: int = 5) -> DataFrame:
 
 
 def best_worst_channel(campaigns: DataFrame, performance: DataFrame | None = None) -> DataFrame:
-    """The first- and last-ranked channels of ``channel_performance``."""
+    """The first- and last-ranked channels of ``channel_performance`` (one
+    channel gives both rows)."""
     perf = performance if performance is not None else channel_performance(campaigns)
-    cols = ["channel", "avg_roi", "avg_conversion_rate", "total_clicks"]
-    best = perf.orderBy(F.col("rank").asc()).limit(1).select(F.lit("best").alias("position"), *cols)
-    worst = perf.orderBy(F.col("rank").desc()).limit(1).select(F.lit("worst").alias("position"), *cols)
-    return best.unionByName(worst)
+    # One row per channel: the last rank is a window over the aggregate.
+    last = F.max("rank").over(Window.partitionBy(F.lit(1)))
+    positions = F.filter(F.array(F.when(F.col("rank") == 1, F.lit("best")),
+                                 F.when(F.col("rank") == last, F.lit("worst"))), lambda p: p.isNotNull())
+    return perf.select(F.explode(positions).alias("position"), "channel", "avg_roi", "avg_conversion_rate",
+                       "total_clicks")
 
 
 def budget_recommendations(campaigns: DataFrame, shift: float = BUDGET_SHIFT_PERCENT,

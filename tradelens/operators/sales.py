@@ -51,12 +51,28 @@ def sales_by_category(sales: DataFrame) -> DataFrame:
     return sales.groupBy("category").agg(F.sum("sales").alias("sales"), F.sum("profit").alias("profit"))
 
 
+def fine_totals(sales: DataFrame) -> DataFrame:
+    """Sums per (region, category, sub_category): a hash aggregate over the
+    order lines whose result is small (a few thousand groups).
+
+    Coarser breakdowns roll this up, so the one string minimum they need
+    (least category of a sub-category) is taken over these few rows: a string
+    aggregation buffer would otherwise force a sort-based aggregate over
+    every order line.
+    """
+    return sales.groupBy("region", "category", "sub_category").agg(
+        F.sum("sales").alias("s"), F.sum("profit").alias("p"), F.sum("quantity").alias("q"),
+        F.sum("discount").alias("ds"), F.count("discount").alias("dn"))
+
+
 def _subcategory_totals(sales: DataFrame) -> DataFrame:
-    return sales.groupBy("sub_category").agg(
+    fine = sales.groupBy("sub_category", "category").agg(
+        F.sum("sales").alias("s"), F.sum("profit").alias("p"), F.sum("quantity").alias("q"))
+    return fine.groupBy("sub_category").agg(
         F.min("category").alias("category"),
-        F.sum("sales").alias("sales"),
-        F.sum("profit").alias("profit"),
-        F.sum("quantity").cast("long").alias("units"),
+        F.sum("s").alias("sales"),
+        F.sum("p").alias("profit"),
+        F.sum("q").cast("long").alias("units"),
     )
 
 
@@ -122,15 +138,15 @@ def seasonal_allocation(sales: DataFrame, weights=SEASONAL_WEIGHTS,
 
 
 def dashboard_breakdowns(sales: DataFrame) -> DataFrame:
-    """The dashboard's totals, region, category and sub-category aggregates in
-    one scan: grouping sets over the order lines, one shuffle for all four."""
-    return sales.groupingSets(
+    """The dashboard's totals, region, category and sub-category aggregates
+    from one scan: ``fine_totals`` rolled up with grouping sets."""
+    return fine_totals(sales).groupingSets(
         [[], ["region"], ["category"], ["sub_category"]], "region", "category", "sub_category"
     ).agg(
-        F.sum("sales").alias("sales"),
-        F.sum("profit").alias("profit"),
-        F.sum("quantity").alias("units"),
-        F.avg("discount").alias("avg_discount"),
+        F.sum("s").alias("sales"),
+        F.sum("p").alias("profit"),
+        F.sum("q").alias("units"),
+        (F.sum("ds") / F.sum("dn")).alias("avg_discount"),
         F.min("category").alias("min_category"),
         F.grouping_id().alias("gid"),
     )

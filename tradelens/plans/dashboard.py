@@ -1,8 +1,10 @@
 """The sales dashboard as one long table.
 
 Totals, region, category and sub-category figures come from a single
-grouping-sets aggregate over the order lines (one scan, one shuffle); the
-sections below all read that aggregate, and Spark reuses its exchange.
+grouping-sets aggregate over the order lines (one scan, one shuffle).  The
+aggregate holds one row per group, so it is cached and every section reads
+the cached rows; without that, each union branch would prune columns
+differently and rescan the order lines.
 """
 
 from __future__ import annotations
@@ -21,7 +23,7 @@ _TOTAL, _REGION, _CATEGORY, _SUBCATEGORY = 7, 3, 5, 6
 def sales_dashboard(sales: DataFrame) -> DataFrame:
     """Sections ``kpi``, ``region``, ``category``, ``subcategory`` and ``month``
     melted to ``section, label, measure, value, text_value``."""
-    b = ops.dashboard_breakdowns(sales)
+    b = ops.dashboard_breakdowns(sales).cache()
     gid = F.col("gid")
 
     totals = b.where(gid == _TOTAL).agg(

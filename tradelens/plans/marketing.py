@@ -1,8 +1,8 @@
 """The whole campaign analysis as one long table.
 
-The channel aggregate is computed once and feeds the channel section, the
-best/worst channels and the budget advice; the top and bottom lists are
-bounded top-k scans.
+The channel aggregate (one row per channel) is cached and feeds the channel
+section, the best/worst channels and the budget advice; the top and bottom
+lists are bounded top-k scans.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from tradelens.operators.reshape import melt
 def marketing_analysis(campaigns: DataFrame) -> DataFrame:
     """Sections ``channel``, ``top``, ``bottom``, ``totals`` and ``advice`` as
     ``section, item, measure, value, text_value``."""
-    perf = ops.channel_performance(campaigns)
+    perf = ops.channel_performance(campaigns).cache()
     channel = melt(perf, "channel", F.col("channel"),
                    {c: F.col(c) for c in ("avg_roi", "avg_conversion_rate", "avg_ctr",
                                           "avg_acquisition_cost", "total_clicks",
