@@ -106,11 +106,11 @@ def best_worst_channel(campaigns: DataFrame, performance: DataFrame | None = Non
     channel gives both rows)."""
     perf = performance if performance is not None else channel_performance(campaigns)
     # One row per channel: the last rank is a window over the aggregate.
-    last = F.max("rank").over(Window.partitionBy(F.lit(1)))
+    ranked = perf.withColumn("_last", F.max("rank").over(Window.partitionBy(F.lit(1))))
     positions = F.filter(F.array(F.when(F.col("rank") == 1, F.lit("best")),
-                                 F.when(F.col("rank") == last, F.lit("worst"))), lambda p: p.isNotNull())
-    return perf.select(F.explode(positions).alias("position"), "channel", "avg_roi", "avg_conversion_rate",
-                       "total_clicks")
+                                 F.when(F.col("rank") == F.col("_last"), F.lit("worst"))), lambda p: p.isNotNull())
+    return ranked.select(F.explode(positions).alias("position"), "channel", "avg_roi", "avg_conversion_rate",
+                         "total_clicks")
 
 
 def budget_recommendations(campaigns: DataFrame, shift: float = BUDGET_SHIFT_PERCENT,
