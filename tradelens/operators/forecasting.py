@@ -175,3 +175,95 @@ def arima_forecast(series: DataFrame, keys: Sequence[str] = (), horizon: int = H
     fallback = trend_forecast(series_k, ks, horizon).join(failed, ks, "left_semi")
     out = fitted.withColumn("method", F.lit("arima")).unionByName(fallback.withColumn("method", F.lit("trend")))
     return out if keys else out.drop("_all")
+
+
+# Reference SQL (DuckDB dialect) over the raw ``store_weeks`` table.
+
+_DATE_SQL = """coalesce(
+    CASE WHEN regexp_matches(date, '^[0-9]{4}-[0-9]{2}-[0-9]{2}$') THEN CAST(try_strptime(date, '%Y-%m-%d') AS DATE) END,
+    CASE WHEN regexp_matches(date, '^[0-9]{2}-[0-9]{2}-[0-9]{4}$') THEN CAST(try_strptime(date, '%d-%m-%Y') AS DATE) END)"""
+
+STORE_DATES_PARSED_SQL = f"SELECT store, date AS date_text, {_DATE_SQL} AS date FROM store_weeks"
+
+
+def _series_sql(keys: str = "") -> str:
+    k = f"{keys}, " if keys else ""
+    part = f"PARTITION BY {keys}" if keys else ""
+    return f"""
+SELECT {k}d AS date, sales, CAST(count(*) OVER ({part}) AS BIGINT) AS points, count(*) OVER ({part}) >= 10 AS eligible
+FROM (SELECT {k}d, sum(coalesce(weekly_sales, 0.0)) AS sales
+      FROM (SELECT {k}{_DATE_SQL} AS d, weekly_sales FROM store_weeks) x
+      WHERE d IS NOT NULL GROUP BY {k}d) g
+"""
+
+
+SALES_SERIES_SQL = _series_sql()
+
+FRIDAY_ALIGNMENT_SQL = f"""
+WITH s AS ({SALES_SERIES_SQL}),
+c AS (SELECT date, sales, lead(date) OVER (ORDER BY date) AS next_date FROM s),
+r AS (SELECT sales, date + CAST((5 - isodow(date) + 7) % 7 AS INTEGER) AS first_friday,
+             coalesce(next_date - 1, date) AS last_day FROM c)
+SELECT CAST(f AS DATE) AS date, sales
+FROM r, LATERAL (SELECT unnest(generate_series(CAST(first_friday AS TIMESTAMP), CAST(last_day AS TIMESTAMP),
+                                                INTERVAL 7 DAY)) AS f)
+WHERE first_friday <= last_day
+"""
+
+
+def _trend_sql(keys: str = "") -> str:
+    k = f"{keys}, " if keys else ""
+    part = f"PARTITION BY {keys}" if keys else ""
+    grp = f"GROUP BY {keys}" if keys else ""
+    return f"""
+WITH s AS ({_series_sql(keys)}),
+i AS (SELECT {k}date, sales, CAST(row_number() OVER ({part} ORDER BY date) - 1 AS DOUBLE) AS x,
+             row_number() OVER ({part} ORDER BY date DESC) AS back FROM s WHERE eligible),
+f AS (SELECT {k}count(*) AS n, regr_intercept(sales, x) AS a, regr_slope(sales, x) AS b,
+             avg(sales) FILTER (WHERE back <= 4) AS m, stddev_samp(sales) AS sd, max(date) AS last_date
+      FROM i {grp}),
+h AS (SELECT {k}n, a, b, m, sd, last_date, unnest(range(0, 12)) AS h FROM f),
+o AS (SELECT {k}CAST(h + 1 AS BIGINT) AS step, CAST(last_date + CAST(7 * (h + 1) AS INTEGER) AS DATE) AS date,
+             greatest(0.0, 0.7 * (a + b * (n + h)) + 0.3 * m) AS sales, 1.96 * sd * (1 + 0.15 * h) AS half FROM h)
+SELECT {k}step, date, sales, greatest(0.0, sales - half) AS lower, sales + half AS upper
+"""
+
+
+TREND_FORECAST_SQL = _trend_sql() + "FROM o"
+STORE_TREND_FORECASTS_SQL = _trend_sql("store") + "FROM o"
+TREND_FORECAST_ROWS_SQL = TREND_FORECAST_SQL.replace(
+    "SELECT step, date, sales, greatest(0.0, sales - half) AS lower, sales + half AS upper\nFROM o",
+    "SELECT step, date, sales, greatest(0.0, sales - half) AS lower, sales + half AS upper, true AS is_forecast\n"
+    "FROM o")
+
+FORECAST_TIMELINE_SQL = f"""
+WITH s AS ({SALES_SERIES_SQL}),
+p AS (SELECT date, sales, row_number() OVER (ORDER BY date DESC) AS back FROM s)
+SELECT CAST(1 - back AS BIGINT) AS step, date, sales, sales AS lower, sales AS upper, false AS is_forecast
+FROM p WHERE back <= 26
+UNION ALL
+SELECT * FROM ({TREND_FORECAST_ROWS_SQL}) t
+"""
+
+FORECAST_INSIGHTS_SQL = f"""
+WITH h AS (SELECT avg(sales) AS historical_average FROM ({SALES_SERIES_SQL}) s),
+f AS (SELECT avg(sales) AS forecasted_average, count(*) AS n FROM ({TREND_FORECAST_SQL}) t),
+g AS (SELECT historical_average, forecasted_average,
+             CASE WHEN historical_average <> 0
+                  THEN (forecasted_average - historical_average) * 100.0 / historical_average END AS growth
+      FROM h, f WHERE n > 0)
+SELECT historical_average, forecasted_average, growth AS predicted_growth_percentage,
+       CASE WHEN growth > 0 THEN 'Upward' ELSE 'Downward' END AS trend FROM g
+"""
+
+STORE_FORECAST_INSIGHTS_SQL = f"""
+WITH h AS (SELECT store, avg(sales) AS historical_average FROM ({_series_sql("store")}) s WHERE eligible
+           GROUP BY store),
+f AS (SELECT store, avg(sales) AS forecasted_average FROM ({STORE_TREND_FORECASTS_SQL}) t GROUP BY store),
+g AS (SELECT h.store, historical_average, forecasted_average,
+             CASE WHEN historical_average <> 0
+                  THEN (forecasted_average - historical_average) * 100.0 / historical_average END AS growth
+      FROM h JOIN f ON h.store = f.store)
+SELECT store, historical_average, forecasted_average, growth AS predicted_growth_percentage,
+       CASE WHEN growth > 0 THEN 'Upward' ELSE 'Downward' END AS trend FROM g
+"""

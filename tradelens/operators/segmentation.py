@@ -206,3 +206,33 @@ def sample_ids(df: DataFrame, n: int = SAMPLE_SIZE, seed: int = SEED) -> DataFra
 
 def income_median_approx(shoppers: DataFrame) -> DataFrame:
     return approx_median(shoppers, "income")
+
+
+# Reference SQL (DuckDB dialect) over the raw ``shoppers`` table.
+
+_FILLED_SQL = """
+SELECT id, coalesce(CAST(income AS DOUBLE), (SELECT median(income) FROM shoppers)) AS income,
+       income IS NULL AS income_was_null, recency,
+       CAST(coalesce(mntwines, 0) + coalesce(mntfruits, 0) + coalesce(mntmeatproducts, 0)
+            + coalesce(mntfishproducts, 0) + coalesce(mntsweetproducts, 0) + coalesce(mntgoldprods, 0)
+            AS DOUBLE) AS total_spending,
+       CAST(coalesce(numwebpurchases, 0) + coalesce(numcatalogpurchases, 0) + coalesce(numstorepurchases, 0)
+            AS BIGINT) AS purchase_frequency
+FROM shoppers
+"""
+
+SHOPPER_INCOME_IMPUTED_SQL = f"SELECT id, income, income_was_null FROM ({_FILLED_SQL}) f"
+
+CUSTOMER_FEATURES_SQL = f"SELECT id, income, recency, total_spending, purchase_frequency FROM ({_FILLED_SQL}) f"
+
+
+def _z(col: str) -> str:
+    return (f"CASE WHEN stddev_pop({col}) OVER () > 0 THEN ({col} - avg({col}) OVER ()) / stddev_pop({col}) OVER () "
+            f"ELSE 0.0 END")
+
+
+STANDARDIZED_FEATURES_SQL = f"""
+SELECT id, {_z('income')} AS z_income, {_z('recency')} AS z_recency, {_z('total_spending')} AS z_spending,
+       {_z('purchase_frequency')} AS z_frequency
+FROM ({CUSTOMER_FEATURES_SQL}) f
+"""

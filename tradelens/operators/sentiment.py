@@ -208,3 +208,25 @@ def review_sentiment_full(products: DataFrame, lexicon: DataFrame) -> DataFrame:
     scored = score_polarity(rows, lexicon)
     return scored.select("product_id", "review_id", "polarity",
                          sentiment_label(F.col("polarity")).alias("sentiment"))
+
+
+# Reference SQL (DuckDB dialect) over the raw ``product_reviews`` table.
+
+_NUM = "'^[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?$'"
+
+
+def _parse_sql(expr: str, default: str) -> str:
+    t = f"regexp_replace({expr}, '^\\s+|\\s+$', '', 'g')"
+    return f"coalesce(CASE WHEN regexp_matches({t}, {_NUM}) THEN TRY_CAST({t} AS DOUBLE) END, {default})"
+
+
+REVIEW_SELECTION_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY rating_count DESC, product_id NULLS FIRST, review_id NULLS FIRST,
+                                      review_content, review_title) AS BIGINT) AS selection_rank,
+       product_id, review_id, product_name, category, rating, review_title, review_content
+FROM (SELECT product_id, review_id, product_name, category, {_parse_sql("rating", "4.0")} AS rating,
+             coalesce(review_title, '') AS review_title, coalesce(review_content, '') AS review_content,
+             {_parse_sql("translate(rating_count, ',', '')", "0.0")} AS rating_count
+      FROM product_reviews) r
+ORDER BY selection_rank LIMIT 500
+"""
