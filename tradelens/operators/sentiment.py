@@ -230,3 +230,78 @@ FROM (SELECT product_id, review_id, product_name, category, {_parse_sql("rating"
       FROM product_reviews) r
 ORDER BY selection_rank LIMIT 500
 """
+
+_LABEL_SQL = ("CASE WHEN round(polarity, 12) > 0.15 THEN 'Positive' WHEN round(polarity, 12) < -0.15 "
+              "THEN 'Negative' ELSE 'Neutral' END")
+
+
+def _polarity_sql(rows_sql: str, key: str) -> str:
+    """Polarity per row of ``rows_sql`` (which has ``key`` and ``review_content``)."""
+    return f"""
+WITH src AS ({rows_sql}),
+tok AS (SELECT {key}, unnest(t) AS token, generate_subscripts(t, 1) AS pos
+        FROM (SELECT {key}, regexp_extract_all(lower(coalesce(review_content, '')), '\\pL+') AS t FROM src) x),
+tagged AS (SELECT tok.*, l.kind, l.polarity, l.intensity FROM tok LEFT JOIN polarity_lexicon l ON l.word = tok.token),
+w AS (SELECT *, lag(kind, 1) OVER (PARTITION BY {key} ORDER BY pos) AS k1,
+             lag(intensity, 1) OVER (PARTITION BY {key} ORDER BY pos) AS i1,
+             lag(kind, 2) OVER (PARTITION BY {key} ORDER BY pos) AS k2 FROM tagged),
+v AS (SELECT {key}, CASE WHEN kind = 'polar' THEN greatest(-1.0, least(1.0,
+             polarity * CASE WHEN k1 = 'intensifier' THEN i1 ELSE 1.0 END
+             * CASE WHEN CASE WHEN k1 = 'intensifier' THEN k2 ELSE k1 END = 'negator' THEN -0.5 ELSE 1.0 END)) END AS val
+      FROM w),
+agg AS (SELECT {key}, coalesce(avg(val), 0.0) AS polarity, CAST(count(val) AS BIGINT) AS hits FROM v GROUP BY {key})
+SELECT src.*, coalesce(agg.polarity, 0.0) AS polarity, coalesce(agg.hits, 0) AS hits
+FROM src LEFT JOIN agg ON src.{key} = agg.{key}
+"""
+
+
+_LABELED_SQL = f"SELECT *, {_LABEL_SQL} AS sentiment FROM ({_polarity_sql(REVIEW_SELECTION_SQL, 'selection_rank')}) p"
+
+REVIEW_POLARITY_SQL = f"SELECT selection_rank, product_id, polarity, hits FROM ({_LABELED_SQL}) l"
+
+SENTIMENT_LABELS_SQL = f"SELECT selection_rank, polarity, sentiment FROM ({_LABELED_SQL}) l"
+
+SENTIMENT_DISTRIBUTION_SQL = f"""
+WITH l AS ({_LABELED_SQL}), n AS (SELECT count(*) AS n FROM l),
+s(sentiment, o) AS (VALUES ('Positive', 1), ('Neutral', 2), ('Negative', 3))
+SELECT s.sentiment, CAST(count(l.sentiment) AS BIGINT) AS count,
+       CASE WHEN max(n.n) > 0 THEN count(l.sentiment) * 100.0 / max(n.n) ELSE 0.0 END AS percentage
+FROM s CROSS JOIN n LEFT JOIN l ON l.sentiment = s.sentiment GROUP BY s.sentiment, s.o
+"""
+
+SENTIMENT_KEYWORDS_SQL = f"""
+WITH l AS ({_LABELED_SQL}),
+w AS (SELECT sentiment, unnest(regexp_extract_all(lower(review_content), '[\\pL\\pN_]+')) AS word
+      FROM l WHERE sentiment IN ('Positive', 'Negative')),
+c AS (SELECT sentiment, word, count(*) AS count FROM w
+      WHERE regexp_matches(word, '^[a-z]{{3,15}}$')
+        AND word NOT IN (SELECT word FROM stop_words WHERE list = 'keywords')
+      GROUP BY sentiment, word),
+r AS (SELECT sentiment, CAST(row_number() OVER (PARTITION BY sentiment ORDER BY count DESC, word) AS BIGINT) AS rank,
+             word, CAST(count AS BIGINT) AS count FROM c)
+SELECT * FROM r WHERE rank <= 10
+"""
+
+CATEGORY_SENTIMENT_SQL = f"""
+WITH l AS ({_LABELED_SQL}),
+g AS (SELECT coalesce(split_part(category, '|', 1), 'Other') AS category, count(*) AS total_reviews,
+             count(*) FILTER (WHERE sentiment = 'Positive') AS pos,
+             count(*) FILTER (WHERE sentiment = 'Negative') AS neg, avg(rating) AS avg_rating
+      FROM l GROUP BY 1)
+SELECT CAST(row_number() OVER (ORDER BY total_reviews DESC, category) AS BIGINT) AS rank, category,
+       CAST(total_reviews AS BIGINT) AS total_reviews, pos * 100.0 / total_reviews AS positive_percentage,
+       neg * 100.0 / total_reviews AS negative_percentage, avg_rating
+FROM g ORDER BY rank LIMIT 5
+"""
+
+COMPLAINTS_FEED_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY selection_rank) AS BIGINT) AS rank,
+       substr(coalesce(product_name, ''), 1, 60) || '...' AS product_name, rating, review_title AS title,
+       substr(review_content, 1, 120) || '...' AS snippet
+FROM ({_LABELED_SQL}) l WHERE sentiment = 'Negative' ORDER BY selection_rank LIMIT 5
+"""
+
+REVIEW_SENTIMENT_FULL_SQL = f"""
+SELECT product_id, review_id, polarity, {_LABEL_SQL} AS sentiment
+FROM ({_polarity_sql("SELECT row_number() OVER () AS _row, product_id, review_id, review_content FROM product_reviews", "_row")}) p
+"""
