@@ -99,3 +99,33 @@ def test_campaign_upload_recipe(spark):
     assert out[0].channel_used == "social" and out[0].company == "SaaS Enterprise"
     assert out[0].acquisition_cost == 15.0 and out[0].conversion_rate == 0.0
     assert out[1].conversion_rate == 3.0 and out[1].roi_is_synthetic and 1.2 <= out[1].roi < 5.8
+
+
+def test_ingest_file_and_profile(spark):
+    from tradelens.operators.profiling import profile_table
+
+    folder = tempfile.mkdtemp(prefix="ingest-")
+    path = os.path.join(folder, "customers.csv")
+    with open(path, "w", encoding="utf-8") as fh:
+        # Made-up customer file, tab-separated with a missing income.
+        fh.write("ID\tIncome\tRecency\n1\t100\t5\n2\t\t7\n3\t300\t9\n4\t400\t1\n")
+    out = ingest.ingest_file(spark, "marketing", path, folder + "/tables").first()
+    assert (out.filename, out.rows, out.columns) == ("customers.csv", 4, 3)
+    stored = store.scan_table(spark, folder + "/tables", "customers")
+    assert sorted(r.income for r in stored.collect()) == [100.0, 300.0, 300.0, 400.0]
+    with pytest.raises(ValueError):
+        ingest.ingest_file(spark, "inventory", path, folder + "/tables")
+    prof = profile_table(stored).orderBy("position").collect()
+    assert [r.column_name for r in prof] == ["id", "income", "recency"]
+    assert prof[1].mean == 275.0 and prof[0].rows == 4 and prof[0].columns == 3
+
+
+def test_cleaning_helpers(spark):
+    from tradelens.operators.cleaning import fill_constants, impute_median, lookup_by_key
+
+    df = spark.createDataFrame([(1, None, "a"), (2, 2.0, None), (2, 4.0, "b"), (3, 10.0, None)],
+                               "id long, x double, s string")
+    assert sorted(r.x for r in impute_median(df, ["x"]).collect()) == [2.0, 4.0, 4.0, 10.0]
+    assert {r.s for r in fill_constants(df, {"s": "Unknown", "missing": "z"}).collect()} == {"a", "b", "Unknown"}
+    got = lookup_by_key(df, "id", [2, 9]).collect()
+    assert len(got) == 1 and got[0].x == 2.0

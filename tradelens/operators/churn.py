@@ -230,10 +230,18 @@ def save_churn_model(spark: SparkSession, model: ChurnModel, path: str) -> None:
     model.path = path
 
 
+_LOADED: dict[str, ChurnModel] = {}
+
+
 def load_churn_model(spark: SparkSession, path: str) -> ChurnModel:
-    meta = json.loads(spark.read.text(f"{path}/encoding").first()[0])
-    forest = RandomForestClassificationModel.load(f"{path}/forest")
-    return ChurnModel(forest, Encoding.from_json(meta["encoding"]), meta["rows"], meta["positive_rate"], path)
+    """Load a saved model; a saved folder never changes, so loads are memoised
+    per process by path."""
+    if path not in _LOADED:
+        meta = json.loads(spark.read.text(f"{path}/encoding").first()[0])
+        forest = RandomForestClassificationModel.load(f"{path}/forest")
+        _LOADED[path] = ChurnModel(forest, Encoding.from_json(meta["encoding"]), meta["rows"],
+                                   meta["positive_rate"], path)
+    return _LOADED[path]
 
 
 def _read_log(spark: SparkSession, path: str) -> DataFrame | None:
