@@ -280,7 +280,10 @@ def fit_or_load(spark: SparkSession, subs: DataFrame, model_root: str) -> ChurnM
     spark.createDataFrame([(fingerprint, path, int(time.time() * 1000))],
                           "fingerprint string, path string, saved_ms long").coalesce(1).write.mode(
         "append").parquet(f"{model_root}/log")
-    return model
+    # Score with the saved copy: a freshly fitted forest still holds its
+    # training summary, which ties it to the session and cannot be shipped
+    # to executors once the session tracks observed metrics.
+    return load_churn_model(spark, path)
 
 
 def score_churn(model: ChurnModel, subs: DataFrame) -> DataFrame:
