@@ -55,8 +55,9 @@ def product_catalog_dedup(products: DataFrame) -> DataFrame:
     """One raw row per product id: the least by the other columns in table
     order (code-point text order, nulls first).
 
-    ``min`` over a struct is a partial aggregate, so a product repeated many
-    times costs one buffered row per task, not a sorted group.
+    ``min`` over a struct is a partial aggregate: a product repeated many
+    times leaves each task as one row before the shuffle (Spark runs it
+    sort-based, as the buffer holds strings).
     """
     rest = [c for c in RAW_COLUMNS if c != "product_id"]
     first = products.groupBy("product_id").agg(F.min(F.struct(*rest)).alias("r"))
