@@ -41,37 +41,46 @@ def _newer(candidate, current) -> bool:
     return (candidate["received_at"], candidate["upload_id"]) > (current["received_at"], current["upload_id"])
 
 
-def load_upload(batch: DataFrame, upload, tables_root: str) -> int:
-    one = batch.where(F.col("upload_id") == upload["upload_id"])
-    fields = upload_fields(one)
-    names = [r["column_name"] for r in normalized_headers(one, fields).orderBy("position").collect()]
-    frame = ingest.cells_to_frame(upload_cells(one, fields), names)
+def load_upload(cells: DataFrame, names: list[str], upload, tables_root: str) -> int:
+    frame = ingest.cells_to_frame(cells.where(F.col("upload_id") == upload["upload_id"]), names)
     dataset = ingest.KIND_TO_DATASET[upload["kind"]]
     return ingest.load_dataset(frame, dataset, tables_root, upload=True,
                                source={"upload_id": upload["upload_id"], "received_at": upload["received_at"]})
 
 
 def ingest_batch(batch: DataFrame, tables_root: str) -> None:
+    """Load, per kind, the newest valid upload of this micro-batch that is
+    newer than the stored table's source.  Only the few candidate uploads
+    (at most three per kind) are parsed, once, and their cells cached."""
     spark = batch.sparkSession
-    batch = batch.persist()
+    candidates = _candidates(batch)
+    if not candidates:
+        return
+    chosen = batch.where(F.col("upload_id").isin([c["upload_id"] for c in candidates]))
+    fields = upload_fields(chosen).cache()
+    cells = upload_cells(chosen, fields).cache()
+    names: dict[int, list[str]] = {}
+    for r in normalized_headers(chosen, fields).orderBy("upload_id", "position").collect():
+        names.setdefault(r["upload_id"], []).append(r["column_name"])
     try:
-        tried = set()
-        for cand in _candidates(batch):
+        done = set()
+        for cand in candidates:
             kind = cand["kind"]
-            if kind in tried:
+            if kind in done:
                 continue
             dataset = ingest.KIND_TO_DATASET[kind]
             if not _newer(cand, store.current_version(spark, tables_root, dataset)):
-                tried.add(kind)
+                done.add(kind)
                 continue
             try:
-                load_upload(batch, cand, tables_root)
-                tried.add(kind)
+                load_upload(cells, names.get(cand["upload_id"], []), cand, tables_root)
+                done.add(kind)
             except Exception as exc:
                 # An unloadable upload leaves the table as it is; the next newest is tried.
                 logging.getLogger(__name__).warning("upload %s not loaded: %s", cand["upload_id"], exc)
     finally:
-        batch.unpersist()
+        cells.unpersist()
+        fields.unpersist()
 
 
 def ingested_state(spark: SparkSession, tables_root: str, uploads: DataFrame) -> DataFrame:
