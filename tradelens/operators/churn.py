@@ -439,3 +439,36 @@ b AS (SELECT customerid, CASE WHEN len(actions) = 0 THEN ['Standard loyalty rete
                               ELSE actions END AS actions FROM a)
 SELECT customerid, CAST(generate_subscripts(actions, 1) AS BIGINT) AS action_no, unnest(actions) AS action FROM b
 """
+
+# Columns of the subscriber table encoded as categories (every column except
+# the id, the label and the numeric ones), for the reference SQL below.
+_CATEGORICAL_SQL_COLUMNS = ("gender", "partner", "dependents", "phoneservice", "multiplelines", "internetservice",
+                            "onlinesecurity", "techsupport", "contract", "paperlessbilling", "paymentmethod")
+
+
+def _encoding_sql() -> str:
+    cats = ", ".join(f"coalesce({c}, 'Unknown') AS {c}" for c in _CATEGORICAL_SQL_COLUMNS)
+    names = ", ".join(_CATEGORICAL_SQL_COLUMNS)
+    charges = SUBSCRIBER_CHARGES_CLEAN_SQL.replace("SELECT customerid, totalcharges AS totalcharges_raw,",
+                                                   "SELECT customerid,")
+    return f"""
+WITH s AS (SELECT x.customerid, CAST(seniorcitizen AS DOUBLE) AS seniorcitizen, CAST(tenure AS DOUBLE) AS tenure,
+                  CAST(monthlycharges AS DOUBLE) AS monthlycharges, ch.totalcharges, {cats}
+           FROM subscribers x JOIN ({charges}) ch ON x.customerid = ch.customerid),
+num AS (SELECT customerid, 'seniorcitizen' AS feature, seniorcitizen AS value FROM s
+        UNION ALL SELECT customerid, 'tenure', tenure FROM s
+        UNION ALL SELECT customerid, 'monthlycharges', monthlycharges FROM s
+        UNION ALL SELECT customerid, 'totalcharges', totalcharges FROM s),
+med AS (SELECT feature, median(value) AS m FROM num GROUP BY feature),
+cat AS (UNPIVOT (SELECT customerid, {names} FROM s) ON {names} INTO NAME col VALUE val),
+lv AS (SELECT col, val AS level, row_number() OVER (PARTITION BY col ORDER BY val) AS r
+       FROM (SELECT DISTINCT col, val FROM cat))
+SELECT num.customerid, num.feature, coalesce(num.value, med.m) AS value FROM num JOIN med ON num.feature = med.feature
+UNION ALL
+SELECT cat.customerid, lv.col || '_' || lv.level, CASE WHEN cat.val = lv.level THEN 1.0 ELSE 0.0 END
+FROM cat JOIN lv ON cat.col = lv.col AND lv.r > 1
+"""
+
+
+# Reference SQL (DuckDB dialect) over the raw ``subscribers`` table.
+CHURN_FEATURE_ENCODING_SQL = _encoding_sql()

@@ -59,3 +59,37 @@ def sales_dashboard(sales: DataFrame) -> DataFrame:
                   "cumulative_profit": F.col("cumulative_profit")}, item_name="label")
 
     return kpi_rows.unionByName(region).unionByName(category).unionByName(subcategory).unionByName(month)
+
+
+def _dashboard_sql() -> str:
+    from tradelens.operators import sales as s
+
+    return f"""
+WITH k AS ({s.SALES_KPIS_SQL}),
+r AS ({s.SALES_BY_REGION_SQL}),
+c AS ({s.SALES_BY_CATEGORY_SQL}),
+sc AS ({s.SALES_BY_SUBCATEGORY_SQL}),
+m AS ({s.SEASONAL_ALLOCATION_SQL})
+SELECT 'kpi' AS section, NULL AS label, measure, value, NULL AS text_value
+FROM (UNPIVOT (SELECT CAST(total_sales AS DOUBLE) AS total_sales, CAST(total_profit AS DOUBLE) AS total_profit,
+                      CAST(total_units AS DOUBLE) AS total_units,
+                      CAST(avg_discount_percentage AS DOUBLE) AS avg_discount_percentage,
+                      CAST(profit_margin AS DOUBLE) AS profit_margin FROM k)
+      ON total_sales, total_profit, total_units, avg_discount_percentage, profit_margin
+      INTO NAME measure VALUE value)
+UNION ALL SELECT 'region', region, 'sales', sales, NULL FROM r
+UNION ALL SELECT 'region', region, 'profit', profit, NULL FROM r
+UNION ALL SELECT 'category', category, 'sales', sales, NULL FROM c
+UNION ALL SELECT 'category', category, 'profit', profit, NULL FROM c
+UNION ALL SELECT 'subcategory', sub_category, 'sales', sales, category FROM sc
+UNION ALL SELECT 'subcategory', sub_category, 'profit', profit, NULL FROM sc
+UNION ALL SELECT 'subcategory', sub_category, 'units', CAST(units AS DOUBLE), NULL FROM sc
+UNION ALL SELECT 'subcategory', sub_category, 'rank', CAST(rank AS DOUBLE), NULL FROM sc
+UNION ALL SELECT 'month', month, 'sales', sales, NULL FROM m
+UNION ALL SELECT 'month', month, 'profit', profit, NULL FROM m
+UNION ALL SELECT 'month', month, 'cumulative_profit', cumulative_profit, NULL FROM m
+"""
+
+
+# Reference SQL (DuckDB dialect) over the raw ``order_lines`` table.
+SALES_DASHBOARD_SQL = _dashboard_sql()

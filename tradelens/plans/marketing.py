@@ -34,3 +34,38 @@ def marketing_analysis(campaigns: DataFrame) -> DataFrame:
                   {"avg_roi": F.col("avg_roi"), "shift_percentage": F.col("shift_percentage")},
                   row_text=F.col("channel"))
     return channel.unionByName(top).unionByName(bottom).unionByName(totals).unionByName(advice)
+
+
+def _marketing_sql() -> str:
+    from tradelens.operators import campaigns as c
+
+    def rows(section: str, table: str) -> str:
+        return " UNION ALL ".join(
+            f"SELECT '{section}' AS section, CAST(rank AS VARCHAR) AS item, '{m}' AS measure, "
+            f"CAST({m} AS DOUBLE) AS value, channel AS text_value FROM {table}"
+            for m in ("campaign_id", "roi", "conversion_rate", "ctr", "acquisition_cost"))
+
+    channel = " UNION ALL ".join(
+        f"SELECT 'channel', channel, '{m}', CAST({m} AS DOUBLE), NULL FROM p"
+        for m in ("avg_roi", "avg_conversion_rate", "avg_ctr", "avg_acquisition_cost", "total_clicks",
+                  "total_impressions", "rank"))
+    totals = " UNION ALL ".join(
+        f"SELECT 'totals', NULL, '{m}', CAST({m} AS DOUBLE), NULL FROM tot"
+        for m in ("total_campaigns", "overall_avg_roi", "overall_avg_conversion"))
+    return f"""
+WITH p AS ({c.CHANNEL_PERFORMANCE_SQL}),
+t AS ({c.TOP_CAMPAIGNS_SQL}),
+b AS ({c.BOTTOM_CAMPAIGNS_SQL}),
+tot AS ({c.CAMPAIGN_TOTALS_SQL}),
+a AS ({c.BUDGET_RECOMMENDATIONS_SQL})
+{channel}
+UNION ALL {rows('top', 't')}
+UNION ALL {rows('bottom', 'b')}
+UNION ALL {totals}
+UNION ALL SELECT 'advice', action, 'avg_roi', avg_roi, channel FROM a
+UNION ALL SELECT 'advice', action, 'shift_percentage', CAST(shift_percentage AS DOUBLE), channel FROM a
+"""
+
+
+# Reference SQL (DuckDB dialect) over the raw ``ad_campaigns`` table.
+MARKETING_ANALYSIS_SQL = _marketing_sql()
