@@ -195,3 +195,24 @@ FROM ({CATALOG_SQL}) c
 
 # Reference SQL (DuckDB dialect) over the raw tables.
 ACTION_PLAN_SQL = _action_plan_sql()
+
+
+def _kpis_sql() -> str:
+    from tradelens.operators.campaigns import CAMPAIGN_TOTALS_SQL
+    from tradelens.operators.churn import CHURN_BASE_RATE_SQL
+    from tradelens.operators.forecasting import FORECAST_INSIGHTS_SQL
+    from tradelens.operators.sales import SALES_KPIS_SQL
+    from tradelens.operators.sentiment import SENTIMENT_DISTRIBUTION_SQL
+
+    return f"""
+SELECT 'sales' AS category, 'total_revenue' AS indicator, total_sales AS value FROM ({SALES_KPIS_SQL}) k
+UNION ALL SELECT 'sales', 'total_profit', total_profit FROM ({SALES_KPIS_SQL}) k
+UNION ALL SELECT 'customers', 'churn_rate', base_churn_rate FROM ({CHURN_BASE_RATE_SQL}) c
+UNION ALL SELECT 'marketing', 'average_roi', overall_avg_roi FROM ({CAMPAIGN_TOTALS_SQL}) t
+UNION ALL SELECT 'forecast', 'forecast_growth', (SELECT max(predicted_growth_percentage) FROM ({FORECAST_INSIGHTS_SQL}) f)
+UNION ALL SELECT 'reviews', 'positive_share', percentage FROM ({SENTIMENT_DISTRIBUTION_SQL}) d
+          WHERE sentiment = 'Positive'
+"""
+
+
+EXECUTIVE_KPIS_SQL = _kpis_sql()

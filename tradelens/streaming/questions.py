@@ -63,3 +63,19 @@ def question_intent_stream(spark: SparkSession, questions: DataFrame, state: str
     for query in start_question_streams(questions, state):
         query.awaitTermination()
     return intent_counts(spark, state)
+
+
+def _stream_sql() -> str:
+    from tradelens.operators.questions import QUESTION_INTENTS_SQL
+
+    return f"""
+SELECT i.intent, CAST(count(*) AS BIGINT) AS questions, CAST(min(q.asked_at) AS TIMESTAMP) AS first_asked_at,
+       CAST(max(q.asked_at) AS TIMESTAMP) AS last_asked_at
+FROM chat_questions q JOIN ({QUESTION_INTENTS_SQL}) i ON q.question_id = i.question_id
+GROUP BY i.intent
+"""
+
+
+# Reference SQL (DuckDB dialect) for the final result over the whole
+# ``chat_questions`` table.
+QUESTION_INTENT_STREAM_SQL = _stream_sql()
