@@ -197,11 +197,31 @@ class ChurnModel:
 
 
 def table_fingerprint(df: DataFrame) -> str:
-    """A content hash of a table (row count and an order-independent sum of
-    row hashes): equal tables give equal fingerprints."""
+    """Identity of a table's current contents.
+
+    A table read from files is identified without reading it: the text of its
+    canonicalised plan (stable across sessions; it tells filtered views apart)
+    plus every input file's path, length and modification time (a replaced
+    table has new files).  Other tables fall back to a content
+    hash: row count and an order-independent sum of row hashes.
+    """
+    import hashlib
+
+    files = sorted(df.inputFiles())
+    if files:
+        spark = df.sparkSession
+        jvm = spark.sparkContext._jvm
+        conf = spark.sparkContext._jsc.hadoopConfiguration()
+        plan = df._jdf.queryExecution().analyzed().canonicalized().toString()
+        h = hashlib.sha256(plan.encode())
+        for f in files:
+            path = jvm.org.apache.hadoop.fs.Path(f)
+            st = path.getFileSystem(conf).getFileStatus(path)
+            h.update(f"{f}|{st.getLen()}|{st.getModificationTime()}".encode())
+        return "files-" + h.hexdigest()[:32]
     row = df.agg(F.count(F.lit(1)).alias("n"),
                  F.sum(F.xxhash64(*df.columns).cast("decimal(38,0)")).alias("h")).first()
-    return f"{row['n']:x}-{int(row['h'] or 0) & ((1 << 128) - 1):x}"
+    return f"rows-{row['n']:x}-{int(row['h'] or 0) & ((1 << 128) - 1):x}"
 
 
 def train_churn_model(subs: DataFrame, trees: int = TREES, depth: int = DEPTH, seed: int = SEED) -> ChurnModel:
