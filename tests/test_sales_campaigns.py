@@ -95,3 +95,12 @@ def test_placeholder_roi_is_repeatable(spark, root):
     synthetic = [r.roi for r in a.where("roi_is_synthetic").collect()]
     assert synthetic and all(1.2 <= v < 5.8 for v in synthetic)
     assert len(set(synthetic)) > len(synthetic) // 2
+
+
+def test_command_line_lists_and_runs_jobs(spark, root, capsys):
+    from tradelens.__main__ import job_names, main
+
+    names = job_names()
+    assert "sales_dashboard" in names and "similar_products_batch" in names and "churn_model" not in names
+    assert main(["sales_kpis", root, "--show", "1"]) == 0
+    assert "total_sales" in capsys.readouterr().out
