@@ -16,9 +16,15 @@ from tradelens import jobs
 
 
 def job_names() -> list[str]:
-    return sorted(n for n, f in vars(jobs).items()
-                  if inspect.isfunction(f) and not n.startswith("_") and f.__module__ == jobs.__name__
-                  and list(inspect.signature(f).parameters)[:2] == ["spark", "root"])
+    """Public functions of ``tradelens.jobs`` taking (spark, root) and returning a DataFrame."""
+    names = []
+    for n, f in vars(jobs).items():
+        if not inspect.isfunction(f) or n.startswith("_") or f.__module__ != jobs.__name__:
+            continue
+        sig = inspect.signature(f)
+        if list(sig.parameters)[:2] == ["spark", "root"] and str(sig.return_annotation) == "DataFrame":
+            names.append(n)
+    return sorted(names)
 
 
 def main(argv: list[str] | None = None) -> int:
