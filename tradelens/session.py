@@ -16,11 +16,13 @@ WORKSPACE_CONF = "spark.tradelens.workspace"
 
 
 def build_session(master: str | None = None, app_name: str = "tradelens",
-                  shuffle_partitions: int | None = None) -> SparkSession:
+                  shuffle_partitions: int | None = None, driver_memory: str | None = None) -> SparkSession:
     """A session with the settings these jobs are tuned for.
 
     Adaptive execution re-plans joins and coalesces shuffle partitions at run
     time, and splits skewed join partitions; time stamps are UTC.
+    ``driver_memory`` matters in local mode, where all work runs in the
+    driver's JVM; it only applies when this call starts that JVM.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -35,6 +37,8 @@ def build_session(master: str | None = None, app_name: str = "tradelens",
     )
     if shuffle_partitions:
         builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+    if driver_memory:
+        builder = builder.config("spark.driver.memory", driver_memory)
     spark = builder.getOrCreate()
     ensure_checkpoint_dir(spark)
     return spark
