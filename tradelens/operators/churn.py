@@ -239,7 +239,9 @@ def train_churn_model(subs: DataFrame, trees: int = TREES, depth: int = DEPTH, s
         maxMemoryInMB=1024,
     ).fit(data)
     data.unpersist()
-    return ChurnModel(forest, enc, int(stats["n"]), float(stats["p"]))
+    # A copy carries the trees but not the training summary, which ties the
+    # fitted model to the session and stops it from being shipped to tasks.
+    return ChurnModel(forest.copy(), enc, int(stats["n"]), float(stats["p"]))
 
 
 def save_churn_model(spark: SparkSession, model: ChurnModel, path: str) -> None:
@@ -300,10 +302,8 @@ def fit_or_load(spark: SparkSession, subs: DataFrame, model_root: str) -> ChurnM
     spark.createDataFrame([(fingerprint, path, int(time.time() * 1000))],
                           "fingerprint string, path string, saved_ms long").coalesce(1).write.mode(
         "append").parquet(f"{model_root}/log")
-    # Score with the saved copy: a freshly fitted forest still holds its
-    # training summary, which ties it to the session and cannot be shipped
-    # to executors once the session tracks observed metrics.
-    return load_churn_model(spark, path)
+    _LOADED[path] = model
+    return model
 
 
 def score_churn(model: ChurnModel, subs: DataFrame) -> DataFrame:
