@@ -27,7 +27,6 @@ from tradelens.functions.frames import spread
 
 ID_COLUMN = "customerid"
 LABEL_SOURCE = "churn"
-NUMERIC_FEATURES = ("seniorcitizen", "tenure", "monthlycharges", "totalcharges")
 UNKNOWN = "Unknown"
 MAX_LEVELS = 10_000
 TREES, DEPTH, SEED = 100, 8, 42
