@@ -21,6 +21,8 @@ BODIES = [
     (3, "c.csv", "churn", "customerID,TotalCharges,TotalCharges \r1, ,x\r2,45.5,y,extra\r"),
     (4, "d.csv", "sales", ""),
     (5, "e.csv", "sales", "Only,Header\n"),
+    (6, "f.csv", "sales", "A,B\n1,2"),
+    (7, "g.csv", "sales", "A,B\n1,"),
 ]
 SCHEMA = "upload_id long, file_name string, kind string, received_at timestamp, body string"
 
@@ -42,6 +44,8 @@ def test_cells(spark, uploads):
     assert cells[(3, 2, 4)] == (None, "extra")
     assert max(k[1] for k in cells if k[0] == 1) == 2
     assert not any(k[0] in (4, 5) for k in cells)
+    assert sorted(k[2] for k in cells if k[0] == 6) == [1, 2]
+    assert cells[(7, 1, 2)] == ("b", "")
 
 
 def test_headers(spark, uploads):

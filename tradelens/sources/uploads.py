@@ -54,8 +54,13 @@ def upload_fields(uploads: DataFrame) -> DataFrame:
     exploded = uploads.where(F.length(body) > 0).select(
         "upload_id", F.posexplode(F.arrays_zip(fields.alias("f"), delims.alias("d"))).alias("pos", "z"))
     exploded = exploded.select("upload_id", "pos", F.col("z.f").alias("_f"), F.col("z.d").alias("d"))
-    line_end = F.col("d").isin("\n", "\r", "\r\n").cast("int")
     w = Window.partitionBy("upload_id").orderBy("pos")
+    # After a field that ends the text, the pattern can still match the empty
+    # string at the very end; that match is not a field.
+    exploded = exploded.withColumn("_prev", F.lag("d").over(w))
+    phantom = (F.col("_f") == "") & (F.col("d") == "") & (F.col("_prev") == "")
+    exploded = exploded.where(~F.coalesce(phantom, F.lit(False))).drop("_prev")
+    line_end = F.col("d").isin("\n", "\r", "\r\n").cast("int")
     numbered = exploded.withColumn(
         "line", F.coalesce(F.sum(line_end).over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
     per_line = Window.partitionBy("upload_id", "line")
