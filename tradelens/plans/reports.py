@@ -87,3 +87,20 @@ UNION ALL SELECT 'actions', CAST(count(*) AS BIGINT) FROM ({ACTION_PLAN_SQL}) a
 
 # Reference SQL (DuckDB dialect): the number of rows each section holds.
 EXECUTIVE_REPORT_EXPORT_SQL = _executive_sql()
+
+
+def _workbook_sql() -> str:
+    from tradelens.operators.forecasting import TREND_FORECAST_SQL
+    from tradelens.plans.insights import EXECUTIVE_KPIS_SQL
+
+    return f"""
+SELECT 'kpis' AS section, CAST(count(*) AS BIGINT) AS rows FROM ({EXECUTIVE_KPIS_SQL}) k
+UNION ALL SELECT 'segments', CAST(least(3, count(DISTINCT id)) AS BIGINT) FROM shoppers
+UNION ALL SELECT 'forecast', CAST(least(12, count(*)) AS BIGINT) FROM ({TREND_FORECAST_SQL}) f
+UNION ALL SELECT 'high_risk', CAST(least(15, count(*)) AS BIGINT) FROM subscribers
+UNION ALL SELECT 'channels', CAST(count(DISTINCT channel_used) AS BIGINT) FROM ad_campaigns
+"""
+
+
+# Reference SQL (DuckDB dialect): the number of rows each workbook section holds.
+WORKBOOK_REPORT_EXPORT_SQL = _workbook_sql()
