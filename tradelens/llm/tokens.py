@@ -90,16 +90,21 @@ def word_spans(data: np.ndarray, bounds: np.ndarray, inside: np.ndarray) -> tupl
     return starts, ends, np.searchsorted(starts, bounds)
 
 
+def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A 64-bit hash of the bytes from each start to its end."""
+    forward, backward = _Powers.upto(len(data) + 1)
+    sums = np.zeros(len(data) + 1, dtype=np.uint64)
+    np.cumsum(_BYTE_VALUES[data] * forward[:len(data)], out=sums[1:])
+    return mix((sums[ends] - sums[starts]) * backward[starts] + (ends - starts).astype(np.uint64))
+
+
 def word_hashes(data: np.ndarray, bounds: np.ndarray, word_class: np.ndarray,
                 lower: bool = True) -> tuple[np.ndarray, np.ndarray]:
-    """A 64-bit hash per word, and each text's bounds in that list."""
+    """A hash per word, and each text's bounds in that list."""
     if lower:
         data = LOWER[data]
     starts, ends, words = word_spans(data, bounds, word_class[data])
-    forward, backward = _Powers.upto(len(data) + 1)
-    sums = np.zeros(len(data) + 1, dtype=np.uint64)
-    np.cumsum(_BYTE_VALUES[data] * forward[:len(data)], out=sums[1:])
-    return mix((sums[ends] - sums[starts]) * backward[starts] + (ends - starts).astype(np.uint64)), words
+    return span_hashes(data, starts, ends), words
 
 
 def shingle_hashes(hashes: np.ndarray, words: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
