@@ -21,8 +21,8 @@ from tradelens.llm.tokens import NOT_BLANK, text_slices, word_hashes, word_spans
 
 MIN_WORDS = 5
 
-_IN_LINE = np.ones(256, dtype=bool)
-_IN_LINE[0x0A] = False
+IN_LINE = np.ones(256, dtype=bool)
+IN_LINE[0x0A] = False
 
 
 def _line_hashes(text: Column, min_words: int) -> Column:
@@ -32,8 +32,8 @@ def _line_hashes(text: Column, min_words: int) -> Column:
     def hashes(texts: pa.Array) -> pa.Array:
         lines, rare = [], []
         for _, _, data, bounds in text_slices(texts):
-            found, at = word_hashes(data, bounds, _IN_LINE, lower=False)
-            starts, ends, _ = word_spans(data, bounds, _IN_LINE[data])
+            found, at = word_hashes(data, bounds, IN_LINE, lower=False)
+            starts, ends, _ = word_spans(data, bounds, IN_LINE[data])
             words, _, _ = word_spans(data, bounds, NOT_BLANK[data])
             long_enough = np.searchsorted(words, ends) - np.searchsorted(words, starts) >= min_words
             for a, b in zip(at[:-1], at[1:], strict=True):
@@ -98,7 +98,9 @@ def _aligned(earlier: Column, later: Column, anchors: Column) -> Column:
     return align(earlier, later, anchors)
 
 
-def _without_lines(text: Column, removed: Column) -> Column:
+def without_lines(text: Column, removed: Column) -> Column:
+    """The text without the lines at the given places; empty lines stay and aren't counted."""
+
     @F.arrow_udf("string")
     def cut(texts: pa.Array, gone: pa.Array) -> pa.Array:
         out = []
@@ -141,7 +143,7 @@ def remove_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str
     joined = rows.join(removed, "id", "left")
     total = F.coalesce(F.regexp_count("text", F.lit(r"[^\n]+")), F.lit(0))
     return joined.select("document", F.struct(
-        _without_lines(F.col("text"), F.col("removed")).alias("text"), total.cast("long").alias("total"),
+        without_lines(F.col("text"), F.col("removed")).alias("text"), total.cast("long").alias("total"),
         F.when(F.col("removed").isNull(), 0).otherwise(F.size("removed")).cast("long").alias("removed")).alias("lines"))
 
 

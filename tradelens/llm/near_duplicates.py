@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradelens.llm.components import connected_components
+from tradelens.llm.banding import shared_bands, similar_groups
 from tradelens.llm.storage import stored
 from tradelens.llm.tokens import NOT_BLANK, mix, shingle_hashes, text_slices, word_hashes
 
@@ -203,10 +203,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     Other columns are never read, whatever their names.
 
     Equal sets are first reduced to one representative, so exact copies cost
-    nothing later.  Each band's documents are compared with the band's first
-    document; only those that this leaves unconnected are compared with the
-    others, which keeps large groups of near copies from forming all pairs but
-    loses no link between groups.
+    nothing later.
     """
     docs = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     sketched = stored(docs.select("id", set_sketches(F.col("text"), shingle_words).alias("s")).select("id", "s.*"))
@@ -215,8 +212,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     reps = sketched.where("n > 0").join(sets.where("rep is not null"), ["high", "low"]).where("id = rep").dropDuplicates(["id"])
     reps = stored(reps.select("id", "n", "registers"))
     banded = reps.select("id", "n", F.explode(_band_keys(F.col("registers"))).alias("band"))
-    met = banded.groupBy("band").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last")
-    members = stored(banded.join(met.select("band", "first"), "band"))
+    members = shared_bands(banded)
 
     texts = docs.join(members.select("id").distinct(), "id", "left_semi").dropDuplicates(["id"])
     full = stored(texts.select("id", _full_sets(F.col("text"), shingle_words).alias("set")))
@@ -229,11 +225,9 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         pairs = pairs.where(_likely(F.col("r_a"), F.col("r_b"), F.col("n_a"), F.col("n_b"), percent)).select("a", "b")
         for side in ("a", "b"):
             pairs = pairs.join(full.select(F.col("id").alias(side), F.col("set").alias(f"s_{side}")), side)
-        return stored(pairs.where(_confirmed(F.col("s_a"), F.col("s_b"), percent)).select("a", "b"))
+        return pairs.where(_confirmed(F.col("s_a"), F.col("s_b"), percent)).select("a", "b")
 
-    links = linked(members.where("id <> first").select(F.col("first").alias("a"), F.col("id").alias("b")).distinct())
-    links = links.union(linked(_unconnected(members, connected_components(links), percent)))
-    groups = connected_components(links)
+    groups = similar_groups(members, percent, linked)
 
     named = sketched.select("id", "n", "high", "low").join(sets, ["high", "low"], "left")
     named = named.join(groups.withColumnRenamed("node", "rep"), "rep", "left")
@@ -242,23 +236,6 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                         F.coalesce(F.col("id") == component, component.isNull()).alias("kept"))
 
 
-def _unconnected(members: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
-    """Pairs that share a band but are not yet known to be in one group.
-
-    In each band, the members outside its largest group are paired with all
-    members of other groups.
-    """
-    placed = members.join(groups.withColumnRenamed("node", "id"), "id", "left").withColumn("component", F.coalesce("component", "id"))
-    sizes = placed.groupBy("band", "component").count()
-    split = sizes.groupBy("band").agg(F.max_by("component", F.struct("count", "component")).alias("main"), F.count("*").alias("groups"))
-    placed = stored(placed.join(split.where("groups > 1").select("band", "main"), "band").where("id <> first"))
-    outside = placed.where("component <> main").select("band", *(F.col(c).alias(f"{c}_a") for c in ("id", "n", "component")))
-    pairs = outside.join(placed, "band").where(
-        "component <> component_a and (component = main or id_a < id)"
-        f" and 100 * least(n, n_a) >= {percent} * greatest(n, n_a)")
-    return pairs.select(F.least("id", "id_a").alias("a"), F.greatest("id", "id_a").alias("b")).distinct()
-
-
 def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
     """Near-duplicate groups of the whole ``documents`` table, on 4-word shingles at 80 percent."""
     return near_duplicates(spark.read.parquet(f"{root}/documents.parquet"), shingle_words=4, percent=80)
