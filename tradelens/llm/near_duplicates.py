@@ -15,9 +15,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradelens.llm.banding import shared_bands, similar_groups
+from tradelens.llm.banding import full_sets, shared_bands, similar_groups
 from tradelens.llm.storage import stored
-from tradelens.llm.tokens import NOT_BLANK, mix, shingle_hashes, text_slices, word_hashes
+from tradelens.llm.tokens import distinct_shingles, mix
 
 #: At a similarity of 0.8, 48 bands of 7 registers miss one pair in 80,000.
 BANDS, ROWS = 48, 7
@@ -27,8 +27,6 @@ BASE, RATE = 1.01, 20.0
 #: Registers that the likelihood looks at, and how far below the wanted
 #: similarity (in standard errors) a pair must be to be dropped unconfirmed.
 JUDGED, MARGIN = 128, 4.5
-#: Leading bytes kept of each shingle's hash when full sets are compared.
-HASH_BYTES = 5
 
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 _DRAWS = 1 << 18
@@ -90,14 +88,6 @@ def estimate_similarity(left: np.ndarray, right: np.ndarray, n_left: np.ndarray,
     return (low + high) / 2
 
 
-def _sets(texts: pa.Array, shingle_words: int):
-    """For each run of texts: the sorted distinct shingle hashes and the sets' bounds."""
-    for _, _, data, bounds in text_slices(texts):
-        shingles, at = shingle_hashes(*word_hashes(data, bounds, NOT_BLANK), shingle_words)
-        sets = [np.unique(shingles[a:b]) for a, b in zip(at[:-1], at[1:], strict=True)]
-        yield np.concatenate(sets), np.concatenate([[0], np.cumsum([len(x) for x in sets])])
-
-
 def _binary(rows: np.ndarray, ends: np.ndarray) -> pa.Array:
     offsets = np.concatenate([[0], ends]).astype(np.int32)
     return pa.Array.from_buffers(pa.binary(), len(ends), [None, pa.py_buffer(offsets), pa.py_buffer(np.ascontiguousarray(rows))])
@@ -109,7 +99,7 @@ def set_sketches(text: Column, shingle_words: int) -> Column:
     @F.arrow_udf("n int, high long, low long, registers binary")
     def sketches(texts: pa.Array) -> pa.Array:
         parts = []
-        for elements, bounds in _sets(texts, shingle_words):
+        for elements, bounds in distinct_shingles(texts, shingle_words):
             n = np.diff(bounds)
             sums = [np.concatenate([[np.uint64(0)], np.cumsum(mix(elements + np.uint64(k)), dtype=np.uint64)]) for k in (1, 2)]
             prints = [(s[bounds[1:]] - s[bounds[:-1]]).view(np.int64) for s in sums]
@@ -123,20 +113,6 @@ def set_sketches(text: Column, shingle_words: int) -> Column:
     return sketches(text)
 
 
-def _full_sets(text: Column, shingle_words: int) -> Column:
-    """Each text's sorted shingle hashes, the leading bytes of each."""
-
-    @F.arrow_udf("binary")
-    def full(texts: pa.Array) -> pa.Array:
-        parts = []
-        for elements, bounds in _sets(texts, shingle_words):
-            leading = elements.astype(">u8").view(np.uint8).reshape(-1, 8)[:, :HASH_BYTES]
-            parts.append(_binary(leading, bounds[1:] * HASH_BYTES))
-        return pa.concat_arrays(parts)
-
-    return full(text)
-
-
 def _band_keys(registers: Column) -> Column:
     """One hash per band of registers; bands never share a hash."""
 
@@ -165,28 +141,6 @@ def _likely(left: Column, right: Column, n_left: Column, n_right: Column, percen
     return likely(left, right, n_left, n_right)
 
 
-def _confirmed(left: Column, right: Column, percent: int) -> Column:
-    """Whether two full sets are as similar as wanted, in whole numbers."""
-
-    @F.arrow_udf("boolean")
-    def confirmed(a: pa.Array, b: pa.Array) -> pa.Array:
-        out = []
-        for x, y in zip(a, b, strict=True):
-            both = np.sort(np.concatenate([_numbers(x), _numbers(y)]))
-            shared = int((both[1:] == both[:-1]).sum())
-            out.append(100 * shared >= percent * (len(both) - shared))
-        return pa.array(out, pa.bool_())
-
-    return confirmed(left, right)
-
-
-def _numbers(leading: pa.Scalar) -> np.ndarray:
-    rows = np.frombuffer(leading.as_buffer(), dtype=np.uint8).reshape(-1, HASH_BYTES)
-    whole = np.zeros((len(rows), 8), dtype=np.uint8)
-    whole[:, -HASH_BYTES:] = rows
-    return whole.reshape(-1).view(">u8").astype(np.uint64)
-
-
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                     shingle_words: int = 5, percent: int = 80) -> DataFrame:
     """Group documents that are linked by similar shingle sets.
@@ -211,24 +165,20 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     # A document can stand for one set only; rows that share an id are linked through it.
     reps = sketched.where("n > 0").join(sets.where("rep is not null"), ["high", "low"]).where("id = rep").dropDuplicates(["id"])
     reps = stored(reps.select("id", "n", "registers"))
-    banded = reps.select("id", "n", F.explode(_band_keys(F.col("registers"))).alias("band"))
+    banded = reps.select("id", F.explode(_band_keys(F.col("registers"))).alias("band"))
     members = shared_bands(banded)
 
     texts = docs.join(members.select("id").distinct(), "id", "left_semi").dropDuplicates(["id"])
-    full = stored(texts.select("id", _full_sets(F.col("text"), shingle_words).alias("set")))
+    full = stored(texts.select("id", full_sets(F.col("text"), shingle_words).alias("set")))
     judged = reps.select("id", "n", F.substring("registers", 1, 2 * JUDGED).alias("registers"))
 
-    def linked(pairs: DataFrame) -> DataFrame:
+    def likely(pairs: DataFrame) -> DataFrame:
         for side in ("a", "b"):
             pairs = pairs.join(judged.select(F.col("id").alias(side), F.col("n").alias(f"n_{side}"), F.col("registers").alias(f"r_{side}")), side)
         pairs = pairs.where(f"100 * least(n_a, n_b) >= {percent} * greatest(n_a, n_b)")
-        pairs = pairs.where(_likely(F.col("r_a"), F.col("r_b"), F.col("n_a"), F.col("n_b"), percent)).select("a", "b")
-        for side in ("a", "b"):
-            pairs = pairs.join(full.select(F.col("id").alias(side), F.col("set").alias(f"s_{side}")), side)
-        return pairs.where(_confirmed(F.col("s_a"), F.col("s_b"), percent)).select("a", "b")
-
-    groups = similar_groups(members, percent, linked)
+        return pairs.where(_likely(F.col("r_a"), F.col("r_b"), F.col("n_a"), F.col("n_b"), percent)).select("a", "b")
 
+    groups = similar_groups(members, full, percent, likely)
     named = sketched.select("id", "n", "high", "low").join(sets, ["high", "low"], "left")
     named = named.join(groups.withColumnRenamed("node", "rep"), "rep", "left")
     component = F.when(F.col("n") > 0, F.coalesce("component", "rep")).otherwise(F.col("id"))

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradelens.llm.banding import shared_bands, similar_groups
+from tradelens.llm.banding import full_sets, shared_bands, similar_groups
 from tradelens.llm.line_dedup import IN_LINE, without_lines
 from tradelens.llm.storage import stored
 from tradelens.llm.tokens import NOT_BLANK, mix, shingle_hashes, text_slices, word_hashes, word_spans
@@ -69,27 +69,6 @@ def _paragraphs(text: Column, min_words: int, shingle_words: int, bands: int, ro
     return find(text)
 
 
-def _similar(left: Column, right: Column, shingle_words: int, percent: int) -> Column:
-    """Whether the shingle sets of two texts are as similar as wanted."""
-
-    @F.arrow_udf("boolean")
-    def similar(a: pa.Array, b: pa.Array) -> pa.Array:
-        sets = []
-        for column in (a, b):
-            own = []
-            for _, _, data, bounds in text_slices(column):
-                shingles, at = shingle_hashes(*word_hashes(data, bounds, NOT_BLANK), shingle_words)
-                own += [np.unique(shingles[x:y]) for x, y in zip(at[:-1], at[1:], strict=True)]
-            sets.append(own)
-        out = []
-        for x, y in zip(*sets, strict=True):
-            shared = len(np.intersect1d(x, y, assume_unique=True))
-            out.append(100 * shared >= percent * (len(x) + len(y) - shared))
-        return pa.array(out, pa.bool_())
-
-    return similar(left, right)
-
-
 def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                              min_words: int = MIN_WORDS, shingle_words: int = 5, percent: int = 80) -> DataFrame:
     """Delete paragraphs that repeat an earlier one, exactly or nearly.
@@ -111,7 +90,7 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     found = stored(found.select("doc", "p.*"))
 
     distinct = found.select(F.col("print").alias("id"), "bands").dropDuplicates(["id"])
-    members = shared_bands(distinct.select("id", F.lit(1).alias("n"), F.explode("bands").alias("band")))
+    members = shared_bands(distinct.select("id", F.explode("bands").alias("band")))
 
     # The text of one occurrence of each paragraph that met another one.
     met = found.select("doc", "line", F.col("print").alias("id")).join(members.select("id").distinct(), "id", "left_semi")
@@ -119,14 +98,9 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     places = places.groupBy("at.doc").agg(F.collect_list(F.struct("at.line", "id")).alias("places"))
     lines = texts.join(places, "doc").select(F.filter(F.split("text", "\n"), lambda x: x != "").alias("lines"), "places")
     wanted = lines.select("lines", F.explode("places").alias("p")).select("p.id", F.get("lines", "p.line").alias("paragraph"))
-    wanted = stored(wanted.dropDuplicates(["id"]))
-
-    def confirm(pairs: DataFrame) -> DataFrame:
-        for side in ("a", "b"):
-            pairs = pairs.join(wanted.select(F.col("id").alias(side), F.col("paragraph").alias(f"text_{side}")), side)
-        return pairs.where(_similar(F.col("text_a"), F.col("text_b"), shingle_words, percent)).select("a", "b")
+    wanted = stored(wanted.dropDuplicates(["id"]).select("id", full_sets(F.col("paragraph"), shingle_words).alias("set")))
 
-    groups = similar_groups(members, percent, confirm)
+    groups = similar_groups(members, wanted, percent)
     places = found.select("doc", "line", "print").join(groups.withColumnRenamed("node", "print"), "print", "left")
     places = places.select("doc", "line", F.coalesce("component", "print").alias("component"))
     first = places.groupBy("component").agg(F.min(F.struct("doc", "line")).alias("first"), F.count("*").alias("n")).where("n > 1")

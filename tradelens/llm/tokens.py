@@ -57,8 +57,8 @@ class _Powers:
         return cls.forward, cls.backward
 
 
-def text_slices(texts: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
-    """Cut an array of texts into runs with about ``SLICE_BYTES`` of text each.
+def text_slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+    """Cut an array of texts into runs with about ``size`` bytes each.
 
     Yields (first text, text after the last, text bytes, text bounds); text i
     of the run has the bytes from bounds[i] to bounds[i + 1].  Nulls have none.
@@ -72,7 +72,7 @@ def text_slices(texts: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndar
     data = np.frombuffer(data, dtype=np.uint8) if data and data.size else np.zeros(0, dtype=np.uint8)
     first = 0
     while first < len(texts):
-        last = max(first + 1, int(np.searchsorted(bounds, bounds[first] + SLICE_BYTES, side="right")) - 1)
+        last = max(first + 1, int(np.searchsorted(bounds, bounds[first] + size, side="right")) - 1)
         yield first, last, data[bounds[first]:bounds[last]], bounds[first:last + 1] - bounds[first]
         first = last
 
@@ -122,3 +122,11 @@ def shingle_hashes(hashes: np.ndarray, words: np.ndarray, size: int) -> tuple[np
     for k in range(size):
         out += np.where(first + k < ends, padded[first + k] * _PLACES[k], _PLACES[63 - k])
     return mix(out), bounds
+
+
+def distinct_shingles(texts: pa.Array, size: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For runs of texts: each text's sorted distinct shingle hashes, and the texts' bounds in that list."""
+    for _, _, data, bounds in text_slices(texts):
+        shingles, at = shingle_hashes(*word_hashes(data, bounds, NOT_BLANK), size)
+        sets = [np.unique(shingles[a:b]) for a, b in zip(at[:-1], at[1:], strict=True)]
+        yield np.concatenate(sets), np.concatenate([[0], np.cumsum([len(x) for x in sets])])

@@ -29,6 +29,8 @@ GAP = 0.6
 #: Words less alike than this have nothing to do with each other.
 LEAST_LIKENESS = 0.45
 _SLOT_BITS = 20
+#: Bytes of text at once; the lists of subsequences take a few hundred times as much.
+SLICE_BYTES = 1 << 20
 _GAP_BYTE = 0x01
 
 
@@ -38,7 +40,7 @@ def _characters(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     ASCII stays; other characters share the upper 128 values.  Single
     characters with blanks between them ("a b c") are joined to one word.
     """
-    for _, _, data, bounds in text_slices(pc.utf8_lower(texts)):
+    for _, _, data, bounds in text_slices(pc.utf8_lower(texts), SLICE_BYTES):
         starts = np.concatenate([[0], np.cumsum((data & 0xC0) != 0x80)])[bounds]
         points = np.frombuffer(data.tobytes().decode("utf-8").encode("utf-32-le"), dtype=np.uint32).astype(np.uint64)
         out = np.where(points < 128, points, 128 + (mix(points) >> np.uint64(57))).astype(np.uint8)
