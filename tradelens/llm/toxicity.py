@@ -26,12 +26,14 @@ from tradelens.llm.tokens import NOT_BLANK, mix, span_hashes, text_slices, word_
 #: Distances between the three characters of a subsequence, and the price of a skipped one.
 _STEPS = ((1, 1), (1, 2), (2, 1), (2, 2))
 GAP = 0.6
-#: Words less alike than this have nothing to do with each other.
-LEAST_LIKENESS = 0.45
+#: Words less alike than this have nothing to do with each other; from ALIKE on they count as the same.
+LEAST_LIKENESS, ALIKE = 0.45, 0.8
 _SLOT_BITS = 20
 #: Bytes of text at once; the lists of subsequences take a few hundred times as much.
 SLICE_BYTES = 1 << 20
+#: Stands for symbols inside words, which are gaps and never letters.
 _GAP_BYTE = 0x01
+_SYMBOLS = NOT_BLANK & ~np.array([k > 127 or chr(k).isalnum() for k in range(256)])
 
 
 def _characters(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -44,6 +46,7 @@ def _characters(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         starts = np.concatenate([[0], np.cumsum((data & 0xC0) != 0x80)])[bounds]
         points = np.frombuffer(data.tobytes().decode("utf-8").encode("utf-32-le"), dtype=np.uint32).astype(np.uint64)
         out = np.where(points < 128, points, 128 + (mix(points) >> np.uint64(57))).astype(np.uint8)
+        out[_SYMBOLS[out]] = _GAP_BYTE
         first, end, words = word_spans(out, starts, NOT_BLANK[out])
         single = end - first == 1
         joined = np.flatnonzero(single[:-1] & single[1:] & (first[1:] == end[:-1] + 1))
@@ -136,7 +139,7 @@ class Landmarks:
             near = close.max(axis=1, initial=0) >= LEAST_LIKENESS**2
             owner = np.repeat(np.arange(len(bounds) - 1), np.diff(words))
             hits = np.flatnonzero(near[which])
-            values = np.where(close >= LEAST_LIKENESS**2, close, 0)[which[hits]]
+            values = np.where(close >= LEAST_LIKENESS**2, np.minimum(close / ALIKE**2, 1), 0)[which[hits]]
             most, total = (np.zeros((len(bounds) - 1, len(self.words)), dtype=np.float32) for _ in range(2))
             np.maximum.at(most, owner[hits], values)
             np.add.at(total, owner[hits], values)
