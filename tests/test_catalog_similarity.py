@@ -13,7 +13,7 @@ from tradelens import jobs
 from tradelens.operators import catalog as cat_ops
 from tradelens.operators import similarity as sim
 
-from conftest import assert_same_rows, duck, duck_rows, spark_rows
+from table_checks import assert_same_rows, duck, duck_rows, spark_rows
 
 SQL_CASES = [
     (jobs.product_catalog_clean, cat_ops.PRODUCT_CATALOG_CLEAN_SQL),

@@ -12,7 +12,7 @@ from tradelens import jobs
 from tradelens.operators import churn as c
 from tradelens.sources.tables import read_table
 
-from conftest import assert_same_rows, duck, duck_rows, spark_rows
+from table_checks import assert_same_rows, duck, duck_rows, spark_rows
 
 SQL_CASES = [
     (jobs.churn_labels, c.CHURN_LABELS_SQL),
@@ -104,3 +104,10 @@ def test_risk_profile_restricts_to_ids(spark, root):
     rows = c.customer_risk_profile(subs, scored, some).collect()
     assert sorted(r.customer_id for r in rows) == sorted(some[:3])
     assert all(r.actions for r in rows)
+
+
+def test_levels_that_differ_only_in_case(spark):
+    rows = [("a", "Yes"), ("b", "yes"), ("c", "No")]
+    encoded = c.churn_feature_encoding(spark.createDataFrame(rows, "customerid string, partner string"))
+    on = {(r.customerid, r.feature) for r in encoded.collect() if r.value == 1.0}
+    assert on == {("a", "partner_Yes"), ("b", "partner_yes")}

@@ -10,7 +10,7 @@ from tradelens.operators import campaigns as c
 from tradelens.operators import sales as s
 from tradelens.plans.dashboard import sales_dashboard
 
-from conftest import assert_same_rows, duck, duck_rows, spark_rows
+from table_checks import assert_same_rows, duck, duck_rows, spark_rows
 
 CASES = [
     (jobs.sales_kpis, s.SALES_KPIS_SQL),

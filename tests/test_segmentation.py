@@ -28,6 +28,11 @@ def test_bracket_median_matches_numpy(spark, n):
     assert stats.exact_median(df, "income", direct_limit=17, buckets=8) == pytest.approx(float(np.median(values)))
 
 
+def test_bracket_median_between_two_repeated_values(spark):
+    df = spark.range(1000).selectExpr("cast(id % 2 as double) as income")
+    assert stats.exact_median(df, "income", direct_limit=17, buckets=8) == 0.5 == stats.exact_median(df, "income")
+
+
 def test_approx_median_rank_law(spark, root):
     shoppers = read_table(spark, root, "shoppers")
     row = jobs.income_median_approx(spark, root).first()

@@ -30,24 +30,20 @@ TEXTS = [
 ]
 
 
-@pytest.mark.parametrize("path", ["inline", "exploded"])
-def test_polarity_rules(spark, lexicon, path):
+def test_polarity_rules(spark, lexicon):
     df = spark.createDataFrame([(i, t) for i, (t, _, _) in enumerate(TEXTS)], "k long, review_content string")
-    scorer = s._inline_scores if path == "inline" else s._exploded_scores
-    got = {r.k: (r.polarity, r.hits) for r in scorer(df, "review_content", lexicon).collect()}
+    got = {r.k: (r.polarity, r.hits) for r in s.score_polarity(df, lexicon).collect()}
     for i, (_, polarity, hits) in enumerate(TEXTS):
         assert got[i][0] == pytest.approx(polarity) and got[i][1] == hits, TEXTS[i]
 
 
-def test_inline_and_exploded_paths_agree_on_real_reviews(spark, root, lexicon):
-    reviews = read_table(spark, root, "product_reviews").select("review_id", "product_id", "review_content")
-    a = {(r.product_id, r.review_id): (r.polarity, r.hits)
-         for r in s._inline_scores(reviews, "review_content", lexicon).collect()}
-    b = {(r.product_id, r.review_id): (r.polarity, r.hits)
-         for r in s._exploded_scores(reviews, "review_content", lexicon).collect()}
-    assert a.keys() == b.keys()
-    for k in a:
-        assert a[k][0] == pytest.approx(b[k][0]) and a[k][1] == b[k][1]
+def test_selection_without_a_limit_ranks_all_rows(spark, root):
+    reviews = read_table(spark, root, "product_reviews")
+    everything = s.review_selection(reviews, None)
+    ranks = sorted(r[0] for r in everything.select("selection_rank").collect())
+    assert ranks == list(range(1, reviews.count() + 1))
+    first = [tuple(r) for r in everything.where("selection_rank <= 20").orderBy("selection_rank").collect()]
+    assert first == [tuple(r) for r in s.review_selection(reviews, 20).orderBy("selection_rank").collect()]
 
 
 def test_label_boundaries_are_strict(spark):

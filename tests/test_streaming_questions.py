@@ -15,7 +15,7 @@ from tradelens.plans import insights
 from tradelens.streaming import questions as qs
 from tradelens.streaming import uploads as us
 
-from conftest import assert_same_rows, duck, duck_rows, spark_rows
+from table_checks import assert_same_rows, duck, duck_rows, spark_rows
 
 
 @pytest.mark.parametrize("which", ["root", "odd_root"])
@@ -95,14 +95,12 @@ def test_upload_stream_keeps_newest_valid_upload(spark):
     later = [(4, "s0.csv", "sales", t0 - dt.timedelta(days=1), "Sales\n7\n"),
              (5, "s2.csv", "sales", t0 + dt.timedelta(days=2), "Sales,Profit\n5,6\n"),
              (6, "x.csv", "inventory", t0 + dt.timedelta(days=9), "A\n1\n")]
-    uploads_seen = []
     for i, rows in enumerate([first, later]):
         spark.createDataFrame(rows, USCHEMA).coalesce(1).write.parquet(f"{src}/part{i}")
-        uploads_seen += rows
         stream = spark.readStream.schema(USCHEMA).option("recursiveFileLookup", True).parquet(src)
-        table = spark.createDataFrame(uploads_seen, USCHEMA)
-        state_rows = {r.dataset: r for r in us.upload_stream_ingest(spark, stream, table, state).collect()}
+        state_rows = {r.target: r for r in us.upload_stream_ingest(spark, stream, state).collect()}
     assert state_rows["sales"].upload_id == 5 and state_rows["sales"].rows == 1
+    assert state_rows["sales"].loads == 3
     assert state_rows["subscribers"].upload_id == 3
     from tradelens.sources import store
 

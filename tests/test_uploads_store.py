@@ -36,21 +36,28 @@ def uploads(spark):
 
 
 def test_cells(spark, uploads):
-    cells = {(r.upload_id, r.record, r.position): (r.column_name, r.value) for r in up.upload_cells(uploads).collect()}
+    cells = {(r.upload_id, r.record_no, r.column_no): (r.column_name, r.value) for r in up.upload_cells(uploads).collect()}
     assert cells[(1, 1, 2)] == ("sub_category", "Binders, Ring")
     assert cells[(1, 2, 2)] == ("sub_category", 'Say "hi"\nthere')
     assert cells[(1, 2, 3)] == ("sales", "NA")
-    assert cells[(2, 2, 1)] == ("id", "8")
-    assert cells[(3, 2, 4)] == (None, "extra")
+    # Tabs don't separate fields, and blank lines don't count.
+    assert cells[(2, 2, 1)] == ("id\tincome\tdt_customer", "8\t300\t2021-02-01")
     assert max(k[1] for k in cells if k[0] == 1) == 2
-    assert not any(k[0] in (4, 5) for k in cells)
+    # An upload with a record longer than its header has no cells.
+    assert not any(k[0] in (3, 4, 5) for k in cells)
     assert sorted(k[2] for k in cells if k[0] == 6) == [1, 2]
-    assert cells[(7, 1, 2)] == ("b", "")
+    assert cells[(7, 1, 2)] == ("b", None)
+
+
+def test_short_records_are_filled_with_nulls(spark):
+    df = spark.createDataFrame([(1, "x.csv", "sales", None, "A,B,C\n1\n")], SCHEMA)
+    assert [(r.column_no, r.value) for r in up.upload_cells(df).orderBy("column_no").collect()] == [(1, "1"), (2, None), (3, None)]
 
 
 def test_headers(spark, uploads):
     heads = {(r.upload_id, r.position): r for r in up.normalized_headers(uploads).collect()}
     assert heads[(1, 2)].raw_name == " Sub-Category " and heads[(1, 2)].column_name == "sub_category"
+    assert heads[(2, 1)].raw_name == "ID\tIncome\tDt_Customer" and (2, 2) not in heads
     assert heads[(3, 2)].column_name == "totalcharges" and heads[(3, 2)].collides
     assert heads[(3, 3)].collides and not heads[(3, 1)].collides
     assert heads[(5, 2)].column_name == "header"
@@ -59,11 +66,36 @@ def test_headers(spark, uploads):
 
 
 def test_profile(spark, uploads):
-    prof = {(r.upload_id, r.numeric_rank): r for r in up.upload_profile(uploads).collect()}
+    prof = {(r.upload_id, r.position): r for r in up.upload_profile(uploads).collect()}
     assert prof[(1, 1)].column_name == "Row ID" and prof[(1, 1)].mean == 1.5
-    assert prof[(1, 2)].column_name == "Sales" and prof[(1, 2)].max == 10.0
-    assert prof[(2, 2)].records == 2 and prof[(2, 2)].mean == 200.0
-    assert prof[(4, None)].records == 0 and prof[(5, None)].columns == 2
+    assert prof[(1, 3)].column_name == "Sales" and prof[(1, 3)].max == 10.0
+    assert prof[(2, None)].rows == 2 and prof[(5, None)].n_columns == 2
+    assert not any(k[0] in (3, 4) for k in prof)
+
+
+def test_missing_tokens_are_exact(spark):
+    # "none" is a text, "null" is a missing value.
+    df = spark.createDataFrame([(1, "x.csv", "sales", None, "A,B\n1,2\nnull,none\n")], SCHEMA)
+    assert [(r.position, r.mean) for r in up.upload_profile(df).collect()] == [(1, 1.0)]
+
+
+def test_receipts_and_the_newest_valid_upload(spark):
+    import datetime as dt
+
+    from tradelens.streaming import uploads as streamed
+
+    # Made-up uploads: one good file, then four newer ones that can't be loaded.
+    bodies = ["Sales,Profit\n1,2\n3,4\n", "", "A,a\n1,2\n", "A\n1,2\n", "\n\n"]
+    rows = [(k, f"{k}.csv", "sales", dt.datetime(2022, 1, k + 1), body) for k, body in enumerate(bodies)]
+    rows += [(9, "x.CSV", "sales", dt.datetime(2022, 3, 1), "A\n1\n"), (10, "y.csv", "campaigns", dt.datetime(2022, 3, 1), "Channel,Clicks\nx,1\n")]
+    state = tempfile.mkdtemp(prefix="receipts-")
+    told = []
+    got = {r.upload_id: r for r in streamed.ingest_upload(spark.createDataFrame(rows, SCHEMA), state, told.append).collect()}
+    assert [got[k].status for k in (0, 1, 2, 3, 4, 9, 10)] == ["loaded", "failed", "failed", "failed", "failed", "rejected", "loaded"]
+    assert got[0].is_current and got[0].rows == 2 and got[1].target is None
+    names = ["channel_used", "clicks", "company", "campaign_goal", "acquisition_cost", "roi", "conversion_rate"]
+    assert got[10].column_names == names == store.scan_table(spark, f"{state}/tables", "campaigns").columns
+    assert store.scan_table(spark, f"{state}/tables", "sales").count() == 2 and sorted(told) == ["campaigns", "sales"]
 
 
 def test_read_delimited_round_trip(spark):

@@ -37,7 +37,9 @@ def exact_median(df: DataFrame, col: str, direct_limit: int = DIRECT_LIMIT,
     if n <= direct_limit:
         return float(values.agg(F.median("v")).first()[0])
     k1, k2 = (n + 1) // 2, n // 2 + 1
-    a, b = _ranks(values, n, lo, hi, (k1, k2), direct_limit, buckets)
+    # Each rank has a bracket of its own: two heavily repeated middle values would keep a common one wide.
+    a = _value_at(values, n, lo, hi, k1, direct_limit, buckets)
+    b = a if k1 == k2 else _value_at(values, n, lo, hi, k2, direct_limit, buckets)
     return (a + b) / 2.0
 
 
@@ -61,40 +63,27 @@ def exact_medians(df: DataFrame, cols, direct_limit: int = DIRECT_LIMIT) -> dict
     return out
 
 
-def _ranks(values: DataFrame, n: int, lo: float, hi: float, ks: tuple[int, int],
-           direct_limit: int, buckets: int) -> tuple[float, float]:
-    """Values at 1-based ranks ``ks`` (ascending) by histogram refinement."""
-    offset = 0            # number of values strictly below the bracket
-    inside = n            # number of values in [lo, hi]
-    for _ in range(64):
-        bracket = values.where((F.col("v") >= lo) & (F.col("v") <= hi))
-        if inside <= direct_limit or lo == hi:
-            break
+def _value_at(values: DataFrame, n: int, lo: float, hi: float, rank: int, direct_limit: int, buckets: int) -> float:
+    """The value at a 1-based ascending rank, by histogram refinement.
+
+    Every round keeps one of ``buckets`` equal parts of the bracket, so it ends
+    with few values or with a single distinct one.
+    """
+    below, inside = 0, n
+    while lo < hi and inside > direct_limit:
         width = (hi - lo) / buckets
-        bucket = F.least(F.floor((F.col("v") - F.lit(lo)) / F.lit(width)), F.lit(buckets - 1))
-        hist = sorted(
-            (r["b"], r["c"], r["mn"], r["mx"])
-            for r in bracket.groupBy(bucket.alias("b"))
-            .agg(F.count("v").alias("c"), F.min("v").alias("mn"), F.max("v").alias("mx"))
-            .collect()
-        )
-        seen, first, last, first_offset = offset, None, None, offset
-        for b, c, mn, mx in hist:
-            if first is None and seen + c >= ks[0]:
-                first, first_offset = (b, mn), seen
-            if seen + c >= ks[1]:
-                last = (b, mx)
+        part = F.least(F.floor((F.col("v") - F.lit(lo)) / F.lit(width)), F.lit(buckets - 1))
+        bracket = values.where((F.col("v") >= lo) & (F.col("v") <= hi))
+        for row in bracket.groupBy(part.alias("part")).agg(
+                F.count("v").alias("n"), F.min("v").alias("lo"), F.max("v").alias("hi")).orderBy("part").collect():
+            if below + row["n"] >= rank:
+                lo, hi, inside = row["lo"], row["hi"], row["n"]
                 break
-            seen += c
-        lo, hi = first[1], last[1]
-        offset = first_offset
-        inside = sum(c for b, c, _, _ in hist if first[0] <= b <= last[0])
-    else:
-        raise RuntimeError("median bracket did not narrow")
+            below += row["n"]
     if lo == hi:
-        return float(lo), float(lo)
-    ordered = [r[0] for r in bracket.orderBy("v").collect()]
-    return float(ordered[ks[0] - offset - 1]), float(ordered[ks[1] - offset - 1])
+        return float(lo)
+    ordered = values.where((F.col("v") >= lo) & (F.col("v") <= hi)).orderBy("v").collect()
+    return float(ordered[rank - below - 1][0])
 
 
 def approx_median(df: DataFrame, col: str, relative_error: float = 1e-4) -> DataFrame:

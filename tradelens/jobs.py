@@ -446,12 +446,21 @@ def stored_tables_root(spark: SparkSession) -> str:
 def seed_datasets(spark: SparkSession, root: str) -> DataFrame:
     """Load the six raw datasets into stored tables and report each one's status."""
     sources = {name: _read(spark, root, table) for name, table in DATASET_SOURCES.items()}
+    return ingest.seed_datasets(spark, sources, stored_tables_root(spark), on_loaded=_forget_models(spark))
 
+
+def _forget_models(spark: SparkSession):
+    """A hook that drops saved churn models when the subscribers table is replaced."""
     def loaded(dataset: str) -> None:
         if dataset == "subscribers":
             churn_ops.invalidate_churn_models(spark, _model_root(spark))
 
-    return ingest.seed_datasets(spark, sources, stored_tables_root(spark), on_loaded=loaded)
+    return loaded
+
+
+def ingest_upload(spark: SparkSession, root: str) -> DataFrame:
+    """Load all uploaded files into a new set of stored tables, with a receipt for each."""
+    return upload_stream.ingest_upload(_read(spark, root, t.UPLOADS), new_run_folder(spark, "uploads"), _forget_models(spark))
 
 
 def normalized_headers(spark: SparkSession, root: str) -> DataFrame:
@@ -478,8 +487,7 @@ def question_intent_stream(spark: SparkSession, root: str) -> DataFrame:
 def upload_stream_ingest(spark: SparkSession, root: str) -> DataFrame:
     """Keep each dataset's stored table equal to its newest valid upload."""
     state = state_folder(workspace(spark), "upload_ingest", root)
-    return upload_stream.upload_stream_ingest(spark, stream_table(spark, root, t.UPLOADS),
-                                              _read(spark, root, t.UPLOADS), state)
+    return upload_stream.upload_stream_ingest(spark, stream_table(spark, root, t.UPLOADS), state, _forget_models(spark))
 
 
 # --- report exports ----------------------------------------------------------------

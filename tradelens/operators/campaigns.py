@@ -7,7 +7,7 @@ rows without a channel are left out of per-channel figures only.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tradelens.functions.hashing import uniform_between
@@ -125,7 +125,7 @@ def budget_recommendations(campaigns: DataFrame, shift: float = BUDGET_SHIFT_PER
     )
 
 
-def fill_placeholder_roi(campaigns: DataFrame, key: str = "campaign_id", seed: int = 42) -> DataFrame:
+def fill_placeholder_roi(campaigns: DataFrame, key: str | Column = "campaign_id", seed: int = 42) -> DataFrame:
     """Give rows without an ROI a repeatable stand-in from [1.2, 5.8), keyed by
     ``key`` and ``seed``, and flag it in ``roi_is_synthetic``."""
     low, high = PLACEHOLDER_ROI_RANGE

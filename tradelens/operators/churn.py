@@ -28,7 +28,6 @@ from tradelens.functions.frames import spread
 ID_COLUMN = "customerid"
 LABEL_SOURCE = "churn"
 UNKNOWN = "Unknown"
-MAX_LEVELS = 10_000
 TREES, DEPTH, SEED = 100, 8, 42
 HIGH_RISK, MEDIUM_RISK = 0.6, 0.3
 
@@ -141,39 +140,38 @@ def fit_encoding(subs: DataFrame) -> Encoding:
         pairs = F.array(*[F.struct(F.lit(c).alias("col"), F.coalesce(F.col(c).cast("string"), F.lit(UNKNOWN))
                                    .alias("level")) for c in categorical])
         distinct = subs.select(F.inline(pairs)).distinct()
-        counts = distinct.groupBy("col").count().collect()
-        too_many = [r["col"] for r in counts if r["count"] > MAX_LEVELS]
-        if too_many:
-            raise ValueError(f"columns with more than {MAX_LEVELS} levels cannot be one-hot encoded: {too_many}")
         for r in distinct.collect():
             levels[r["col"]].append(r["level"])
         levels = {c: sorted(v) for c, v in levels.items()}
     return Encoding(numeric, medians, categorical, levels)
 
 
-def encode(subs: DataFrame, enc: Encoding, keep=()) -> DataFrame:
-    """Wide features: median-filled numbers and 0/1 indicators; a level not
-    seen in training sets all of its column's indicators to 0."""
-    subs = _prepared(subs)
-    cols = [F.col(c) for c in keep]
+def encoded_columns(enc: Encoding) -> list[tuple[str, Column]]:
+    """Name and value of each feature: median-filled numbers and 0/1
+    indicators; a level not seen in training sets all of its column's
+    indicators to 0.  Names may differ only in case."""
+    cols = []
     for c in enc.numeric:
         fill = enc.medians.get(c)
         value = F.col(c).cast("double")
-        cols.append((F.coalesce(value, F.lit(fill)) if fill is not None else value).alias(c))
+        cols.append((c, F.coalesce(value, F.lit(fill)) if fill is not None else value))
     for c in enc.categorical:
         v = F.coalesce(F.col(c).cast("string"), F.lit(UNKNOWN))
-        for level in enc.levels[c][1:]:
-            cols.append(F.when(v == level, F.lit(1.0)).otherwise(F.lit(0.0)).alias(f"{c}_{level}"))
-    return subs.select(*cols)
+        cols += [(f"{c}_{level}", F.when(v == level, F.lit(1.0)).otherwise(F.lit(0.0))) for level in enc.levels[c][1:]]
+    return cols
+
+
+def encode(subs: DataFrame, enc: Encoding, keep=()) -> DataFrame:
+    """The encoded features as a wide table, after the columns of ``keep``."""
+    return _prepared(subs).select(*keep, *[value.alias(name) for name, value in encoded_columns(enc)])
 
 
 def churn_feature_encoding(subs: DataFrame, enc: Encoding | None = None) -> DataFrame:
     """Long form: one row per subscriber and encoded feature."""
     enc = enc or fit_encoding(subs)
-    wide = encode(subs, enc, keep=[ID_COLUMN])
-    entries = F.array(*[F.struct(F.lit(f).alias("feature"), F.col(f"`{f}`").cast("double").alias("value"))
-                        for f in enc.features])
-    return wide.select(ID_COLUMN, F.inline(entries))
+    entries = F.array(*[F.struct(F.lit(name).alias("feature"), value.cast("double").alias("value"))
+                        for name, value in encoded_columns(enc)])
+    return _prepared(subs).select(ID_COLUMN, F.inline(entries))
 
 
 def _vectors(subs: DataFrame, enc: Encoding, keep) -> DataFrame:

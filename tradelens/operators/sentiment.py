@@ -14,6 +14,7 @@ lexicon, and the two preceding tokens come from ``lag`` over each review.
 
 from __future__ import annotations
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -22,13 +23,13 @@ from tradelens.operators.catalog import parsed_rating, parsed_rating_count
 
 POSITIVE_THRESHOLD = 0.15
 NEGATOR_FACTOR = -0.5
-LEXICON_INLINE_LIMIT = 50_000
 LABELS = ("Positive", "Neutral", "Negative")
 
 
-def review_selection(products: DataFrame, limit: int = 500) -> DataFrame:
+def review_selection(products: DataFrame, limit: int | None = 500) -> DataFrame:
     """The ``limit`` stored rows with the highest parsed rating count (ties by
-    product id, then review id), ranked 1..limit; null texts become ''."""
+    product id, then review id), ranked 1..limit; null texts become ''.  Without
+    a limit all rows are ranked, over as many tasks as the sort has."""
     rows = products.select(
         "product_id", "review_id", "product_name", "category", parsed_rating("rating").alias("rating"),
         F.coalesce(F.col("review_title"), F.lit("")).alias("review_title"),
@@ -37,6 +38,12 @@ def review_selection(products: DataFrame, limit: int = 500) -> DataFrame:
     )
     order = [F.col("rating_count").desc(), F.col("product_id").asc_nulls_first(),
              F.col("review_id").asc_nulls_first(), F.col("review_content").asc(), F.col("review_title").asc()]
+    if limit is None:
+        ordered = rows.orderBy(*order)
+        schema = "selection_rank long, " + ", ".join(f"{c} {kind}" for c, kind in ordered.dtypes)
+        ranked = ordered.rdd.zipWithIndex().map(lambda x: (x[1] + 1, *x[0])).toDF(schema)
+        return ranked.drop("rating_count").select("selection_rank", "product_id", "review_id", "product_name", "category", "rating",
+                                                  "review_title", "review_content")
     top = rows.orderBy(*order).limit(limit)
     # At most ``limit`` rows are ranked here.
     ranked = top.withColumn("selection_rank", F.row_number().over(Window.orderBy(*order)).cast("long"))
@@ -44,78 +51,39 @@ def review_selection(products: DataFrame, limit: int = 500) -> DataFrame:
                          "review_title", "review_content")
 
 
-def _lexicon_maps(lexicon: DataFrame):
+def score_polarity(df: DataFrame, lexicon: DataFrame, content: str = "review_content") -> DataFrame:
+    """Add ``polarity`` (mean of the scored words, 0 without any) and ``hits``
+    for the text in ``content``.  The lexicon goes to every task as lookup
+    tables, so a word costs the same however long the lexicon is."""
     rows = lexicon.select("word", "polarity", "intensity", "kind").collect()
-
-    def as_map(kind: str, field: str) -> Column:
-        pairs = [(r["word"], float(r[field])) for r in rows if r["kind"] == kind]
-        if not pairs:
-            return F.create_map().cast("map<string,double>")
-        return F.create_map(*[x for w, v in pairs for x in (F.lit(w), F.lit(v))])
-
-    return as_map("polar", "polarity"), as_map("intensifier", "intensity"), as_map("negator", "intensity")
-
-
-def _clamp(v: Column) -> Column:
-    # greatest/least skip nulls, so a null stays null only through the guard.
-    return F.when(v.isNotNull(), F.greatest(F.lit(-1.0), F.least(F.lit(1.0), v)))
-
-
-def _inline_scores(df: DataFrame, content: str, lexicon: DataFrame) -> DataFrame:
-    polar, intens, negators = _lexicon_maps(lexicon)
-    toks = F.regexp_extract_all(F.lower(F.coalesce(F.col(content), F.lit(""))), F.lit(LETTER_RUN), 0)
-    none = F.lit(None).cast("string")
-    # Each token beside the one and two tokens before it, so the per-token
-    # rules read only their own element (no indexing back into the array,
-    # which the optimizer could expand into one tokenization per token).
-    window = df.withColumn("_t", toks).withColumns({
-        "_p1": F.concat(F.array(none), F.slice("_t", 1, F.greatest(F.size("_t") - 1, F.lit(0)))),
-        "_p2": F.concat(F.array(none, none), F.slice("_t", 1, F.greatest(F.size("_t") - 2, F.lit(0)))),
-    })
-
-    def hit(z):
-        boost = F.try_element_at(intens, z["_p1"])
-        neg_word = F.when(boost.isNotNull(), z["_p2"]).otherwise(z["_p1"])
-        negated = F.try_element_at(negators, neg_word).isNotNull()
-        base = F.try_element_at(polar, z["_t"]) * F.coalesce(boost, F.lit(1.0))
-        return _clamp(F.when(negated, base * F.lit(NEGATOR_FACTOR)).otherwise(base))
-
-    hits = F.filter(F.transform(F.arrays_zip("_t", "_p1", "_p2"), hit), lambda x: x.isNotNull())
-    scored = window.withColumn("_hits", hits).withColumns({
-        "polarity": F.when(F.size("_hits") > 0,
-                           F.aggregate("_hits", F.lit(0.0), lambda acc, x: acc + x) / F.size("_hits"))
-                    .otherwise(F.lit(0.0)),
-        "hits": F.size("_hits").cast("long"),
-    })
-    return scored.drop("_t", "_p1", "_p2", "_hits")
-
-
-def _exploded_scores(df: DataFrame, content: str, lexicon: DataFrame) -> DataFrame:
-    keyed = df.withColumn("_row", F.monotonically_increasing_id())
-    toks = F.regexp_extract_all(F.lower(F.coalesce(F.col(content), F.lit(""))), F.lit(LETTER_RUN), 0)
-    exploded = keyed.select("_row", F.posexplode_outer(toks).alias("pos", "token"))
-    lex = lexicon.select(F.col("word").alias("token"), "polarity", "intensity", "kind")
-    tagged = exploded.join(lex, "token", "left")
-    w = Window.partitionBy("_row").orderBy("pos")
-    prev_kind, prev_int, prev2_kind = (F.lag("kind", 1).over(w), F.lag("intensity", 1).over(w),
-                                       F.lag("kind", 2).over(w))
-    boosted = F.coalesce(prev_kind == "intensifier", F.lit(False))
-    negated = F.when(boosted, F.coalesce(prev2_kind == "negator", F.lit(False))).otherwise(
-        F.coalesce(prev_kind == "negator", F.lit(False)))
-    base = F.col("polarity") * F.when(boosted, prev_int).otherwise(F.lit(1.0))
-    value = F.when(F.col("kind") == "polar",
-                   _clamp(F.when(negated, base * F.lit(NEGATOR_FACTOR)).otherwise(base)))
-    per_row = tagged.select("_row", value.alias("v")).groupBy("_row").agg(
-        F.coalesce(F.avg("v"), F.lit(0.0)).alias("polarity"), F.count("v").alias("hits"))
-    return keyed.join(per_row, "_row").drop("_row")
-
-
-def score_polarity(df: DataFrame, lexicon: DataFrame, content: str = "review_content",
-                   inline_limit: int = LEXICON_INLINE_LIMIT) -> DataFrame:
-    """Add ``polarity`` and ``hits`` for the text in ``content``."""
-    if lexicon.count() <= inline_limit:
-        return _inline_scores(df, content, lexicon)
-    return _exploded_scores(df, content, lexicon)
+    polar = {r["word"]: r["polarity"] for r in rows if r["kind"] == "polar"}
+    boosts = {r["word"]: r["intensity"] for r in rows if r["kind"] == "intensifier"}
+    negators = {r["word"] for r in rows if r["kind"] == "negator"}
+    shared = df.sparkSession.sparkContext.broadcast((polar, boosts, negators))
+
+    @F.arrow_udf("polarity double, hits long")
+    def score(texts: pa.Array) -> pa.Array:
+        polar, boosts, negators = shared.value
+        means, hits = [], []
+        for words in texts.to_pylist():
+            values = []
+            for k, word in enumerate(words):
+                value = polar.get(word)
+                if value is None:
+                    continue
+                boost = boosts.get(words[k - 1]) if k else None
+                before = k - 1 if boost is None else k - 2
+                value *= 1.0 if boost is None else boost
+                if before >= 0 and words[before] in negators:
+                    value *= NEGATOR_FACTOR
+                values.append(max(-1.0, min(1.0, value)))
+            means.append(sum(values) / len(values) if values else 0.0)
+            hits.append(len(values))
+        return pa.StructArray.from_arrays([pa.array(means, pa.float64()), pa.array(hits, pa.int64())], names=["polarity", "hits"])
+
+    words = F.regexp_extract_all(F.lower(F.coalesce(F.col(content), F.lit(""))), F.lit(LETTER_RUN), 0)
+    scored = df.withColumn("_score", score(words))
+    return scored.withColumns({"polarity": F.col("_score.polarity"), "hits": F.col("_score.hits")}).drop("_score")
 
 
 def sentiment_label(polarity: Column, threshold: float = POSITIVE_THRESHOLD) -> Column:

@@ -75,7 +75,7 @@ def intent_answers(src: Sources) -> DataFrame:
     campaign_roi = _joined(roi_text, "campaign_roi")
 
     losing = sales_ops.loss_making_subcategories(src.order_lines)
-    loss_list = losing.where(F.col("rank") <= 3).agg(F.concat_ws("; ", F.transform(
+    loss_list = losing.agg(F.concat_ws("; ", F.transform(
         F.array_sort(F.collect_list(F.struct("rank", "sub_category", "total_profit"))),
         lambda s: F.concat(F.coalesce(s["sub_category"], F.lit("(none)")), F.lit(" "),
                            _money(s["total_profit"])))).alias("l"), F.count(F.lit(1)).alias("n"))

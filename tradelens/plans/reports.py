@@ -26,13 +26,16 @@ FORMATS = ("parquet", "json", "csv")
 
 def write_sections(spark: SparkSession, sections: Mapping[str, DataFrame], out_dir: str,
                    fmt: str = "parquet") -> DataFrame:
-    """Write each section to ``out_dir/<section>``; returns ``section, rows``."""
+    """Write each section to ``out_dir/<section>``; returns ``section, rows``.
+
+    Sections are small, and each becomes one file; the shuffle before that
+    leaves the scans below it on all cores."""
     if fmt not in FORMATS:
         raise ValueError(f"unknown report format {fmt!r}")
     counts = []
     for name, df in sections.items():
         obs = Observation(f"{name}_{uuid.uuid4().hex[:8]}")
-        writer = df.observe(obs, F.count(F.lit(1)).alias("rows")).coalesce(1).write.mode("errorifexists")
+        writer = df.observe(obs, F.count(F.lit(1)).alias("rows")).repartition(1).write.mode("errorifexists")
         if fmt == "csv":
             writer = writer.option("header", True)
         getattr(writer, fmt)(f"{out_dir}/{name}")
@@ -65,7 +68,7 @@ def workbook_report_export(spark: SparkSession, src: insights.Sources, shoppers:
         "kpis": insights.executive_kpis(src),
         "segments": customer_segmentation(shoppers, f"{out_dir}/_segmentation"),
         "forecast": sales_forecast(src.store_weeks).where(F.col("is_forecast")),
-        "high_risk": _riskiest(src, churn_model, 15),
+        "high_risk": _riskiest(src, churn_model, 5),
         "channels": camp.channel_performance(src.ad_campaigns),
     }
     return write_sections(spark, sections, out_dir, fmt)
@@ -97,7 +100,7 @@ def _workbook_sql() -> str:
 SELECT 'kpis' AS section, CAST(count(*) AS BIGINT) AS rows FROM ({EXECUTIVE_KPIS_SQL}) k
 UNION ALL SELECT 'segments', CAST(least(3, count(DISTINCT id)) AS BIGINT) FROM shoppers
 UNION ALL SELECT 'forecast', CAST(least(12, count(*)) AS BIGINT) FROM ({TREND_FORECAST_SQL}) f
-UNION ALL SELECT 'high_risk', CAST(least(15, count(*)) AS BIGINT) FROM subscribers
+UNION ALL SELECT 'high_risk', CAST(least(5, count(*)) AS BIGINT) FROM subscribers
 UNION ALL SELECT 'channels', CAST(count(DISTINCT channel_used) AS BIGINT) FROM ad_campaigns
 """
 

@@ -1,127 +1,96 @@
-"""Delimited files submitted as text bodies: parsing into cells, header
-normalisation and per-file profiles, all as Spark SQL over the uploads table.
-
-A body is split into fields with one regular expression: a field is either a
-quoted run (``"..."`` with ``""`` for a quote, possibly holding separators and
-line breaks) or an unquoted run up to the next separator or line break, and
-each field carries the delimiter that ends it.  Line-break delimiters number
-the records (a running count per upload), so one upload's fields stay in one
-task and uploads are parsed in parallel.  Tab-separated files are recognised
-by a header line with tabs and no commas.  Blank lines are skipped.
+"""Delimited files submitted as text bodies: parsing, header normalisation,
+cells and per-file profiles.
+
+Each body is parsed where its row lies, so no upload's cells have to meet in a
+shuffle.  Fields are separated by commas and may be quoted (``""`` stands for a
+quote; separators and line breaks may be inside); records end at ``\\n``,
+``\\r\\n`` or ``\\r``, and blank lines are skipped.
 """
 
 from __future__ import annotations
 
+import csv
+import io
+import sys
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tradelens.functions.numbers import parse_number
 from tradelens.functions.text import normalize_name_expr
 
-_QUOTED = '"(?:[^"]++|"")*+"'
-
-
-def _field_pattern(sep: str) -> str:
-    return f"({_QUOTED}|[^{sep}\\r\\n]*+)({sep}|\\r\\n|\\n|\\r|$)"
-
-
-COMMA_PATTERN = _field_pattern(",")
-TAB_PATTERN = _field_pattern("\\t")
-MISSING_TOKENS = ("", "na", "n/a", "nan", "null", "none", "-nan", "#n/a")
-
-
-def separator(body: Column) -> Column:
-    """``\\t`` when the first line has tabs and no commas, else ``,``."""
-    first = F.regexp_extract(body, r"^([^\r\n]*)", 1)
-    return F.when(first.contains("\t") & ~first.contains(","), F.lit("\t")).otherwise(F.lit(","))
-
-
-def unquote(field: Column) -> Column:
-    quoted = field.startswith('"') & field.endswith('"') & (F.length(field) >= 2)
-    inner = F.regexp_replace(F.expr("substring(_f, 2, length(_f) - 2)").alias("x"), '""', '"')
-    return F.when(quoted, inner).otherwise(field)
-
-
-def upload_fields(uploads: DataFrame) -> DataFrame:
-    """``upload_id, record, position, value``: every field of every non-empty
-    body, records numbered from 0 in file order (blank lines dropped)."""
-    body = F.coalesce(F.col("body"), F.lit(""))
-    sep = separator(body)
-    fields = F.when(sep == "\t", F.regexp_extract_all(body, F.lit(TAB_PATTERN), 1)).otherwise(
-        F.regexp_extract_all(body, F.lit(COMMA_PATTERN), 1))
-    delims = F.when(sep == "\t", F.regexp_extract_all(body, F.lit(TAB_PATTERN), 2)).otherwise(
-        F.regexp_extract_all(body, F.lit(COMMA_PATTERN), 2))
-    exploded = uploads.where(F.length(body) > 0).select(
-        "upload_id", F.posexplode(F.arrays_zip(fields.alias("f"), delims.alias("d"))).alias("pos", "z"))
-    exploded = exploded.select("upload_id", "pos", F.col("z.f").alias("_f"), F.col("z.d").alias("d"))
-    w = Window.partitionBy("upload_id").orderBy("pos")
-    # After a field that ends the text, the pattern can still match the empty
-    # string at the very end; that match is not a field.
-    exploded = exploded.withColumn("_prev", F.lag("d").over(w))
-    phantom = (F.col("_f") == "") & (F.col("d") == "") & (F.col("_prev") == "")
-    exploded = exploded.where(~F.coalesce(phantom, F.lit(False))).drop("_prev")
-    line_end = F.col("d").isin("\n", "\r", "\r\n").cast("int")
-    numbered = exploded.withColumn(
-        "line", F.coalesce(F.sum(line_end).over(w.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
-    per_line = Window.partitionBy("upload_id", "line")
-    numbered = numbered.withColumn("width", F.count(F.lit(1)).over(per_line)).withColumn(
-        "position", F.row_number().over(per_line.orderBy("pos")))
-    # A line that is one empty field is blank (or the end after a final line break).
-    kept = numbered.where(~((F.col("width") == 1) & (F.col("_f") == "")))
-    records = kept.withColumn("record", F.dense_rank().over(Window.partitionBy("upload_id").orderBy("line")) - 1)
-    return records.select("upload_id", F.col("record").cast("long"), F.col("position").cast("long"),
-                          unquote(F.col("_f")).alias("value"))
-
-
-def normalized_headers(uploads: DataFrame, fields: DataFrame | None = None) -> DataFrame:
+# Cells with exactly these texts hold no value.
+MISSING_TOKENS = ("", "NA", "nan", "NaN", "null", "N/A")
+
+
+def parse_body(body: str | None) -> list[list[str]]:
+    """Records of one file text, the header first; nothing for null and empty texts."""
+    csv.field_size_limit(sys.maxsize)
+    return [record for record in csv.reader(io.StringIO(body or "", newline="")) if record]
+
+
+def parsed_uploads(uploads: DataFrame) -> DataFrame:
+    """``uploads`` with ``header`` and ``records`` (arrays of field texts),
+    ``names`` (normalised header names) and ``regular``: there is a header and
+    no record is longer than it."""
+
+    @F.arrow_udf("array<array<string>>")
+    def parse(bodies: pa.Array) -> pa.Array:
+        return pa.array([parse_body(x.as_py()) for x in bodies], pa.list_(pa.list_(pa.string())))
+
+    parsed = uploads.withColumn("_all", parse("body"))
+    parsed = parsed.withColumns({
+        "header": F.coalesce(F.get("_all", F.lit(0)), F.array().cast("array<string>")),
+        "records": F.slice("_all", 2, F.greatest(F.size("_all") - 1, F.lit(0)))})
+    return parsed.withColumns({
+        "names": F.transform("header", normalize_name_expr),
+        "regular": (F.size("header") > 0) & F.forall("records", lambda r: F.size(r) <= F.size("header")),
+    }).drop("_all")
+
+
+def normalized_headers(uploads: DataFrame) -> DataFrame:
     """One row per header field: position, raw name, normalised name and
     whether another field of the same upload normalises to the same name."""
-    fields = fields if fields is not None else upload_fields(uploads)
-    header = fields.where(F.col("record") == 0).select(
-        "upload_id", "position", F.col("value").alias("raw_name"), normalize_name_expr("value").alias("column_name"))
-    same = F.count(F.lit(1)).over(Window.partitionBy("upload_id", "column_name"))
-    return header.withColumn("collides", same > 1)
+    fields = parsed_uploads(uploads).select("upload_id", "names", F.posexplode(F.arrays_zip("header", "names")).alias("pos", "f"))
+    return fields.select(
+        "upload_id", (F.col("pos") + 1).cast("long").alias("position"), F.col("f.header").alias("raw_name"),
+        F.col("f.names").alias("column_name"),
+        (F.size(F.array_remove("names", F.col("f.names"))) < F.size("names") - 1).alias("collides"))
+
+
+def cells_of(parsed: DataFrame, names: str = "names") -> DataFrame:
+    """``upload_id, record_no, column_no, column_name, value`` for every record
+    and header field of regular uploads; empty and missing fields are null."""
+    records = parsed.where("regular").select("upload_id", names, F.posexplode("records").alias("_r", "record"))
+    cells = records.select("upload_id", "_r", "record", F.posexplode(names).alias("_c", "column_name"))
+    value = F.get("record", F.col("_c"))
+    return cells.select("upload_id", (F.col("_r") + 1).cast("long").alias("record_no"), (F.col("_c") + 1).cast("long").alias("column_no"),
+                        "column_name", F.when(value != "", value).alias("value"))
 
 
-def upload_cells(uploads: DataFrame, fields: DataFrame | None = None) -> DataFrame:
-    """``upload_id, record, position, column_name, value`` for every data
-    record (from 1); fields beyond the header have no column name."""
-    fields = fields if fields is not None else upload_fields(uploads)
-    names = normalized_headers(uploads, fields).select("upload_id", "position", "column_name")
-    data = fields.where(F.col("record") > 0)
-    return data.join(names, ["upload_id", "position"], "left").select(
-        "upload_id", "record", "position", "column_name", "value")
+def upload_cells(uploads: DataFrame) -> DataFrame:
+    """Every cell of every regular upload, whatever its name or kind."""
+    return cells_of(parsed_uploads(uploads))
 
 
 def is_missing(value: Column) -> Column:
-    t = F.lower(F.regexp_replace(value, r"^\s+|\s+$", ""))
-    return value.isNull() | t.isin(*MISSING_TOKENS)
+    return value.isNull() | value.isin(*MISSING_TOKENS)
 
 
 def upload_profile(uploads: DataFrame, max_numeric: int = 4) -> DataFrame:
-    """Per upload: record and column counts, and mean, min and max of its
-    first ``max_numeric`` numeric columns (a column is numeric when every
-    non-missing value parses as a number and at least one does)."""
-    fields = upload_fields(uploads)
-    cells = upload_cells(uploads, fields).where(F.col("column_name").isNotNull())
-    headers = normalized_headers(uploads, fields)
-    shape = fields.groupBy("upload_id").agg(
-        F.max("record").alias("records"),
-        F.count(F.when(F.col("record") == 0, F.lit(1))).alias("columns"))
+    """Per regular ``.csv`` upload: record and column counts, and mean, min and
+    max of its first ``max_numeric`` numeric columns (a column is numeric when
+    every cell with a value parses as a number and at least one does).  An
+    upload without numeric columns has one row with nulls."""
+    parsed = parsed_uploads(uploads).where(F.col("file_name").endswith(".csv") & F.col("regular"))
     value = F.when(~is_missing(F.col("value")), F.col("value"))
-    per_col = cells.groupBy("upload_id", "position").agg(
-        F.count(value).alias("present"),
-        F.count(parse_number(value)).alias("numeric"),
-        F.avg(parse_number(value)).alias("mean"),
-        F.min(parse_number(value)).alias("min"),
-        F.max(parse_number(value)).alias("max"))
-    numeric = per_col.where((F.col("present") > 0) & (F.col("present") == F.col("numeric")))
-    first = numeric.withColumn("nth", F.row_number().over(Window.partitionBy("upload_id").orderBy("position")))
-    first = first.where(F.col("nth") <= max_numeric).join(
-        headers.select("upload_id", "position", "raw_name"), ["upload_id", "position"])
-    files = uploads.select("upload_id", "file_name").join(shape, "upload_id", "left")
-    out = files.join(first, "upload_id", "left")
-    return out.select("upload_id", "file_name", F.coalesce("records", F.lit(0)).cast("long").alias("records"),
-                      F.coalesce("columns", F.lit(0)).cast("long").alias("columns"),
-                      F.col("nth").cast("long").alias("numeric_rank"), F.col("position").cast("long"),
-                      F.col("raw_name").alias("column_name"), "mean", "min", "max")
+    number = parse_number(value)
+    columns = cells_of(parsed, "header").groupBy("upload_id", F.col("column_no").alias("position"), "column_name").agg(
+        F.count(value).alias("present"), F.count(number).alias("numeric"),
+        F.avg(number).alias("mean"), F.min(number).alias("min"), F.max(number).alias("max"))
+    numeric = columns.where("present > 0 and present = numeric")
+    first = numeric.withColumn("_nth", F.row_number().over(Window.partitionBy("upload_id").orderBy("position")))
+    sizes = parsed.select("upload_id", F.size("records").cast("long").alias("rows"), F.size("header").cast("long").alias("n_columns"))
+    return sizes.join(first.where(F.col("_nth") <= max_numeric), "upload_id", "left").select(
+        "upload_id", "rows", "n_columns", "position", "column_name", "mean", "min", "max")

@@ -1,108 +1,104 @@
-"""Uploaded files ingested as they arrive.
-
-Each micro-batch finds, per dataset kind, its newest valid upload (known kind,
-a ``.csv`` name, a non-empty body), newest by receive time then id.  When that
-upload is newer than the one the stored table came from, its cells are
-turned into a table, cleaned by the dataset's recipe and stored as the new
-version.  The comparison makes a replayed batch a no-op, and late uploads
-(received before the stored one) never replace a newer table.  If the newest
-upload cannot be loaded, the next newest is tried.
+"""Uploaded files ingested into the stored tables, all at once or as they arrive.
+
+Every upload gets a receipt: rejected (unknown kind or not a ``.csv`` name),
+failed (no header, a record longer than the header, or two headers with one
+normalised name) or loaded.  All uploads are judged in one pass.  Each
+dataset's table is then replaced by its newest loaded upload, newest by receive
+time and then id, however far back that lies.
+
+Receipts are appended and read once per upload id, and a table is only replaced
+by a newer upload, so a replayed micro-batch changes nothing.
 """
 
 from __future__ import annotations
 
-import logging
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tradelens.session import path_exists
 from tradelens.sources import ingest, store
-from tradelens.sources.uploads import normalized_headers, upload_cells, upload_fields
+from tradelens.sources.uploads import cells_of, parsed_uploads
+
+RECEIPT_SCHEMA = ("upload_id long, file_name string, received_at timestamp, status string, target string, rows long, "
+                  "column_names array<string>")
 
-STATE_SCHEMA = ("dataset string, kind string, upload_id long, file_name string, received_at timestamp, "
-                "rows long, columns long")
-CANDIDATES_PER_KIND = 3
 
+def _stored_names() -> Column:
+    """Column names of the stored table: those of the header, and for campaigns the ones that are filled in."""
+    absent = ["company", "campaign_goal", "acquisition_cost", "roi", "conversion_rate"]
+    renamed = F.when(F.array_contains("names", "channel_used"), F.col("names")).otherwise(
+        F.transform("names", lambda x: F.when(x == "channel", "channel_used").otherwise(x)))
+    filled = F.concat(renamed, F.array_except(F.array(*map(F.lit, absent)), F.col("names")))
+    return F.when(F.col("kind") == "campaigns", filled).otherwise(F.col("names"))
 
-def _candidates(batch: DataFrame) -> list:
-    kinds = list(ingest.KIND_TO_DATASET)
-    ok = (F.col("kind").isin(kinds) & F.col("file_name").endswith(".csv")
-          & (F.length(F.regexp_replace(F.coalesce("body", F.lit("")), r"\s", "")) > 0))
-    w = Window.partitionBy("kind").orderBy(F.col("received_at").desc(), F.col("upload_id").desc())
-    ranked = batch.where(ok).select("upload_id", "file_name", "kind", "received_at",
-                                    F.row_number().over(w).alias("_r"))
-    # At most CANDIDATES_PER_KIND rows per kind reach the driver.
-    return ranked.where(F.col("_r") <= CANDIDATES_PER_KIND).orderBy("kind", "_r").collect()
 
+def upload_receipts(parsed: DataFrame) -> DataFrame:
+    """One receipt per parsed upload."""
+    targets = F.create_map(*(F.lit(x) for pair in ingest.KIND_TO_DATASET.items() for x in pair))
+    accepted = F.coalesce(F.col("file_name").endswith(".csv") & F.col("kind").isin(*ingest.KIND_TO_DATASET), F.lit(False))
+    sound = F.col("regular") & (F.size(F.array_distinct("names")) == F.size("names"))
+    judged = parsed.withColumn("status", F.when(~accepted, "rejected").when(~sound, "failed").otherwise("loaded"))
+    loaded = F.col("status") == "loaded"
+    return judged.select(
+        "upload_id", "file_name", "received_at", "status", F.when(loaded, F.try_element_at(targets, F.col("kind"))).alias("target"),
+        F.when(loaded, F.size("records")).cast("long").alias("rows"), F.when(loaded, _stored_names()).alias("column_names"))
 
-def _newer(candidate, current) -> bool:
+
+def _newer(upload, current) -> bool:
     if current is None or current["received_at"] is None:
         return True
-    return (candidate["received_at"], candidate["upload_id"]) > (current["received_at"], current["upload_id"])
-
+    return (upload["received_at"], upload["upload_id"]) > (current["received_at"], current["upload_id"])
 
-def load_upload(cells: DataFrame, names: list[str], upload, tables_root: str) -> int:
-    frame = ingest.cells_to_frame(cells.where(F.col("upload_id") == upload["upload_id"]), names)
-    dataset = ingest.KIND_TO_DATASET[upload["kind"]]
-    return ingest.load_dataset(frame, dataset, tables_root, upload=True,
-                               source={"upload_id": upload["upload_id"], "received_at": upload["received_at"]})
 
+def ingest_batch(batch: DataFrame, state: str, on_loaded: Callable[[str], None] | None = None) -> None:
+    """Store the receipts of these uploads and replace each dataset's table by its newest loaded one.
 
-def ingest_batch(batch: DataFrame, tables_root: str) -> None:
-    """Load, per kind, the newest valid upload of this micro-batch that is
-    newer than the stored table's source.  Only the few candidate uploads
-    (at most three per kind) are parsed, once, and their cells cached."""
+    ``on_loaded(dataset)`` runs after each replacement.
+    """
     spark = batch.sparkSession
-    candidates = _candidates(batch)
-    if not candidates:
-        return
-    chosen = batch.where(F.col("upload_id").isin([c["upload_id"] for c in candidates]))
-    fields = upload_fields(chosen).cache()
-    cells = upload_cells(chosen, fields).cache()
-    names: dict[int, list[str]] = {}
-    for r in normalized_headers(chosen, fields).orderBy("upload_id", "position").collect():
-        names.setdefault(r["upload_id"], []).append(r["column_name"])
-    try:
-        done = set()
-        for cand in candidates:
-            kind = cand["kind"]
-            if kind in done:
-                continue
-            dataset = ingest.KIND_TO_DATASET[kind]
-            if not _newer(cand, store.current_version(spark, tables_root, dataset)):
-                done.add(kind)
-                continue
-            try:
-                load_upload(cells, names.get(cand["upload_id"], []), cand, tables_root)
-                done.add(kind)
-            except Exception as exc:
-                # An unloadable upload leaves the table as it is; the next newest is tried.
-                logging.getLogger(__name__).warning("upload %s not loaded: %s", cand["upload_id"], exc)
-    finally:
-        cells.unpersist()
-        fields.unpersist()
-
-
-def ingested_state(spark: SparkSession, tables_root: str, uploads: DataFrame) -> DataFrame:
-    """Per dataset: the upload its stored table currently comes from."""
-    rows = []
-    kind_of = {v: k for k, v in ingest.KIND_TO_DATASET.items()}
-    for dataset in ingest.DATASETS:
-        cur = store.current_version(spark, tables_root, dataset)
-        if cur is not None:
-            cols = len(spark.read.parquet(cur["path"]).columns)
-            rows.append((dataset, kind_of[dataset], cur["upload_id"], None, cur["received_at"], cur["rows"], cols))
-    state = spark.createDataFrame(rows, STATE_SCHEMA)
-    names = uploads.select(F.col("upload_id"), F.col("file_name").alias("_name"))
-    return state.join(names, "upload_id", "left").select(
-        "dataset", "kind", "upload_id", F.coalesce("_name", "file_name").alias("file_name"), "received_at", "rows",
-        "columns")
-
-
-def upload_stream_ingest(spark: SparkSession, uploads_stream: DataFrame, uploads: DataFrame, state: str) -> DataFrame:
-    """Ingest every upload available now, then report the stored tables' sources."""
-    tables_root = f"{state}/tables"
-    query = (uploads_stream.writeStream.foreachBatch(lambda df, _: ingest_batch(df, tables_root))
+    receipts_path = f"{state}/receipts"
+    parsed = parsed_uploads(batch)
+    receipts = upload_receipts(parsed)
+    # At most one row per dataset.
+    newest = receipts.where("status = 'loaded'").groupBy("target").agg(
+        F.max(F.struct("received_at", "upload_id")).alias("at")).select("target", "at.*").collect()
+    for upload in newest:
+        if not _newer(upload, store.current_version(spark, f"{state}/tables", upload["target"])):
+            continue
+        one = parsed.where(F.col("upload_id") == upload["upload_id"])
+        names = one.select("names").first()[0]
+        ingest.load_dataset(ingest.cells_to_frame(cells_of(one), names), upload["target"], f"{state}/tables", upload=True,
+                            source={"upload_id": upload["upload_id"], "received_at": upload["received_at"]})
+        if on_loaded is not None:
+            on_loaded(upload["target"])
+    receipts.write.mode("append").parquet(receipts_path)
+
+
+def stored_receipts(spark: SparkSession, state: str) -> DataFrame:
+    """All receipts so far, with ``is_current`` for the last loaded upload of each target."""
+    path = f"{state}/receipts"
+    rows = spark.read.schema(RECEIPT_SCHEMA).parquet(path) if path_exists(spark, path) else spark.createDataFrame([], RECEIPT_SCHEMA)
+    rows = rows.dropDuplicates(["upload_id"])
+    last = rows.where("status = 'loaded'").groupBy("target").agg(F.max(F.struct("received_at", "upload_id"))["upload_id"].alias("_last"))
+    return rows.join(F.broadcast(last), "target", "left").withColumn("is_current", F.coalesce(F.col("upload_id") == F.col("_last"), F.lit(False)))
+
+
+def ingest_upload(uploads: DataFrame, state: str, on_loaded: Callable[[str], None] | None = None) -> DataFrame:
+    """Ingest a whole table of uploads and return the receipts."""
+    ingest_batch(uploads, state, on_loaded)
+    return stored_receipts(uploads.sparkSession, state).select(
+        "upload_id", "file_name", "status", "target", "rows", "column_names", "is_current")
+
+
+def upload_stream_ingest(spark: SparkSession, uploads_stream: DataFrame, state: str,
+                         on_loaded: Callable[[str], None] | None = None) -> DataFrame:
+    """Ingest every upload available now; per target, the upload its table comes from and the number of loads."""
+    query = (uploads_stream.writeStream.foreachBatch(lambda df, _: ingest_batch(df, state, on_loaded))
              .option("checkpointLocation", f"{state}/checkpoints/ingest").trigger(availableNow=True).start())
     query.awaitTermination()
-    return ingested_state(spark, tables_root, uploads)
+    receipts = stored_receipts(spark, state).where("status = 'loaded'")
+    return receipts.groupBy("target").agg(
+        F.max(F.when(F.col("is_current"), F.col("upload_id"))).alias("upload_id"),
+        F.max(F.when(F.col("is_current"), F.col("rows"))).alias("rows"), F.count("*").alias("loads"))
