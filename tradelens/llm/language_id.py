@@ -23,6 +23,9 @@ UNKNOWN = "und"
 #: Profiles are sums of whole numbers, so their value doesn't depend on the order of rows.
 _UNIT = 1 << 16
 _BLOCK = 4096
+#: Values below this are numbered by a table, others by sorting.
+_COUNTED = 1 << 22
+SLICE_BYTES = 1 << 20
 
 
 class _Letters:
@@ -45,43 +48,54 @@ class _Letters:
         return cls.vectors[letter]
 
 
-def text_vectors(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For runs of texts: unit vectors, and whether each text has a letter.
+def _numbered(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct values in order, and the place of each value among them; for small whole numbers."""
+    if values.max(initial=0) >= _COUNTED:
+        return np.unique(values, return_inverse=True)
+    there = np.bincount(values) > 0
+    return np.flatnonzero(there), (np.cumsum(there) - 1)[values]
+
+
+def text_trigrams(texts: pa.Array) -> Iterator[tuple[list[tuple[np.ndarray, np.ndarray]], np.ndarray]]:
+    """For runs of texts: blocks of (count of each trigram in each text, trigram vectors), and the texts' lengths.
+
+    A text's vector is the sum of its counts times the vectors.  Vectors of
+    different trigrams are nearly orthogonal, so its length follows from the
+    counts.  It is 0 for texts without a letter.
 
     Case is ignored.  Anything between words counts as one blank, and so do
     the ends of a text, so the first and last letters of words show.
     """
-    for _, _, data, bounds in text_slices(pc.utf8_lower(texts)):
+    for _, _, data, bounds in text_slices(pc.utf8_lower(texts), SLICE_BYTES):
         starts = np.concatenate([[0], np.cumsum((data & 0xC0) != 0x80)])[bounds]
         points = np.frombuffer(data.tobytes().decode("utf-8").encode("utf-32-le"), dtype=np.uint32).astype(np.int64)
         owner = np.repeat(np.arange(len(bounds) - 1), np.diff(starts))
-        points = np.where(_Letters.known()[points], points, 0) if len(points) else points
-        # A blank goes around every text; then only the first of several blanks stays.
-        points = np.insert(points, np.repeat(starts[:-1], 1), 0)
+        points = np.where(_Letters.known()[points], points, 0)
+        # A blank goes before every text and after the last; then only the first of several blanks stays.
+        points = np.insert(points, starts[:-1], 0)
         owner = np.insert(owner, starts[:-1], np.arange(len(bounds) - 1))
         keep = np.concatenate([[True], (points[1:] != 0) | (points[:-1] != 0) | (owner[1:] != owner[:-1])])
         points, owner = np.append(points[keep], 0), np.append(owner[keep], len(bounds) - 1)
-        letters, codes = np.unique(points, return_inverse=True)
-        # The blank before the next text ends this one.
+        letters, codes = _numbered(points)
         whole = (owner[:-2] == owner[1:-1]) & ((owner[2:] == owner[:-2]) | (points[2:] == 0)) & (points[1:-1] != 0)
         size = len(letters)
-        grams, gram = np.unique(((codes[:-2] * size + codes[1:-1]) * size + codes[2:])[whole], return_inverse=True)
+        grams, gram = _numbered(((codes[:-2] * size + codes[1:-1]) * size + codes[2:])[whole])
         owner = owner[:-2][whole]
         table = np.stack([_Letters.vector(int(x)) for x in letters])
-        out = np.zeros((len(bounds) - 1, DIMENSIONS), dtype=np.float32)
+        second, third = np.roll(table, 1, axis=1), np.roll(table, 2, axis=1)
+        blocks, squares = [], np.zeros(len(bounds) - 1)
         for first in range(0, len(grams), _BLOCK):
             block = grams[first:first + _BLOCK]
-            vectors = (np.roll(table, 2, axis=1)[block // (size * size)] * np.roll(table, 1, axis=1)[block // size % size]
-                       * table[block % size]).astype(np.float32)
+            vectors = third[block // (size * size)] * second[block // size % size] * table[block % size]
             own = (gram >= first) & (gram < first + len(block))
-            cells = np.bincount(owner[own] * len(block) + gram[own] - first, minlength=len(out) * len(block))
-            out += cells.reshape(len(out), -1).astype(np.float32) @ vectors
-        lengths = np.linalg.norm(out, axis=1, keepdims=True)
-        yield out / np.maximum(lengths, 1e-9), np.bincount(owner, minlength=len(out)) > 0
+            cells = np.bincount(owner[own] * len(block) + gram[own] - first, minlength=len(squares) * len(block))
+            blocks.append((cells.reshape(len(squares), -1).astype(np.float32), vectors))
+            squares += (blocks[-1][0] ** 2).sum(axis=1)
+        yield blocks, np.sqrt(squares * DIMENSIONS)
 
 
 def fit_profiles(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "lang",
-                 texts_per_language: int = 20_000) -> dict[str, np.ndarray]:
+                 texts_per_language: int = 2_000) -> dict[str, np.ndarray]:
     """One unit vector per language, from about ``texts_per_language`` texts of each.
 
     The sample is drawn by a hash of the id, so reruns agree.  Rows without a
@@ -99,11 +113,13 @@ def fit_profiles(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
         for batch in batches:
             labels = np.array(batch.column("label").to_pylist(), dtype=object)
             first = 0
-            for vectors, _ in text_vectors(batch.column("text")):
-                own = labels[first:first + len(vectors)]
-                first += len(vectors)
-                for label in sorted(set(own)):
-                    total[label] = total.get(label, 0) + np.rint(vectors[own == label] * _UNIT).astype(np.int64).sum(axis=0)
+            for blocks, lengths in text_trigrams(batch.column("text")):
+                own = labels[first:first + len(lengths)]
+                first += len(lengths)
+                for cells, vectors in blocks:
+                    shares = np.rint(cells * (_UNIT / np.maximum(lengths, 1))[:, None])
+                    for label in sorted(set(own)):
+                        total[label] = total.get(label, 0) + (shares[own == label].sum(axis=0, dtype=np.float64) @ vectors).astype(np.int64)
         for label, vector in total.items():
             yield pa.RecordBatch.from_pydict({"label": [label] * DIMENSIONS, "place": np.arange(DIMENSIONS, dtype=np.int32), "value": vector})
 
@@ -127,10 +143,13 @@ def language(text: Column, profiles: dict[str, np.ndarray]) -> Column:
     @F.arrow_udf("lang string, score double")
     def closest(texts: pa.Array) -> pa.Array:
         langs, scores = [], []
-        for vectors, known in text_vectors(texts):
-            cosines = vectors @ matrix.T
+        for blocks, lengths in text_trigrams(texts):
+            cosines = np.zeros((len(lengths), len(matrix)))
+            for cells, vectors in blocks:
+                cosines += cells @ (vectors.astype(np.float32) @ matrix.T)
+            cosines /= np.maximum(lengths, 1)[:, None]
             best = cosines.argmax(axis=1)
-            known = known & bool(names)
+            known = (lengths > 0) & bool(names)
             langs += [names[k] if ok else UNKNOWN for k, ok in zip(best, known, strict=True)]
             scores.append(np.where(known, np.clip(cosines.max(axis=1), 0, 1), 0).astype(float))
         return pa.StructArray.from_arrays([pa.array(langs, pa.string()), pa.array(np.concatenate([*scores, np.zeros(0)]))], names=["lang", "score"])
