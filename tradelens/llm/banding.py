@@ -124,4 +124,6 @@ def _remaining_links(members: DataFrame, groups: DataFrame, sets: DataFrame, per
             links += [(ids[k], ids[x]) for x in close[one]]
         return pa.table({"a": pa.array([x for x, _ in links], pa.int64()), "b": pa.array([x for _, x in links], pa.int64())})
 
-    return asking.select(*columns).union(asked.select(*columns)).groupBy("main", "q").applyInArrow(compare, "a long, b long")
+    # Dealt by block: a partitioning by "main" alone would put all blocks of a large group in one task.
+    blocks = asking.select(*columns).union(asked.select(*columns)).repartition("main", "q", "t")
+    return blocks.groupBy("main", "q", "t").applyInArrow(compare, "a long, b long")
