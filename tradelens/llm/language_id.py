@@ -26,6 +26,8 @@ _BLOCK = 4096
 #: Values below this are numbered by a table, others by sorting.
 _COUNTED = 1 << 22
 SLICE_BYTES = 1 << 20
+#: Texts at once; each has a count for every trigram of its run.
+SLICE_TEXTS = 1024
 
 
 class _Letters:
@@ -66,7 +68,7 @@ def text_trigrams(texts: pa.Array) -> Iterator[tuple[list[tuple[np.ndarray, np.n
     Case is ignored.  Anything between words counts as one blank, and so do
     the ends of a text, so the first and last letters of words show.
     """
-    for _, _, data, bounds in text_slices(pc.utf8_lower(texts), SLICE_BYTES):
+    for _, _, data, bounds in text_slices(pc.utf8_lower(texts), SLICE_BYTES, SLICE_TEXTS):
         starts = np.concatenate([[0], np.cumsum((data & 0xC0) != 0x80)])[bounds]
         points = np.frombuffer(data.tobytes().decode("utf-8").encode("utf-32-le"), dtype=np.uint32).astype(np.int64)
         owner = np.repeat(np.arange(len(bounds) - 1), np.diff(starts))

@@ -13,7 +13,8 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 
-SLICE_BYTES = 4 << 20
+#: Bytes of text at once; the arrays made from them take about fifty times as much.
+SLICE_BYTES = 1 << 20
 
 _rng = np.random.Generator(np.random.PCG64(20240607))
 _BYTE_VALUES = _rng.integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -57,8 +58,8 @@ class _Powers:
         return cls.forward, cls.backward
 
 
-def text_slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
-    """Cut an array of texts into runs with about ``size`` bytes each.
+def text_slices(texts: pa.Array, size: int = SLICE_BYTES, most: int | None = None) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
+    """Cut an array of texts into runs with about ``size`` bytes, and at most ``most`` texts, each.
 
     Yields (first text, text after the last, text bytes, text bounds); text i
     of the run has the bytes from bounds[i] to bounds[i + 1].  Nulls have none.
@@ -73,6 +74,7 @@ def text_slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[tuple[int,
     first = 0
     while first < len(texts):
         last = max(first + 1, int(np.searchsorted(bounds, bounds[first] + size, side="right")) - 1)
+        last = min(last, first + (most or len(texts)))
         yield first, last, data[bounds[first]:bounds[last]], bounds[first:last + 1] - bounds[first]
         first = last
 

@@ -30,7 +30,7 @@ GAP = 0.6
 LEAST_LIKENESS, ALIKE = 0.45, 0.8
 _SLOT_BITS = 20
 #: Bytes of text at once; the lists of subsequences take a few hundred times as much.
-SLICE_BYTES = 1 << 20
+SLICE_BYTES = 1 << 19
 #: Stands for symbols inside words, which are gaps and never letters.
 _GAP_BYTE = 0x01
 _SYMBOLS = NOT_BLANK & ~np.array([k > 127 or chr(k).isalnum() for k in range(256)])
