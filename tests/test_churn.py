@@ -111,3 +111,12 @@ def test_levels_that_differ_only_in_case(spark):
     encoded = c.churn_feature_encoding(spark.createDataFrame(rows, "customerid string, partner string"))
     on = {(r.customerid, r.feature) for r in encoded.collect() if r.value == 1.0}
     assert on == {("a", "partner_Yes"), ("b", "partner_yes")}
+
+
+def test_model_evaluation_covers_every_subscriber_once(spark, root):
+    got = {r.risk_level: r for r in jobs.churn_model_evaluation(spark, root).collect()}
+    base = jobs.churn_base_rate(spark, root).first()
+    assert set(got) == {"High", "Medium", "Low", "All"}
+    assert got["All"].subscribers == base.total_customers and got["All"].churn_rate == pytest.approx(base.base_churn_rate)
+    assert sum(got[k].subscribers for k in ("High", "Medium", "Low")) == base.total_customers
+    assert got["All"].auc > 0.7 and got["High"].auc is None and got["High"].churn_rate > got["Low"].churn_rate

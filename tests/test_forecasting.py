@@ -107,3 +107,13 @@ def test_store_jobs_cover_eligible_stores(spark, root):
     future = [r for r in timeline if r.is_forecast]
     assert all((b.date - a.date).days == 7 for a, b in zip(future, future[1:]))
     assert all(r.date.weekday() == 4 for r in future)
+
+
+def test_backtest_holds_out_the_last_twelve_weeks(spark):
+    first = D(2020, 1, 3)
+    rows = [(store, str(first + dt.timedelta(weeks=k)), 100.0 + 10 * k) for store, weeks in ((1, 30), (2, 21)) for k in range(weeks)]
+    got = fc.forecast_backtest(_weeks(spark, rows)).collect()
+    # The line is met exactly; the recent mean (255) pulls the forecast down by 30% of its distance.
+    assert [r.store for r in got] == [1]
+    assert got[0].actual_average == pytest.approx(335) and got[0].trend_error == pytest.approx(0.3 * (335 - 255))
+    assert got[0].better_method == ("arima" if (got[0].arima_error or 1e9) < got[0].trend_error else "trend")

@@ -19,6 +19,7 @@ from tradelens.operators import forecasting as fc
 from tradelens.operators import questions as question_ops
 from tradelens.operators import catalog as catalog_ops
 from tradelens.operators import sales as sales_ops
+from tradelens.operators import sales_history
 from tradelens.operators import segmentation as seg_ops
 from tradelens.operators import sentiment as sentiment_ops
 from tradelens.operators import similarity as sim_ops
@@ -76,6 +77,18 @@ def sales_dashboard(spark: SparkSession, root: str) -> DataFrame:
     return dashboard.sales_dashboard(_read(spark, root, t.ORDER_LINES))
 
 
+def monthly_sales_trend(spark: SparkSession, root: str) -> DataFrame:
+    return sales_history.monthly_sales_trend(_read(spark, root, t.ORDER_LINES))
+
+
+def sales_change_drivers(spark: SparkSession, root: str) -> DataFrame:
+    return sales_history.sales_change_drivers(_read(spark, root, t.ORDER_LINES))
+
+
+def bought_together(spark: SparkSession, root: str) -> DataFrame:
+    return sales_history.bought_together(_read(spark, root, t.ORDER_LINES))
+
+
 # --- campaigns ---------------------------------------------------------------
 
 def campaign_cost_clean(spark: SparkSession, root: str) -> DataFrame:
@@ -120,8 +133,8 @@ def marketing_analysis(spark: SparkSession, root: str) -> DataFrame:
 
 # --- product catalog and recommendations -------------------------------------
 
-def _catalog(spark: SparkSession, root: str) -> DataFrame:
-    return catalog_ops.catalog(_read(spark, root, t.PRODUCT_REVIEWS))
+def _catalog(spark: SparkSession, root: str, last: str = "img_link") -> DataFrame:
+    return catalog_ops.catalog(_read(spark, root, t.PRODUCT_REVIEWS), last)
 
 
 def product_catalog_clean(spark: SparkSession, root: str) -> DataFrame:
@@ -137,7 +150,7 @@ def top_rated_products(spark: SparkSession, root: str) -> DataFrame:
 
 
 def most_rated_product(spark: SparkSession, root: str) -> DataFrame:
-    return catalog_ops.most_rated_product(_catalog(spark, root))
+    return catalog_ops.most_rated_product(_catalog(spark, root, "rating_count"))
 
 
 def product_search(spark: SparkSession, root: str, query: str = "cable", limit: int = 10) -> DataFrame:
@@ -145,7 +158,7 @@ def product_search(spark: SparkSession, root: str, query: str = "cable", limit:
 
 
 def product_terms(spark: SparkSession, root: str) -> DataFrame:
-    return sim_ops.product_terms(_catalog(spark, root), t.stop_words(spark, root, "terms"))
+    return sim_ops.product_terms(_catalog(spark, root, "about_product"), t.stop_words(spark, root, "terms"))
 
 
 def _weights(spark: SparkSession, root: str, cat: DataFrame, keep_index: bool = False) -> DataFrame:
@@ -154,8 +167,7 @@ def _weights(spark: SparkSession, root: str, cat: DataFrame, keep_index: bool =
 
 
 def tfidf_weights(spark: SparkSession, root: str) -> DataFrame:
-    cat = _catalog(spark, root)
-    return _weights(spark, root, cat)
+    return _weights(spark, root, _catalog(spark, root, "about_product"))
 
 
 def product_recommendations(spark: SparkSession, root: str, product_id: str | None = None,
@@ -168,7 +180,7 @@ def product_recommendations(spark: SparkSession, root: str, product_id: str | No
 
 
 def similar_products_batch(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
-    cat = _catalog(spark, root).cache()
+    cat = _catalog(spark, root, "about_product").cache()
     return sim_ops.similar_products_batch(cat, _weights(spark, root, cat, keep_index=True), k)
 
 
@@ -273,6 +285,14 @@ def churn_insights(spark: SparkSession, root: str) -> DataFrame:
     return churn_ops.churn_insights(subs, model, churn_ops.score_churn(model, subs))
 
 
+def churn_model_evaluation(spark: SparkSession, root: str) -> DataFrame:
+    """How well the churn model predicts subscribers that it hasn't seen; their
+    scores are written to a new folder."""
+    path = new_run_folder(spark, "churn_evaluation")
+    churn_ops.held_out_scores(_subscribers(spark, root)).write.parquet(path)
+    return churn_ops.churn_model_evaluation(spark.read.parquet(path))
+
+
 def retention_actions(spark: SparkSession, root: str) -> DataFrame:
     return churn_ops.retention_actions(_subscribers(spark, root))
 
@@ -333,6 +353,10 @@ def store_arima_forecasts(spark: SparkSession, root: str) -> DataFrame:
     return fc.arima_forecast(fc.sales_series(_store_weeks(spark, root), keys=["store"]), keys=["store"])
 
 
+def forecast_backtest(spark: SparkSession, root: str) -> DataFrame:
+    return fc.forecast_backtest(_store_weeks(spark, root))
+
+
 def store_forecast_insights(spark: SparkSession, root: str) -> DataFrame:
     series = fc.sales_series(_store_weeks(spark, root), keys=["store"])
     eligible = series.where(F.col("eligible"))

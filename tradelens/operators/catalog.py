@@ -51,22 +51,26 @@ def product_catalog_clean(products: DataFrame) -> DataFrame:
         "product_id", "review_id", "discounted_price", "actual_price", "rating", "rating_count")
 
 
-def product_catalog_dedup(products: DataFrame) -> DataFrame:
+def product_catalog_dedup(products: DataFrame, last: str = RAW_COLUMNS[-1]) -> DataFrame:
     """One raw row per product id: the least by the other columns in table
     order (code-point text order, nulls first).
 
+    The least row's leading columns are also the least over those columns
+    alone, so only the columns up to ``last`` are read and shuffled.
+
     ``min`` over a struct is a partial aggregate: a product repeated many
     times leaves each task as one row before the shuffle (Spark runs it
     sort-based, as the buffer holds strings).
     """
-    rest = [c for c in RAW_COLUMNS if c != "product_id"]
+    rest = [c for c in RAW_COLUMNS[:RAW_COLUMNS.index(last) + 1] if c != "product_id"]
     first = products.groupBy("product_id").agg(F.min(F.struct(*rest)).alias("r"))
     return first.select("product_id", *[F.col("r")[c].alias(c) for c in rest])
 
 
-def catalog(products: DataFrame) -> DataFrame:
-    """The deduplicated catalog with its numbers parsed."""
-    return parse_catalog_numbers(product_catalog_dedup(products))
+def catalog(products: DataFrame, last: str = RAW_COLUMNS[-1]) -> DataFrame:
+    """The deduplicated catalog with its numbers parsed, without the columns
+    after ``last`` (``rating_count`` or a later one)."""
+    return parse_catalog_numbers(product_catalog_dedup(products, last))
 
 
 def _rank_rows(df: DataFrame, order, k: int | None) -> DataFrame:

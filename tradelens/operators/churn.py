@@ -15,6 +15,7 @@ import uuid
 from dataclasses import dataclass
 
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -303,11 +304,46 @@ def fit_or_load(spark: SparkSession, subs: DataFrame, model_root: str) -> ChurnM
     return model
 
 
-def score_churn(model: ChurnModel, subs: DataFrame) -> DataFrame:
-    """Every subscriber with ``churn_probability`` (mean class-1 vote share)."""
-    vectors = _vectors(subs, model.encoding, [ID_COLUMN])
+def score_churn(model: ChurnModel, subs: DataFrame, keep=()) -> DataFrame:
+    """Every subscriber with ``churn_probability`` (mean class-1 vote share),
+    after the id and the columns of ``keep``."""
+    vectors = _vectors(subs, model.encoding, [ID_COLUMN, *keep])
     scored = model.forest.transform(vectors)
-    return scored.select(ID_COLUMN, vector_to_array("probability")[1].alias("churn_probability"))
+    return scored.select(ID_COLUMN, *keep, vector_to_array("probability")[1].alias("churn_probability"))
+
+
+def held_out_scores(subs: DataFrame, folds: int = 5) -> DataFrame:
+    """Each subscriber's label, and its score by a model that hasn't seen it.
+
+    Subscribers are split into parts by a hash of their id; each part is scored
+    by a model whose encoding and forest were fitted on the other parts.
+    """
+    subs = subs.withColumn("_label", churn_label())
+    part = F.pmod(F.xxhash64(ID_COLUMN), F.lit(folds))
+    scored = None
+    for k in range(folds):
+        model = train_churn_model(subs.where(part != k).drop("_label"))
+        own = score_churn(model, subs.where(part == k), keep=["_label"])
+        scored = own if scored is None else scored.unionByName(own)
+    return scored.withColumnRenamed("_label", "churn_label")
+
+
+def churn_model_evaluation(scored: DataFrame) -> DataFrame:
+    """Subscribers, churners, real and predicted churn rate in percent per risk
+    level and for all, and the area under the ROC curve for all.
+
+    ``scored`` comes from ``held_out_scores`` and is read twice, so it should be
+    a stored table.  A level without subscribers has counts of 0 and null rates.
+    """
+    evaluator = BinaryClassificationEvaluator(rawPredictionCol="churn_probability", labelCol="churn_label", numBins=0)
+    auc = evaluator.evaluate(scored.select("churn_probability", F.col("churn_label").cast("double")))
+    levels = F.explode(F.array(risk_level(F.col("churn_probability")), F.lit("All"))).alias("risk_level")
+    found = scored.select(levels, "churn_label", "churn_probability").groupBy("risk_level").agg(
+        F.count("*").alias("n"), F.sum("churn_label").alias("left"), F.avg("churn_probability").alias("mean"))
+    rows = scored.sparkSession.createDataFrame([("High", None), ("Medium", None), ("Low", None), ("All", auc)], "risk_level string, auc double")
+    return rows.join(found, "risk_level", "left").select(
+        "risk_level", F.coalesce("n", F.lit(0)).cast("long").alias("subscribers"), F.coalesce("left", F.lit(0)).cast("long").alias("churners"),
+        (F.col("left") * 100.0 / F.col("n")).alias("churn_rate"), (F.col("mean") * 100.0).alias("predicted_rate"), "auc")
 
 
 def churn_model_summary(model: ChurnModel) -> DataFrame:

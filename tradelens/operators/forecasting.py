@@ -177,6 +177,40 @@ def arima_forecast(series: DataFrame, keys: Sequence[str] = (), horizon: int = H
     return out if keys else out.drop("_all")
 
 
+def forecast_backtest(store_weeks: DataFrame, keys: Sequence[str] = ("store",), held_out: int = HORIZON) -> DataFrame:
+    """Both forecast methods on each series' last ``held_out`` Fridays, after
+    seeing only the Fridays before.
+
+    Per key: the mean actual sales, each method's mean absolute error and the
+    percentage of actual values inside its band, and the method with the smaller
+    error (``trend`` on a tie or when the ARIMA fit fails).  Series with fewer
+    than ``held_out`` + ``MIN_POINTS`` Fridays give no row.
+    """
+    keys = list(keys)
+    fridays = friday_alignment(sales_series(store_weeks, keys), keys)
+    fridays = fridays.withColumns({"back": F.row_number().over(_w(keys).orderBy(F.col("date").desc())),
+                                   "fridays": F.count(F.lit(1)).over(_w(keys))})
+    fridays = fridays.where(F.col("fridays") >= held_out + MIN_POINTS)
+    known = fridays.where(F.col("back") > held_out).select(*keys, "date", "sales", F.lit(True).alias("eligible"))
+    scored = fridays.where(F.col("back") <= held_out).select(
+        *keys, (F.lit(held_out + 1) - F.col("back")).cast("long").alias("step"), F.col("sales").alias("actual"))
+    fitted = arima_forecast(known, keys, held_out).where(F.col("method") == "arima")
+    for method, forecast in (("trend", trend_forecast(known, keys, held_out)), ("arima", fitted)):
+        forecast = forecast.select(*keys, "step", *(F.col(c).alias(f"{method}_{c}") for c in ("sales", "lower", "upper")))
+        scored = scored.join(forecast, [*keys, "step"], "left")
+
+    def error(method: str) -> Column:
+        return F.avg(F.abs(F.col("actual") - F.col(f"{method}_sales"))).alias(f"{method}_error")
+
+    def coverage(method: str) -> Column:
+        inside = F.col("actual").between(F.col(f"{method}_lower"), F.col(f"{method}_upper"))
+        return (F.avg(inside.cast("double")) * 100.0).alias(f"{method}_coverage")
+
+    errors = scored.groupBy(*keys).agg(F.avg("actual").alias("actual_average"), error("trend"), coverage("trend"), error("arima"), coverage("arima"))
+    better = F.when(F.col("arima_error") < F.col("trend_error"), "arima").otherwise("trend")
+    return errors.withColumn("better_method", better)
+
+
 # Reference SQL (DuckDB dialect) over the raw ``store_weeks`` table.
 
 _DATE_SQL = """coalesce(

@@ -51,7 +51,7 @@ def _joined(parts: DataFrame, intent: str) -> DataFrame:
 def intent_answers(src: Sources) -> DataFrame:
     """One answer row per intent, ``intent, answer``."""
     best_sub = sales_ops.best_subcategory(src.order_lines)
-    top_product = cat_ops.most_rated_product(cat_ops.catalog(src.product_reviews))
+    top_product = cat_ops.most_rated_product(cat_ops.catalog(src.product_reviews, last="rating_count"))
     best_text = best_sub.select(F.concat(
         F.lit("Best sub-category: "), F.coalesce(F.col("sub_category"), F.lit("(none)")),
         F.lit(" in "), F.coalesce(F.col("category"), F.lit("(none)")),
@@ -165,7 +165,7 @@ def action_plan(src: Sources) -> DataFrame:
     contract = F.lower(F.regexp_replace(F.col("contract"), r"^\s+|\s+$", ""))
     convert = src.subscribers.agg(F.count_if(contract == "month-to-month").cast("double").alias("metric")).select(
         F.lit("convert_contracts").alias("action"), F.lit("month-to-month").alias("subject"), "metric")
-    catalog = cat_ops.catalog(src.product_reviews)
+    catalog = cat_ops.catalog(src.product_reviews, last="rating_count")
     cross = catalog.agg(F.count_if(F.col("rating") >= CROSS_SELL_RATING).cast("double").alias("metric")).select(
         F.lit("cross_sell").alias("action"), F.lit(f"rating >= {CROSS_SELL_RATING}").alias("subject"), "metric")
     return caps.unionByName(bw).unionByName(convert).unionByName(cross)
