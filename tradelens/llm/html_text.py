@@ -17,9 +17,14 @@ from pyspark.sql import functions as F
 
 WINDOW = 3
 
-_TOKEN = re.compile(r"<!--.*?(?:-->|$)|<(/?)([a-zA-Z][a-zA-Z0-9]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?][^>]*>", re.S)
 #: Elements whose content is code and not markup.
 _RAW = ("script", "style", "noscript", "template", "textarea", "title", "iframe")
+_ATTRIBUTES = r"""(?:[^>"']|"[^"]*"|'[^']*')*"""
+#: A comment, a whole raw element, a tag, or a declaration.
+_TOKEN = re.compile(rf"""<!--.*?(?:-->|$)
+    |<(?P<raw>(?i:{"|".join(_RAW)}))(?=[\s/>]){_ATTRIBUTES}+>.*?</(?i:(?P=raw))(?=[\s/>])[^>]*>
+    |<(?P<end>/?)(?P<name>[a-zA-Z][a-zA-Z0-9]*)(?P<attributes>{_ATTRIBUTES})>
+    |<[!?][^>]*>""", re.S | re.X)
 #: Elements that are never part of an article.
 _ASIDE = {"head", "nav", "footer", "aside", "form", "button", "select", "svg", "dialog", "menu", *_RAW}
 #: Elements that don't end a line.
@@ -66,14 +71,16 @@ def page_lines(page: str) -> tuple[list[str], list[int]]:
         current.append(page[at:token.start()])
         at = token.end()
         k += 1
-        name = (token[2] or "").lower()
+        if token["raw"]:
+            end_line()
+        name = (token["name"] or "").lower()
         if not name:
             continue
         if name not in _INLINE:
             end_line()
-        if token[1]:
+        if token["end"]:
             depth -= name in _ARTICLE and depth > 0
-        elif name not in _VOID and _is_aside(name, token[3], depth > 0):
+        elif name not in _VOID and _is_aside(name, token["attributes"], depth > 0):
             k, at = _skip(page, tokens, k, name)
         elif name in _ARTICLE:
             article += depth == 0
@@ -87,12 +94,12 @@ def _skip(page: str, tokens: list[re.Match], k: int, name: str) -> tuple[int, in
     """The token and the character after an element that began just before token ``k``."""
     nested, fallback = 1, None
     for n in range(k, len(tokens)):
-        other = (tokens[n][2] or "").lower()
+        other = (tokens[n]["name"] or "").lower()
         if other == name:
-            nested += -1 if tokens[n][1] else 1
-            if not nested or name in _RAW and tokens[n][1]:
+            nested += -1 if tokens[n]["end"] else 1
+            if not nested:
                 return n + 1, tokens[n].end()
-        elif fallback is None and other in _HEADINGS and not tokens[n][1]:
+        elif fallback is None and other in _HEADINGS and not tokens[n]["end"]:
             fallback = n, tokens[n].start()
     return fallback or (len(tokens), len(page))
 
