@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import html
 import re
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -30,22 +31,40 @@ _ASIDE = {"head", "nav", "footer", "aside", "form", "button", "select", "svg", "
 #: Elements that don't end a line.
 _INLINE = set("a abbr b bdi bdo cite code data del dfn em font i ins kbd label mark q s samp small span strong sub sup time tt u var wbr".split())
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
-#: Words in a class, id or role that mark menus, notices, adverts and reader comments.
-_MARKS = set("""ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments consent contentinfo cookie cookies
-disclaimer disqus footer header menu modal nav navbar navigation newsletter notice notification popup promo promoted related
-respond search share sharing sidebar signup social sponsor sponsored subscribe toolbar widget""".split())
+#: Class, id and role names of reader comments, and of menus, notices and adverts.
+_COMMENTS = set("comment comments disqus respond".split())
+_MARKS = _COMMENTS | set("""ad ads advert advertisement adverts banner breadcrumb breadcrumbs consent contentinfo cookie cookies
+disclaimer footer header menu modal nav navbar navigation newsletter notice notification popup promo promoted related
+search share sharing sidebar signup social sponsor sponsored subscribe toolbar widget""".split())
+#: Words that may stand beside those in a name; with any other word ("has-sidebar") it names something else.
+_BESIDE = set("""area article articles bar block bottom box button buttons container form item left links list main media message
+page post posts primary right secondary section site stories top wrap wrapper""".split())
 _MARKED = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 _ARTICLE = {"article", "main"}
-_HEADINGS = {"article", "main", "section", "h1"}
+_LANDMARKS = {"article", "main", "h1"}
+_HEADINGS = {"section", *_LANDMARKS}
 
 
-def _is_aside(name: str, attributes: str, in_article: bool) -> bool:
-    if name in _ASIDE or name == "header" and not in_article:
+def _marks(attributes: str) -> set[str]:
+    """The words of ``_MARKS`` in those class, id and role names that consist of such words."""
+    found = set()
+    for name in " ".join("".join(x) for x in _MARKED.findall(attributes)).lower().split():
+        words = set(re.findall(r"[^\W\d_]+", name))
+        if words <= _MARKS | _BESIDE:
+            found |= words & _MARKS
+    return found
+
+
+def _holds_article(tokens: list[re.Match], text: int, whole: int, marks: set[str]) -> bool:
+    """Whether a marked element is a wrapper around the article and not side matter.
+
+    It is if it has an article, main or h1 element without marks, or more than
+    half of the page's ``whole`` characters.  Reader comments can be longer
+    than the article.
+    """
+    if any(t["name"] and not t["end"] and t["name"].lower() in _LANDMARKS and not _marks(t["attributes"]) for t in tokens):
         return True
-    if name in _ARTICLE or name in ("html", "body") or not attributes:
-        return False
-    marks = " ".join("".join(x) for x in _MARKED.findall(attributes)).lower()
-    return bool(marks) and not _MARKS.isdisjoint(re.split(r"[^a-z]+", marks))
+    return marks.isdisjoint(_COMMENTS) and 2 * text > whole
 
 
 def page_lines(page: str) -> tuple[list[str], list[int]]:
@@ -57,6 +76,9 @@ def page_lines(page: str) -> tuple[list[str], list[int]]:
     lines, articles, current = [], [], []
     article = depth = at = 0
     tokens = list(_TOKEN.finditer(page))
+    ends = [0, *(t.end() for t in tokens)]
+    #: Characters of text before each token, and in the whole page.
+    texts = list(accumulate(len(page[a:b].strip()) for a, b in zip(ends, [*(t.start() for t in tokens), len(page)], strict=True)))
 
     def end_line() -> None:
         line = " ".join(html.unescape("".join(current)).split())
@@ -80,11 +102,16 @@ def page_lines(page: str) -> tuple[list[str], list[int]]:
             end_line()
         if token["end"]:
             depth -= name in _ARTICLE and depth > 0
-        elif name not in _VOID and _is_aside(name, token["attributes"], depth > 0):
+        elif name in _ASIDE or name == "header" and not depth:
             k, at = _skip(page, tokens, k, name)
         elif name in _ARTICLE:
             article += depth == 0
             depth += 1
+        elif name not in _VOID and name not in ("html", "body") and (marks := _marks(token["attributes"])):
+            after, end = _skip(page, tokens, k, name)
+            text = texts[after - (end == tokens[after - 1].end())] - texts[k - 1]
+            if not _holds_article(tokens[k:after], text, texts[-1], marks):
+                k, at = after, end
     current.append(re.sub(r"<[a-zA-Z/!][^>]*$", "", page[at:]))
     end_line()
     return lines, articles
