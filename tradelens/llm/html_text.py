@@ -17,6 +17,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 WINDOW = 3
+#: Characters from which a line counts no more, so that one long line doesn't make the others look short.
+LONG_LINE = 400
 
 #: Elements whose content is code and not markup.
 _RAW = ("script", "style", "noscript", "template", "textarea", "title", "iframe")
@@ -134,22 +136,28 @@ def _skip(page: str, tokens: list[re.Match], k: int, name: str) -> tuple[int, in
 def main_text(page: str, window: int = WINDOW) -> str:
     """The lines between the surge and the dive around the densest window.
 
-    The surge is the first line from which the window sums stay above a
-    tenth of their peak, and the dive the last.  If the densest line lies in an article element, the surge
-    and the dive are at the ends of that element, so short first and last
-    lines of an article stay.
+    A window is dense if its sum is over a tenth of the peak, where no line
+    counts for more than ``LONG_LINE`` characters.  From the peak, the text goes
+    on in both directions as far as the dense windows outweigh the others, so it
+    resumes after a short dip.  Article elements only settle the two ends: one
+    that the surge or the dive cuts through stays whole, so short first and
+    last lines of an article stay, and short lines next to one go.
     """
     lines, articles = page_lines(page)
     if not lines:
         return ""
-    lengths = np.array([len(x) for x in lines])
+    lengths = np.minimum([len(x) for x in lines], LONG_LINE)
     sums = np.convolve(lengths, np.ones(window, dtype=int))[window // 2:][:len(lines)]
     peak = int(np.lexsort((-lengths, -sums))[0])
-    own = articles[peak] or next((x for x in (articles[peak - 1], articles[min(peak + 1, len(lines) - 1)]) if x), 0)
-    if own:
-        return " ".join(line for line, x in zip(lines, articles, strict=True) if x == own)
-    low = np.flatnonzero(10 * sums < sums[peak])
-    surge, dive = low[low < peak].max(initial=-1) + 1, low[low > peak].min(initial=len(lines))
+    excess = 10 * sums - sums[peak]
+    surge = peak - int(np.cumsum(excess[peak::-1]).argmax())
+    dive = peak + int(np.cumsum(excess[peak:]).argmax()) + 1
+    inside = np.flatnonzero(articles[surge:dive]) + surge
+    if len(inside):
+        text = np.flatnonzero((10 * window * lengths >= sums[peak]) | (np.array(articles) > 0))
+        text = text[(text >= surge) & (text < dive)]
+        own = np.flatnonzero(np.isin(articles, [articles[inside[0]], articles[inside[-1]]]))
+        surge, dive = min(text[0], own[0]), max(text[-1], own[-1]) + 1
     return " ".join(lines[surge:dive])
 
 
