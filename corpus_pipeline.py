@@ -26,6 +26,8 @@ def _with_text(row: str, text: str, columns: list[str]) -> list:
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents whose language can't be told: null texts and texts without letters."""
     profiles = fit_profiles(docs)
+    if not profiles:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     judged = docs.select(F.struct("*").alias("row"), language(F.col("text"), profiles).alias("found"))
     return judged.where(F.col("found.lang") != UNKNOWN).select("row.*")
 
