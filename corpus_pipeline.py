@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradelens.llm.decontamination import benchmark_automaton, contamination
+from tradelens.llm.decontamination import with_contamination
 from tradelens.llm.language_id import UNKNOWN, fit_profiles, language
 from tradelens.llm.line_dedup import remove_repeated_lines
 from tradelens.llm.near_duplicates import near_duplicates
@@ -47,8 +47,7 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: st
 
 def remove_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut benchmark passages out of the texts, and drop documents that consist mostly of them."""
-    automaton = benchmark_automaton(spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
-    judged = docs.select(F.struct("*").alias("row"), contamination(spark, F.col("text"), automaton, clean=True).alias("found"))
+    judged = with_contamination(spark, docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"), clean=True)
     kept = judged.where(F.col("found.cleaned").isNotNull() | F.col("row.text").isNull())
     return kept.select(*_with_text("row", "found.cleaned", docs.columns))
 

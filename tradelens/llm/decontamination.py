@@ -7,18 +7,25 @@ words, ending at the current word, is also in an item.
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+import re
+from collections.abc import Callable, Iterable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tradelens.llm.storage import stored
 from tradelens.llm.tokens import ALPHANUMERIC, LOWER, text_slices, word_hashes, word_spans
 
 #: The automaton takes about 300 bytes a word in each Python worker.
 MAX_ITEM_WORDS = 1_000_000
 
+_FOUND = "n_words long, n_hit long, items array<string>, longest long, coverage double, cleaned string"
+_WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+
 
 class ItemAutomaton:
     """Suffix automaton of several word sequences, with the items behind each window."""
@@ -127,20 +134,109 @@ class ItemAutomaton:
         return np.cumsum(hit[:-1]) > 0, names
 
 
+def _distinct_items(items: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    items = items.select(F.col(id_col).cast("string").alias("name"), F.col(text_col).alias("text"))
+    return items.where("text is not null").distinct().withColumn("words", F.regexp_count("text", F.lit(_WORD)))
+
+
 def benchmark_automaton(items: DataFrame, id_col: str = "item_id", text_col: str = "text", window: int = 10,
                         max_words: int = MAX_ITEM_WORDS) -> ItemAutomaton:
     """Build the automaton of a benchmark table after checking its size.
 
-    Only distinct texts with words are fetched.  A table of more than
-    ``max_words`` words is refused: scan for its parts one after the other.
+    Only distinct texts are fetched.  A table of more than ``max_words`` words
+    is refused; ``with_contamination`` scans for such a table in parts.
     """
-    items = items.select(F.col(id_col).cast("string").alias("name"), F.col(text_col).alias("text")).where("text is not null").distinct()
-    words = items.agg(F.sum(F.regexp_count("text", F.lit(r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+")))).first()[0] or 0
+    items = _distinct_items(items, id_col, text_col)
+    words = items.agg(F.sum("words")).first()[0] or 0
     if words > max_words:
-        raise ValueError(f"the benchmark has {words} words, more than max_words={max_words}; scan for parts of it in turn")
+        raise ValueError(f"the benchmark has {words} words, more than max_words={max_words}; with_contamination scans for parts of it in turn")
     return ItemAutomaton([(r.name, r.text) for r in items.collect()], window)
 
 
+def item_parts(items: Iterable[tuple[str | None, str, int]], window: int, max_words: int) -> Iterator[list[tuple[str | None, str]]]:
+    """Deal items (name, text, words) to parts of at most ``max_words`` words.
+
+    A longer item is cut into pieces that overlap by a word less than a window,
+    so that each of its windows is in a piece.
+    """
+    size = max(max_words, window)
+    part, total = [], 0
+    for name, text, words in items:
+        pieces = [(text, words)]
+        if words > size:
+            spans = [x.span() for x in re.finditer(_WORD, text)]
+            cuts = [spans[k:k + size] for k in range(0, words - window + 1, size - window + 1)]
+            pieces = [(text[x[0][0]:x[-1][1]], len(x)) for x in cuts]
+        for piece, n in pieces:
+            if part and total + n > size:
+                yield part
+                part, total = [], 0
+            part.append((name, piece))
+            total += n
+    if part:
+        yield part
+
+
+def with_contamination(spark: SparkSession, docs: DataFrame, items: DataFrame, text_col: str = "text", window: int = 10,
+                       max_words: int = MAX_ITEM_WORDS, clean: bool = False, max_run: int = 0, max_coverage: float = 0.5) -> DataFrame:
+    """Each document as a struct ``row``, and its benchmark passages as in ``contamination`` as ``found``.
+
+    A benchmark of more than ``max_words`` words is scanned for in parts, one
+    after the other, so that neither the driver nor a worker holds more than
+    one part.  What the parts find in a text is united before it is counted
+    and cut.
+    """
+    texts = docs.select(F.struct("*").alias("row"), F.col(text_col).alias("text"))
+    items = _distinct_items(items, "item_id", "text")
+    if (items.agg(F.sum("words")).first()[0] or 0) <= max_words:
+        automaton = ItemAutomaton([(r.name, r.text) for r in items.collect()], window)
+        return texts.select("row", contamination(spark, F.col("text"), automaton, clean, max_run, max_coverage).alias("found"))
+    found = []
+    print_of = F.sha2(F.col("text").cast("binary"), 256)
+    for part in item_parts(((r.name, r.text, r.words) for r in items.toLocalIterator()), window, max_words):
+        shared = spark.sparkContext.broadcast(ItemAutomaton(part, window))
+        hits = texts.where("text is not null").select(print_of.alias("print"), _hits(shared, F.col("text")).alias("hits"))
+        found.append(stored(hits.where("size(hits.places) > 0").dropDuplicates(["print"])))
+        shared.destroy()
+    united = reduce(DataFrame.union, found).groupBy("print").agg(
+        F.flatten(F.collect_list("hits.places")).alias("places"), F.array_distinct(F.flatten(F.collect_list("hits.items"))).alias("items"))
+    joined = texts.join(united, print_of == F.col("print"), "left")
+
+    @F.arrow_udf(_FOUND)
+    def unite(texts: pa.Array, places: pa.Array, items: pa.Array) -> pa.Array:
+        def scan(k: int, hashes: np.ndarray) -> tuple[np.ndarray, set]:
+            edges = np.zeros(len(hashes) + 1, dtype=np.int64)
+            own = np.array(places[k].as_py() or [], dtype=np.int64).reshape(-1, 2)
+            np.add.at(edges, own[:, 0], 1)
+            np.add.at(edges, own[:, 1], -1)
+            return np.cumsum(edges[:-1]) > 0, set(items[k].as_py() or [])
+
+        return _judged(texts, scan, clean, max_run, max_coverage)
+
+    return joined.select("row", unite("text", "places", "items").alias("found"))
+
+
+def _runs(hit: np.ndarray) -> np.ndarray:
+    """First word and end of each run of hit words."""
+    return np.flatnonzero(np.diff(np.concatenate([[False], hit, [False]]))).reshape(-1, 2)
+
+
+def _hits(shared: Broadcast, text: Column) -> Column:
+    """Bounds of each text's runs of hit words, in one list, and the names of the items."""
+
+    @F.arrow_udf("places array<int>, items array<string>")
+    def scan(texts: pa.Array) -> pa.Array:
+        rows = []
+        for _, _, data, bounds in text_slices(texts):
+            hashes, words = word_hashes(data, bounds, ALPHANUMERIC)
+            for a, b in zip(words[:-1], words[1:], strict=True):
+                hit, names = shared.value.scan(hashes[a:b])
+                rows.append({"places": _runs(hit).reshape(-1), "items": [x for x in names if x is not None]})
+        return pa.array(rows, pa.struct([("places", pa.list_(pa.int32())), ("items", pa.list_(pa.string()))]))
+
+    return scan(text)
+
+
 def contamination(spark: SparkSession, text: Column, automaton: ItemAutomaton, clean: bool = False,
                   max_run: int = 0, max_coverage: float = 0.5) -> Column:
     """Benchmark passages in each text, as a struct.
@@ -154,42 +250,46 @@ def contamination(spark: SparkSession, text: Column, automaton: ItemAutomaton, c
     """
     shared = spark.sparkContext.broadcast(automaton)
 
-    @F.arrow_udf("n_words long, n_hit long, items array<string>, longest long, coverage double, cleaned string")
+    @F.arrow_udf(_FOUND)
     def scan(texts: pa.Array) -> pa.Array:
-        rows = []
-        for first, last, data, bounds in text_slices(texts):
-            hashes, words = word_hashes(data, bounds, ALPHANUMERIC)
-            spans = None
-            for k in range(last - first):
-                hit, names = shared.value.scan(hashes[words[k]:words[k + 1]])
-                n, n_hit = len(hit), int(hit.sum())
-                row = {"n_words": n, "n_hit": n_hit, "items": sorted(x for x in names if x is not None),
-                       "longest": 0, "coverage": n_hit / max(n, 1), "cleaned": texts[first + k].as_py() if clean else None}
-                if n_hit:
-                    if spans is None:
-                        spans = word_spans(data, bounds, ALPHANUMERIC[LOWER[data]])
-                    runs = np.flatnonzero(np.diff(np.concatenate([[False], hit, [False]]))).reshape(-1, 2)
-                    row["longest"] = int((runs[:, 1] - runs[:, 0]).max())
-                    row["cleaned"] = None
-                    if clean and row["coverage"] <= max_coverage:
-                        kept, at = [], bounds[k]
-                        for a, b in runs[runs[:, 1] - runs[:, 0] > max_run] + words[k]:
-                            kept.append(data[at:spans[0][a]].tobytes())
-                            at = spans[1][b - 1]
-                        row["cleaned"] = b"".join([*kept, data[at:bounds[k + 1]].tobytes()]).decode()
-                rows.append(row)
-        return pa.array(rows, pa.struct([("n_words", pa.int64()), ("n_hit", pa.int64()), ("items", pa.list_(pa.string())),
-                                         ("longest", pa.int64()), ("coverage", pa.float64()), ("cleaned", pa.string())]))
+        return _judged(texts, lambda _, hashes: shared.value.scan(hashes), clean, max_run, max_coverage)
 
     return scan(text)
 
 
+def _judged(texts: pa.Array, scan: Callable[[int, np.ndarray], tuple[np.ndarray, set]], clean: bool, max_run: int, max_coverage: float) -> pa.Array:
+    """Count and cut what ``scan`` finds in each text, given its place and word hashes."""
+    rows = []
+    for first, last, data, bounds in text_slices(texts):
+        hashes, words = word_hashes(data, bounds, ALPHANUMERIC)
+        spans = None
+        for k in range(last - first):
+            hit, names = scan(first + k, hashes[words[k]:words[k + 1]])
+            n, n_hit = len(hit), int(hit.sum())
+            row = {"n_words": n, "n_hit": n_hit, "items": sorted(x for x in names if x is not None),
+                   "longest": 0, "coverage": n_hit / max(n, 1), "cleaned": texts[first + k].as_py() if clean else None}
+            if n_hit:
+                if spans is None:
+                    spans = word_spans(data, bounds, ALPHANUMERIC[LOWER[data]])
+                runs = _runs(hit)
+                row["longest"] = int((runs[:, 1] - runs[:, 0]).max())
+                row["cleaned"] = None
+                if clean and row["coverage"] <= max_coverage:
+                    kept, at = [], bounds[k]
+                    for a, b in runs[runs[:, 1] - runs[:, 0] > max_run] + words[k]:
+                        kept.append(data[at:spans[0][a]].tobytes())
+                        at = spans[1][b - 1]
+                    row["cleaned"] = b"".join([*kept, data[at:bounds[k + 1]].tobytes()]).decode()
+            rows.append(row)
+    return pa.array(rows, pa.struct([("n_words", pa.int64()), ("n_hit", pa.int64()), ("items", pa.list_(pa.string())),
+                                     ("longest", pa.int64()), ("coverage", pa.float64()), ("cleaned", pa.string())]))
+
+
 def contaminated_documents(spark: SparkSession, root: str) -> DataFrame:
     """Benchmark windows of ten words in every row of the whole ``documents`` table."""
-    automaton = benchmark_automaton(spark.read.parquet(f"{root}/benchmark.parquet"), window=10)
-    docs = spark.read.parquet(f"{root}/documents.parquet")
-    found = docs.select("doc_id", contamination(spark, F.col("text"), automaton).alias("found"))
+    docs = spark.read.parquet(f"{root}/documents.parquet").select("doc_id", "text")
+    found = with_contamination(spark, docs, spark.read.parquet(f"{root}/benchmark.parquet"), window=10)
     return found.select(
-        "doc_id", "found.n_words", "found.n_hit", F.size("found.items").cast("long").alias("n_items"),
+        "row.doc_id", "found.n_words", "found.n_hit", F.size("found.items").cast("long").alias("n_items"),
         F.sha2(F.array_join(F.array_sort("found.items"), ","), 256).alias("items_sha256"),
         (F.col("found.n_hit") > 0).alias("contaminated"), "found.longest", "found.coverage")
