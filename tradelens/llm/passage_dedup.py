@@ -2,7 +2,8 @@
 
 A paragraph is a line with enough words.  Paragraphs whose word shingles share
 a band of minima are compared exactly; similar ones form groups, and of each
-group only the first occurrence stays.
+group only the first occurrence stays.  Passages on short lines, within longer
+lines or without spaces are then found as exact runs of words in what is left.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ from pyspark.sql import functions as F
 
 from tradelens.llm.banding import full_sets, shared_bands, similar_groups
 from tradelens.llm.line_dedup import IN_LINE, without_lines
+from tradelens.llm.run_dedup import repeated_runs, without_runs
 from tradelens.llm.storage import stored
 from tradelens.llm.tokens import NOT_BLANK, mix, shingle_hashes, text_slices, word_hashes, word_spans
 
@@ -71,13 +73,14 @@ def _paragraphs(text: Column, min_words: int, shingle_words: int, bands: int, ro
 
 def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                              min_words: int = MIN_WORDS, shingle_words: int = 5, percent: int = 80) -> DataFrame:
-    """Delete paragraphs that repeat an earlier one, exactly or nearly.
+    """Delete paragraphs that repeat an earlier one, exactly or nearly, and then all long runs of words that do so exactly.
 
     "Earlier" is by id, then by place.  Returns two columns: ``document``, a
     struct with all columns of the input row whatever their names, and
     ``passages``, a struct of text (what is left), total (paragraphs with at
     least ``min_words`` words), removed (places of the deleted lines among
-    those that aren't empty) and sources (the ids that the deleted ones repeat).
+    those that aren't empty), sources (the ids that the deleted ones repeat) and
+    run_words (words deleted in runs, other than whole paragraphs).
     Texts without repeats come back as they are; null stays null.  Rows without an
     id are left alone; rows that share an id count as one document.
 
@@ -108,11 +111,18 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     removed = gone.groupBy("doc").agg(F.array_sort(F.collect_set("line")).alias("removed"), F.array_sort(F.collect_set("first.doc")).alias("sources"))
     totals = found.groupBy("doc").agg(F.count_distinct("line").alias("total"))
     marks = stored(totals.join(removed, "doc", "left"))
-    joined = rows.join(marks, F.col("id") == F.col("doc"), "left")
+    lines_gone = rows.join(marks, F.col("id") == F.col("doc"), "left").select(
+        "id", "document", "total", "removed", "sources", without_lines(F.col("text"), F.col("removed")).alias("text"))
+    runs = stored(repeated_runs(lines_gone.where("id is not null and text is not null").select("id", "text")))
+    runs = runs.select(F.col("id").alias("run_id"), "print", "runs", F.col("sources").alias("run_sources"))
+    joined = lines_gone.join(runs, (F.col("id") == F.col("run_id")) & (F.xxhash64("text") == F.col("print")), "left")
+    joined = joined.withColumn("left", without_runs(F.col("text"), F.col("runs")))
+    no_ids = F.array().cast(f"array<{docs.schema[id_col].dataType.simpleString()}>")
     return joined.select("document", F.struct(
-        without_lines(F.col("text"), F.col("removed")).alias("text"), F.coalesce("total", F.lit(0)).alias("total"),
+        F.col("left.text").alias("text"), F.coalesce("total", F.lit(0)).alias("total"),
         F.coalesce("removed", F.array().cast("array<int>")).alias("removed"),
-        F.coalesce("sources", F.array().cast(f"array<{docs.schema[id_col].dataType.simpleString()}>")).alias("sources")).alias("passages"))
+        F.array_sort(F.array_union(F.coalesce("sources", no_ids), F.coalesce("run_sources", no_ids))).alias("sources"),
+        F.col("left.words").alias("run_words")).alias("passages"))
 
 
 def documents_without_repeated_passages(spark: SparkSession, root: str) -> DataFrame:
@@ -120,4 +130,5 @@ def documents_without_repeated_passages(spark: SparkSession, root: str) -> DataF
     cleaned = remove_repeated_passages(spark.read.parquet(f"{root}/documents.parquet"))
     return cleaned.select(
         "document.doc_id", F.col("passages.total").alias("n_passages"), F.size("passages.removed").cast("long").alias("n_removed"),
-        F.col("passages.removed").alias("removed_lines"), F.col("passages.sources").alias("repeats_doc_ids"), "passages.text")
+        F.col("passages.removed").alias("removed_lines"), F.col("passages.sources").alias("repeats_doc_ids"),
+        F.col("passages.run_words").alias("n_run_words"), "passages.text")

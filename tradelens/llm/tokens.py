@@ -126,6 +126,17 @@ def shingle_hashes(hashes: np.ndarray, words: np.ndarray, size: int) -> tuple[np
     return mix(out), bounds
 
 
+def window_hashes(hashes: np.ndarray, size: int) -> np.ndarray:
+    """A hash per run of ``size`` words of one text; for long runs, as the time doesn't depend on ``size``."""
+    n = len(hashes)
+    if n < size:
+        return np.zeros(0, dtype=np.uint64)
+    forward, backward = _Powers.upto(n + 1)
+    sums = np.zeros(n + 1, dtype=np.uint64)
+    np.cumsum(hashes * forward[:n], out=sums[1:])
+    return mix((sums[size:] - sums[:-size]) * backward[:n - size + 1])
+
+
 def distinct_shingles(texts: pa.Array, size: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """For runs of texts: each text's sorted distinct shingle hashes, and the texts' bounds in that list."""
     for _, _, data, bounds in text_slices(texts):
