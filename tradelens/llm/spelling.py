@@ -82,10 +82,10 @@ def _share(shares: Column) -> Column:
 
 
 def trie_edges(words: DataFrame, count: int) -> DataFrame:
-    """Edges (node, share, first, label, child, shares, ends) of the trie of ``count`` different ``words`` (word).
+    """Edges (level, node, share, label, child, shares, ends) of the trie of ``count`` different ``words`` (word).
 
-    ``first`` is the label's first character, ``shares`` the child's number of
-    groups, and ``ends`` the word that ends at the child, if one does.
+    ``level`` counts the edges above, ``shares`` is the child's number of groups,
+    and ``ends`` the word that ends at the child, if one does.
     """
     path = words.select("word", F.posexplode(_prefixes(F.col("word"))).alias("depth", "p")).select("word", "depth", "p.*").where("depth > 0")
     ways = path.groupBy("node").agg(F.min("next").alias("least"), F.max("next").alias("most"), _shares(F.count("*")).alias("shares"))
@@ -94,11 +94,12 @@ def trie_edges(words: DataFrame, count: int) -> DataFrame:
     path = path.withColumn("share", _share(few)).join(kept, ["node", "share"]).drop("share")
     above = Window.partitionBy("word").orderBy("depth")
     top = (count // _SHARE_WORDS) + 1
-    path = path.withColumns({"parent": F.lag("node", 1, _ROOT).over(above), "from": F.lag("depth", 1, 0).over(above), "dealt": F.lag("shares", 1, top).over(above)})
+    path = path.withColumns({"parent": F.lag("node", 1, _ROOT).over(above), "from": F.lag("depth", 1, 0).over(above), "dealt": F.lag("shares", 1, top).over(above),
+                             "level": F.row_number().over(above) - 1})
     label = F.substring("word", F.col("from") + 1, F.col("depth") - F.col("from"))
-    edges = path.groupBy(F.col("parent").alias("node"), F.col("node").alias("child")).agg(
+    edges = path.groupBy(F.col("parent").alias("node"), F.col("node").alias("child"), "level").agg(
         F.max(label).alias("label"), F.max("shares").alias("shares"), F.max("dealt").alias("dealt"), F.max(F.when(F.col("next") == -1, F.col("word"))).alias("ends"))
-    return _dealt(edges, F.col("dealt")).select("node", "share", F.substring("label", 1, 1).alias("first"), "label", "child", "shares", "ends")
+    return _dealt(edges, F.col("dealt")).select("level", "node", "share", "label", "child", "shares", "ends")
 
 
 def _shortened_or_replaced(words: DataFrame, count: int, spared: Column) -> DataFrame:
@@ -107,17 +108,19 @@ def _shortened_or_replaced(words: DataFrame, count: int, spared: Column) -> Data
     states = words.select("word", F.lit(0).alias("at"), F.lit(_ROOT).cast("long").alias("node"), F.lit((count // _SHARE_WORDS) + 1).alias("shares"), F.lit(False).alias("edited"))
     levels, found = [], []
     length = F.length("label")
+    # Either the whole label follows, or the edit falls within it, and as many characters of the word are read as it has, or one more.
+    follows = F.substring("word", F.col("at") + 1, length) == F.col("label")
+    editable = ~F.col("edited") & (F.col("at") + length >= spared)
+    reads = F.array(F.struct(length.alias("read"), F.lit(False).alias("edit")), F.struct(length.alias("read"), F.lit(True).alias("edit")),
+                    F.struct((length + 1).alias("read"), F.lit(True).alias("edit")))
+    part = F.substring("word", F.col("at") + 1, F.col("way.read"))
+    fits = (F.length(part) == F.col("way.read")) & F.when(F.col("way.edit"), editable & (F.levenshtein(part, "label", 1) == 1)).otherwise(follows)
     while True:
         dealt = states.withColumn("share", _share(F.col("shares"))).select("word", "at", "node", "share", "edited")
-        equal = dealt.withColumn("first", F.substring("word", F.col("at") + 1, F.lit(1))).join(edges, ["node", "share", "first"])
-        equal = equal.where(F.substring("word", F.col("at") + 1, length) == F.col("label"))
-        equal = equal.select("word", (F.col("at") + length).alias("at"), F.col("child").alias("node"), "shares", "edited", "ends")
-        # The edit falls within this edge, for which as many characters of the word are read as it has, or one more.
-        other = dealt.where("not edited").join(edges, ["node", "share"]).where(F.col("at") + length >= spared)
-        other = other.withColumn("read", F.explode(F.array(length, length + 1))).where(F.col("at") + F.col("read") <= F.length("word"))
-        other = other.where(F.levenshtein(F.substring("word", F.col("at") + 1, F.col("read")), F.col("label"), 1) == 1)
-        other = other.select("word", (F.col("at") + F.col("read")).alias("at"), F.col("child").alias("node"), "shares", F.lit(True).alias("edited"), "ends")
-        states = stored(equal.union(other))
+        moved = dealt.join(edges.where(F.col("level") == len(levels)), ["node", "share"]).where(follows | editable)
+        moved = moved.withColumn("way", F.explode(reads)).where(fits)
+        states = stored(moved.select("word", (F.col("at") + F.col("way.read")).alias("at"), F.col("child").alias("node"), "shares",
+                                     (F.col("edited") | F.col("way.edit")).alias("edited"), "ends"))
         levels.append(states)
         if states.isEmpty():
             break
