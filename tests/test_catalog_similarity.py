@@ -169,3 +169,29 @@ def test_real_catalog_batch_agrees_with_single_target(spark, root):
     from_batch = batch.where(batch.target_id == target).orderBy("rank").collect()
     assert [r.product_id for r in single] == [r.product_id for r in from_batch]
     assert [r.similarity_score for r in single] == pytest.approx([r.similarity_score for r in from_batch])
+
+
+@pytest.mark.parametrize("share", [0.0, 0.05, 1.0])
+def test_pruned_search_equals_all_pairs(spark, monkeypatch, share):
+    """Made-up products with common and rare terms, equal texts and one product without terms, in several blocks."""
+    monkeypatch.setattr(sim, "COMMON_SHARE", share)
+    monkeypatch.setattr(sim, "CHUNK_SCORES", 700)
+    draw = np.random.default_rng(3)
+    weights = np.zeros((230, 60))
+    for row in weights[:200]:
+        terms = np.minimum(draw.pareto(0.7, 9) * 3, 59).astype(int)
+        row[terms] = draw.random(9) + 0.1
+        row /= np.sqrt((row ** 2).sum())
+    weights[200:229] = weights[:29]
+    ids = [f"P{n:03d}" for n in draw.permutation(230)]
+    cells = [(ids[r], int(c), float(weights[r, c])) for r, c in zip(*np.nonzero(weights))]
+    cat = spark.createDataFrame([(x,) for x in ids], "product_id string")
+    batch = sim.similar_products_batch(cat, spark.createDataFrame(cells, "product_id string, term_idx int, weight double"), block_rows=60, vocab_size=60)
+    found = {(r["target_id"], r["rank"]): (r["product_id"], r["similarity_score"]) for r in batch.collect()}
+    scores = np.round(weights @ weights.T, sim.SCORE_DIGITS)
+    assert len(found) == 5 * len(ids)
+    for row, target in enumerate(ids):
+        best = sorted((-scores[row, n], other) for n, other in enumerate(ids) if other != target)[:5]
+        for rank, (score, other) in enumerate(best, 1):
+            assert found[target, rank][1] == pytest.approx(-score, abs=1e-11)
+            assert found[target, rank][0] == other or scores[row, ids.index(found[target, rank][0])] == pytest.approx(-score, abs=1e-11)
