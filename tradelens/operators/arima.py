@@ -132,7 +132,7 @@ def fit(y: np.ndarray):
 
 def forecast(y: np.ndarray, horizon: int = 12):
     """Mean, lower and upper (95%) for the next ``horizon`` levels; lower is
-    clamped at 0.  Raises ``FitError`` when the fit fails."""
+    clamped at 0, or at the mean where that is negative.  Raises ``FitError`` when the fit fails."""
     phi, theta, sigma2, state = fit(y)
     level = float(y[-1])
     means, lows, highs = [], [], []
@@ -148,6 +148,6 @@ def forecast(y: np.ndarray, horizon: int = 12):
         if not math.isfinite(se) or not math.isfinite(level):
             raise FitError("non-finite forecast")
         means.append(level)
-        lows.append(max(0.0, level - Z_95 * se))
+        lows.append(min(level, max(0.0, level - Z_95 * se)))
         highs.append(level + Z_95 * se)
     return means, lows, highs, (phi, theta, sigma2)

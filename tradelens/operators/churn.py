@@ -9,11 +9,13 @@ the table is replaced and refitted after.
 
 from __future__ import annotations
 
+import hashlib
 import json
 import time
 import uuid
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.ml.classification import RandomForestClassificationModel, RandomForestClassifier
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import VectorAssembler
@@ -30,6 +32,8 @@ ID_COLUMN = "customerid"
 LABEL_SOURCE = "churn"
 UNKNOWN = "Unknown"
 TREES, DEPTH, SEED = 100, 8, 42
+# Different values of all text columns together, each of which becomes a feature.
+MAX_LEVELS = 10_000
 HIGH_RISK, MEDIUM_RISK = 0.6, 0.3
 
 # Retention rules in the order they are offered: (column, value compared after
@@ -130,7 +134,11 @@ def _prepared(subs: DataFrame) -> DataFrame:
 
 def fit_encoding(subs: DataFrame) -> Encoding:
     """Medians of the numeric columns and sorted levels of every other column
-    (except id and label), from one median job and one distinct-levels job."""
+    (except id and label), from one median job and one distinct-levels job.
+
+    Columns with more than about ``MAX_LEVELS`` different values together are an
+    error: free text or another id is no category, and should be dropped first.
+    """
     subs = _prepared(subs)
     numeric = [c for c in subs.columns if c not in (ID_COLUMN, LABEL_SOURCE)
                and isinstance(subs.schema[c].dataType, T.NumericType)]
@@ -138,6 +146,11 @@ def fit_encoding(subs: DataFrame) -> Encoding:
     medians = exact_medians(subs, numeric)
     levels: dict[str, list[str]] = {c: [] for c in categorical}
     if categorical:
+        sizes = subs.agg(*[F.approx_count_distinct(F.col(c).cast("string")).alias(c) for c in categorical]).first()
+        if sum(sizes) > MAX_LEVELS:
+            widest = max(categorical, key=lambda c: sizes[c])
+            raise ValueError(f"the text columns have about {sum(sizes)} different values, {sizes[widest]} of them in {widest!r}; "
+                             f"at most {MAX_LEVELS} can become features")
         pairs = F.array(*[F.struct(F.lit(c).alias("col"), F.coalesce(F.col(c).cast("string"), F.lit(UNKNOWN))
                                    .alias("level")) for c in categorical])
         distinct = subs.select(F.inline(pairs)).distinct()
@@ -197,29 +210,19 @@ class ChurnModel:
 def table_fingerprint(df: DataFrame) -> str:
     """Identity of a table's current contents.
 
-    A table read from files is identified without reading it: the text of its
-    canonicalised plan (stable across sessions; it tells filtered views apart)
-    plus every input file's path, length and modification time (a replaced
-    table has new files).  Other tables fall back to a content
-    hash: row count and an order-independent sum of row hashes.
+    A table read from files is identified without reading its columns: the text
+    of its canonicalised plan (stable across sessions; it tells filtered views
+    apart) and the path, length and modification time of the files that its rows
+    come from (a replaced table has new files).  Other tables fall back to a
+    content hash.  Either is an order-independent sum of row hashes.
     """
-    import hashlib
-
-    files = sorted(df.inputFiles())
-    if files:
-        spark = df.sparkSession
-        jvm = spark.sparkContext._jvm
-        conf = spark.sparkContext._jsc.hadoopConfiguration()
-        plan = df._jdf.queryExecution().analyzed().canonicalized().toString()
-        h = hashlib.sha256(plan.encode())
-        for f in files:
-            path = jvm.org.apache.hadoop.fs.Path(f)
-            st = path.getFileSystem(conf).getFileStatus(path)
-            h.update(f"{f}|{st.getLen()}|{st.getModificationTime()}".encode())
-        return "files-" + h.hexdigest()[:32]
-    row = df.agg(F.count(F.lit(1)).alias("n"),
-                 F.sum(F.xxhash64(*df.columns).cast("decimal(38,0)")).alias("h")).first()
-    return f"rows-{row['n']:x}-{int(row['h'] or 0) & ((1 << 128) - 1):x}"
+    try:
+        rows = df.select(F.xxhash64("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").alias("h"))
+        kind = hashlib.sha256(df._jdf.queryExecution().analyzed().canonicalized().toString().encode()).hexdigest()[:16]
+    except AnalysisException:  # the rows don't come straight from files
+        rows, kind = df.select(F.xxhash64(*df.columns).alias("h")), "rows"
+    row = rows.agg(F.count(F.lit(1)).alias("n"), F.sum(F.col("h").cast("decimal(38,0)")).alias("h")).first()
+    return f"{kind}-{row['n']:x}-{int(row['h'] or 0) & ((1 << 128) - 1):x}"
 
 
 def train_churn_model(subs: DataFrame, trees: int = TREES, depth: int = DEPTH, seed: int = SEED) -> ChurnModel:
@@ -276,14 +279,16 @@ def invalidate_churn_models(spark: SparkSession, model_root: str) -> None:
         "append").parquet(f"{model_root}/invalidations")
 
 
-def fit_or_load(spark: SparkSession, subs: DataFrame, model_root: str) -> ChurnModel:
+def fit_or_load(spark: SparkSession, subs: DataFrame, model_root: str, version: str | None = None) -> ChurnModel:
     """The saved model for this exact subscriber table, fitting and saving a
     new one when the table changed or saved models were invalidated.
 
+    ``version`` names the table's contents where a version log knows them (see
+    ``tradelens.sources.store``); otherwise its files tell.
     Saved models are listed in an append-only log of (fingerprint, path, time);
     each fit writes a new folder, so no saved model is ever overwritten.
     """
-    fingerprint = table_fingerprint(subs)
+    fingerprint = version or table_fingerprint(subs)
     log = _read_log(spark, f"{model_root}/log")
     inval = _read_log(spark, f"{model_root}/invalidations")
     stale_before = inval.agg(F.max("invalidated_ms")).first()[0] if inval is not None else None

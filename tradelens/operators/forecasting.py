@@ -171,9 +171,13 @@ def arima_forecast(series: DataFrame, keys: Sequence[str] = (), horizon: int = H
     schema = ", ".join(f"{k} {types[k]}" for k in ks) + \
         ", step long, date date, sales double, lower double, upper double"
     fitted = aligned.groupBy(*ks).applyInPandas(_arima_group(ks, horizon), schema)
-    failed = eligible.select(*ks).distinct().join(fitted.select(*ks).distinct(), ks, "left_anti")
-    fallback = trend_forecast(series_k, ks, horizon).join(failed, ks, "left_semi")
-    out = fitted.withColumn("method", F.lit("arima")).unionByName(fallback.withColumn("method", F.lit("trend")))
+    # Every eligible key has a trend forecast, so one fit per key tells both its forecast and whether it failed.
+    values = ("date", "sales", "lower", "upper")
+    fitted = fitted.select(*ks, "step", F.struct(*values).alias("arima"))
+    both = trend_forecast(eligible, ks, horizon).join(fitted, [*ks, "step"], "left")
+    found = F.col("arima").isNotNull()
+    out = both.select(*ks, "step", *(F.when(found, F.col("arima")[c]).otherwise(F.col(c)).alias(c) for c in values),
+                      F.when(found, F.lit("arima")).otherwise(F.lit("trend")).alias("method"))
     return out if keys else out.drop("_all")
 
 
