@@ -94,11 +94,11 @@ def test_pca_matches_numpy(spark, root):
 
 def test_sample_is_exact_and_repeatable(spark, root):
     shoppers = read_table(spark, root, "shoppers")
-    a = sorted(r.id for r in seg.sample_ids(shoppers).collect())
-    b = sorted(r.id for r in seg.sample_ids(shoppers.repartition(7)).collect())
+    a = sorted(r.id for r in seg.sample(shoppers).collect())
+    b = sorted(r.id for r in seg.sample(shoppers.repartition(7)).collect())
     assert a == b and len(a) == min(200, shoppers.count()) == len(set(a))
     tiny = shoppers.limit(5)
-    assert seg.sample_ids(tiny).count() == 5
+    assert seg.sample(tiny).count() == 5
 
 
 def test_income_imputation(spark):

@@ -7,6 +7,7 @@ deviations, the cluster centres and a 4 x 4 covariance matrix.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
@@ -72,14 +73,14 @@ def fit_scaling(features: DataFrame) -> Scaling:
                    {c: float(row[f"s_{c}"] or 0.0) for c in FEATURES})
 
 
-def standardize(features: DataFrame, scaling: Scaling) -> DataFrame:
-    """(x - mean) / population deviation; a constant feature becomes 0."""
+def standardize(features: DataFrame, scaling: Scaling, keep: Sequence[str] = ()) -> DataFrame:
+    """(x - mean) / population deviation, after the columns of ``keep``; a constant feature becomes 0."""
     cols = []
     for c, z in zip(FEATURES, SCALED):
         s = scaling.stds[c]
         expr = (F.col(c) - F.lit(scaling.means[c])) / F.lit(s) if s > 0 else F.lit(0.0)
         cols.append(expr.cast("double").alias(z))
-    return features.select("id", *cols)
+    return features.select("id", *keep, *cols)
 
 
 @dataclass
@@ -95,11 +96,11 @@ def _squared_distance(i: int, centre) -> Column:
     return sum(((F.col(z) - F.lit(float(c))) ** 2 for z, c in zip(SCALED, centre)), F.lit(0.0))
 
 
-def fit_clusters(scaled: DataFrame, features: DataFrame, k: int = K, restarts: int = RESTARTS,
+def fit_clusters(scaled: DataFrame, k: int = K, restarts: int = RESTARTS,
                  max_iter: int = MAX_ITER, seed: int = SEED) -> ClusterModel:
     """Best of ``restarts`` seeded k-means fits (least within-cluster sum of
     squares, ties to the lower seed), with clusters renumbered by mean total
-    spending, descending.  The restarts run as concurrent Spark jobs over the
+    spending, descending, for which ``scaled`` also has total_spending.  The restarts run as concurrent Spark jobs over the
     same cached vectors."""
     vectors = spread(VectorAssembler(inputCols=list(SCALED), outputCol="features").transform(scaled).select(
         "id", "features")).cache()
@@ -115,22 +116,22 @@ def fit_clusters(scaled: DataFrame, features: DataFrame, k: int = K, restarts: i
     cost, used_seed, centres = min(fits, key=lambda f: (f[0], f[1]))
     raw = ClusterModel(centres, cost, used_seed)
     # Renumber by the unscaled mean spending of each cluster's members.
-    assigned = assign(scaled, raw).join(features.select("id", "total_spending"), "id")
+    assigned = assign(scaled, raw, ["total_spending"])
     spend = {r["cluster"]: float(r["s"] or 0.0) for r in
              assigned.groupBy("cluster").agg(F.avg("total_spending").alias("s")).collect()}
     order = sorted(range(len(centres)), key=lambda c: (-spend.get(c, float("-inf")), c))
     return ClusterModel([centres[c] for c in order], cost, used_seed)
 
 
-def assign(scaled: DataFrame, model: ClusterModel) -> DataFrame:
-    """Nearest centre per shopper (ties to the lower cluster) and its squared distance."""
+def assign(scaled: DataFrame, model: ClusterModel, keep: Sequence[str] = ()) -> DataFrame:
+    """Nearest centre per shopper (ties to the lower cluster) and its squared distance, after the columns of ``keep``."""
     dists = [_squared_distance(i, c) for i, c in enumerate(model.centres)]
     best_d, best_c = dists[0], F.lit(0)
     for i, d in enumerate(dists[1:], start=1):
         closer = d < best_d
         best_c = F.when(closer, F.lit(i)).otherwise(best_c)
         best_d = F.when(closer, d).otherwise(best_d)
-    return scaled.select("id", best_c.cast("long").alias("cluster"), best_d.alias("distance_sq"))
+    return scaled.select("id", *keep, best_c.cast("long").alias("cluster"), best_d.alias("distance_sq"))
 
 
 def segment_names(clustered: DataFrame, names=SEGMENT_NAMES) -> DataFrame:
@@ -191,17 +192,17 @@ def pca_components(scaled: DataFrame, k: int = 2) -> np.ndarray:
     return comps
 
 
-def project_pca(scaled: DataFrame, components: np.ndarray) -> DataFrame:
+def project_pca(scaled: DataFrame, components: np.ndarray, keep: Sequence[str] = ()) -> DataFrame:
     def dot(c) -> Column:
         return sum((F.col(z) * F.lit(float(w)) for z, w in zip(SCALED, c)), F.lit(0.0))
 
-    return scaled.select("id", dot(components[0]).alias("pca_x"), dot(components[1]).alias("pca_y"))
+    return scaled.select("id", *keep, dot(components[0]).alias("pca_x"), dot(components[1]).alias("pca_y"))
 
 
-def sample_ids(df: DataFrame, n: int = SAMPLE_SIZE, seed: int = SEED) -> DataFrame:
-    """Exactly min(n, rows) distinct ids, drawn by a seeded hash of the id:
-    the same ids on every run and partitioning (a bounded top-n)."""
-    return df.select("id").orderBy(unit_uniform("id", seed=seed), F.col("id")).limit(n)
+def sample(df: DataFrame, n: int = SAMPLE_SIZE, seed: int = SEED) -> DataFrame:
+    """Exactly min(n, rows) rows, drawn by a seeded hash of the id: the same
+    ids on every run and partitioning (a bounded top-n)."""
+    return df.orderBy(unit_uniform("id", seed=seed), F.col("id")).limit(n)
 
 
 def income_median_approx(shoppers: DataFrame) -> DataFrame:

@@ -18,36 +18,35 @@ from tradelens.operators import segmentation as seg
 
 @dataclass
 class SegmentationRun:
-    features: DataFrame
+    """``scaled`` has each shopper's features beside their standardised form, so clusters, names and coordinates are worked out row by row."""
+
     scaled: DataFrame
     model: seg.ClusterModel
     components: object
 
-    def clustered(self) -> DataFrame:
+    def clustered(self, keep=seg.FEATURES) -> DataFrame:
         """Features with the renumbered ``cluster`` and ``distance_sq``."""
-        return seg.assign(self.scaled, self.model).join(self.features, "id")
+        return seg.assign(self.scaled, self.model, keep)
 
-    def labeled(self) -> DataFrame:
+    def labeled(self, keep=seg.FEATURES) -> DataFrame:
+        # One name per cluster.
         names = seg.segment_names(self.clustered()).select(F.col("cluster_id").alias("cluster"), "segment_name")
-        return self.clustered().join(F.broadcast(names), "cluster")
-
-    def pca(self) -> DataFrame:
-        return seg.project_pca(self.scaled, self.components)
+        return self.clustered(keep).join(F.broadcast(names), "cluster")
 
     def sample_points(self, n: int = seg.SAMPLE_SIZE) -> DataFrame:
-        ids = seg.sample_ids(self.features, n)
-        rows = self.labeled().join(ids, "id", "left_semi").join(self.pca(), "id")
-        return rows.select("id", "income", "recency", "total_spending", "purchase_frequency", "segment_name",
-                           "pca_x", "pca_y")
+        labeled = self.labeled([*seg.FEATURES, *seg.SCALED])
+        points = seg.project_pca(labeled, self.components, ["income", "recency", "total_spending", "purchase_frequency", "segment_name"])
+        return seg.sample(points, n)
 
 
 def run_segmentation(shoppers: DataFrame) -> SegmentationRun:
     features = seg.customer_features(shoppers).cache()
     scaling = seg.fit_scaling(features)
-    scaled = seg.standardize(features, scaling).cache()
-    model = seg.fit_clusters(scaled, features)
+    scaled = seg.standardize(features, scaling, seg.FEATURES).cache()
+    model = seg.fit_clusters(scaled)
+    features.unpersist()
     model.scaling = scaling
-    return SegmentationRun(features, scaled, model, seg.pca_components(scaled))
+    return SegmentationRun(scaled, model, seg.pca_components(scaled))
 
 
 def customer_segmentation(shoppers: DataFrame, out_dir: str | None = None) -> DataFrame:
