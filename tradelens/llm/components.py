@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tradelens.llm.storage import stored
+from tradelens.llm.storage import release, stored
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -33,7 +33,8 @@ def connected_components(links: DataFrame) -> DataFrame:
         low = wide.groupBy("a").agg(F.min("b").alias("low"))
         narrow = wide.join(low, "a").select(F.explode(F.array(
             F.struct("a", F.col("low").alias("b")), F.struct(F.col("b").alias("a"), F.col("low").alias("b")))).alias("e"))
-        edges = stored(narrow.select("e.a", "e.b").where("a <> b").distinct())
+        last, edges = edges, stored(narrow.select("e.a", "e.b").where("a <> b").distinct())
+        release(last)
         state = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if state == before:
             break

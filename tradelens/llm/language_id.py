@@ -9,6 +9,7 @@ way, so a text is compared with the sum over each language's training texts.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -22,12 +23,10 @@ DIMENSIONS = 1024
 UNKNOWN = "und"
 #: Profiles are sums of whole numbers, so their value doesn't depend on the order of rows.
 _UNIT = 1 << 16
-_BLOCK = 4096
+_BLOCK = 2048
 #: Values below this are numbered by a table, others by sorting.
 _COUNTED = 1 << 22
-SLICE_BYTES = 1 << 20
-#: Texts at once; each has a count for every trigram of its run.
-SLICE_TEXTS = 1024
+SLICE_BYTES = 1 << 19
 
 
 class _Letters:
@@ -58,17 +57,54 @@ def _numbered(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.flatnonzero(there), (np.cumsum(there) - 1)[values]
 
 
-def text_trigrams(texts: pa.Array) -> Iterator[tuple[list[tuple[np.ndarray, np.ndarray]], np.ndarray]]:
-    """For runs of texts: blocks of (count of each trigram in each text, trigram vectors), and the texts' lengths.
+@dataclass(frozen=True)
+class _Trigrams:
+    """How often each letter trigram is in each text of a run: one entry for each pair that occurs.
 
-    A text's vector is the sum of its counts times the vectors.  Vectors of
-    different trigrams are nearly orthogonal, so its length follows from the
-    counts.  It is 0 for texts without a letter.
+    A text's vector is the sum of its counts times the trigrams' vectors, which
+    are nearly orthogonal, so its length follows from the counts.  It is 0 for
+    texts without a letter.
+    """
+
+    text: np.ndarray
+    trigram: np.ndarray
+    count: np.ndarray
+    lengths: np.ndarray
+    letters: np.ndarray
+    codes: np.ndarray
+
+    def vectors(self) -> Iterator[tuple[slice, np.ndarray]]:
+        """Blocks of trigrams, and their vectors."""
+        table = np.stack([_Letters.vector(int(x)) for x in self.letters])
+        second, third, size = np.roll(table, 1, axis=1), np.roll(table, 2, axis=1), len(self.letters)
+        for first in range(0, len(self.codes), _BLOCK):
+            own = slice(first, first + _BLOCK)
+            block = self.codes[own]
+            yield own, (third[block // (size * size)] * second[block // size % size] * table[block % size]).astype(np.float32)
+
+    def cosines(self, profiles: np.ndarray) -> np.ndarray:
+        """Each text's cosine with each profile."""
+        shares = np.zeros((len(self.codes), len(profiles)), dtype=np.float32)
+        for own, vectors in self.vectors():
+            shares[own] = vectors @ profiles.T
+        sums = [np.bincount(self.text, self.count * own[self.trigram], len(self.lengths)) for own in shares.T]
+        return np.stack(sums, axis=1) / np.maximum(self.lengths, 1)[:, None]
+
+    def summed(self, chosen: np.ndarray) -> np.ndarray:
+        """The sum over the chosen texts' unit vectors, in whole numbers."""
+        own = chosen[self.text]
+        units = np.rint(self.count[own] * (_UNIT / self.lengths[self.text[own]]))
+        weights = np.bincount(self.trigram[own], units, len(self.codes))
+        return sum((weights[block] @ vectors.astype(np.float64) for block, vectors in self.vectors()), np.zeros(DIMENSIONS)).astype(np.int64)
+
+
+def text_trigrams(texts: pa.Array) -> Iterator[_Trigrams]:
+    """The trigrams of runs of texts.
 
     Case is ignored.  Anything between words counts as one blank, and so do
     the ends of a text, so the first and last letters of words show.
     """
-    for _, _, data, bounds in text_slices(pc.utf8_lower(texts), SLICE_BYTES, SLICE_TEXTS):
+    for _, _, data, bounds in text_slices(pc.utf8_lower(texts), SLICE_BYTES):
         starts = np.concatenate([[0], np.cumsum((data & 0xC0) != 0x80)])[bounds]
         points = np.frombuffer(data.tobytes().decode("utf-8").encode("utf-32-le"), dtype=np.uint32).astype(np.int64)
         owner = np.repeat(np.arange(len(bounds) - 1), np.diff(starts))
@@ -82,18 +118,10 @@ def text_trigrams(texts: pa.Array) -> Iterator[tuple[list[tuple[np.ndarray, np.n
         whole = (owner[:-2] == owner[1:-1]) & ((owner[2:] == owner[:-2]) | (points[2:] == 0)) & (points[1:-1] != 0)
         size = len(letters)
         grams, gram = _numbered(((codes[:-2] * size + codes[1:-1]) * size + codes[2:])[whole])
-        owner = owner[:-2][whole]
-        table = np.stack([_Letters.vector(int(x)) for x in letters])
-        second, third = np.roll(table, 1, axis=1), np.roll(table, 2, axis=1)
-        blocks, squares = [], np.zeros(len(bounds) - 1)
-        for first in range(0, len(grams), _BLOCK):
-            block = grams[first:first + _BLOCK]
-            vectors = third[block // (size * size)] * second[block // size % size] * table[block % size]
-            own = (gram >= first) & (gram < first + len(block))
-            cells = np.bincount(owner[own] * len(block) + gram[own] - first, minlength=len(squares) * len(block))
-            blocks.append((cells.reshape(len(squares), -1).astype(np.float32), vectors))
-            squares += (blocks[-1][0] ** 2).sum(axis=1)
-        yield blocks, np.sqrt(squares * DIMENSIONS)
+        pairs, counts = np.unique(owner[:-2][whole] * max(len(grams), 1) + gram, return_counts=True)
+        text, trigram = np.divmod(pairs, max(len(grams), 1))
+        lengths = np.sqrt(np.bincount(text, counts.astype(np.float64) ** 2, len(bounds) - 1) * DIMENSIONS)
+        yield _Trigrams(text, trigram, counts, lengths, letters, grams)
 
 
 def fit_profiles(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "lang",
@@ -115,13 +143,11 @@ def fit_profiles(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
         for batch in batches:
             labels = np.array(batch.column("label").to_pylist(), dtype=object)
             first = 0
-            for blocks, lengths in text_trigrams(batch.column("text")):
-                own = labels[first:first + len(lengths)]
-                first += len(lengths)
-                for cells, vectors in blocks:
-                    shares = np.rint(cells * (_UNIT / np.maximum(lengths, 1))[:, None])
-                    for label in sorted(set(own)):
-                        total[label] = total.get(label, 0) + (shares[own == label].sum(axis=0, dtype=np.float64) @ vectors).astype(np.int64)
+            for found in text_trigrams(batch.column("text")):
+                own = labels[first:first + len(found.lengths)]
+                first += len(own)
+                for label in sorted(set(own)):
+                    total[label] = total.get(label, 0) + found.summed(own == label)
         for label, vector in total.items():
             yield pa.RecordBatch.from_pydict({"label": [label] * DIMENSIONS, "place": np.arange(DIMENSIONS, dtype=np.int32), "value": vector})
 
@@ -145,11 +171,8 @@ def language(text: Column, profiles: dict[str, np.ndarray]) -> Column:
     @F.arrow_udf("lang string, score double")
     def closest(texts: pa.Array) -> pa.Array:
         langs, scores = [], []
-        for blocks, lengths in text_trigrams(texts):
-            cosines = np.zeros((len(lengths), len(matrix)))
-            for cells, vectors in blocks:
-                cosines += cells @ (vectors.astype(np.float32) @ matrix.T)
-            cosines /= np.maximum(lengths, 1)[:, None]
+        for found in text_trigrams(texts):
+            cosines, lengths = found.cosines(matrix), found.lengths
             best = cosines.argmax(axis=1)
             known = (lengths > 0) & bool(names)
             langs += [names[k] if ok else UNKNOWN for k, ok in zip(best, known, strict=True)]

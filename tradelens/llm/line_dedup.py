@@ -16,10 +16,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tradelens.llm.storage import stored
+from tradelens.llm.storage import release, stored
 from tradelens.llm.tokens import NOT_BLANK, text_slices, word_hashes, word_spans
 
 MIN_WORDS = 5
+#: Groups over which the documents with a line are dealt, as one line may be in all of them.
+_SHARES = 16
 
 IN_LINE = np.ones(256, dtype=bool)
 IN_LINE[0x0A] = False
@@ -119,28 +121,37 @@ def without_lines(text: Column, removed: Column) -> Column:
     return cut(text, removed)
 
 
+def _for_all_shares(rows: DataFrame) -> DataFrame:
+    return rows.withColumn("share", F.explode(F.sequence(F.lit(0), F.lit(_SHARES - 1))))
+
+
 def remove_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_words: int = MIN_WORDS) -> DataFrame:
     """Delete from each document the blocks of lines that it shares with an earlier one.
 
-    "Earlier" is by id.  Returns two columns: ``document``, a struct with all
-    columns of the input row whatever their names, and ``lines``, a struct of
-    text (what is left), total (lines that aren't empty) and removed.  A text
-    that shares nothing comes back as it is; null stays null.  The first
-    document with a line always keeps it.  Rows that share an id are aligned as
-    the least of their texts says and rows without an id are left alone.
+    "Earlier" is by id, and by a hash of the text for rows that share an id.
+    Returns two columns: ``document``, a struct with all columns of the input
+    row whatever their names, and ``lines``, a struct of text (what is left),
+    total (lines that aren't empty) and removed.  A text that shares nothing
+    comes back as it is; null stays null.  The first document with a line always
+    keeps it.  Rows with the same id and text count as one document, and rows
+    without an id are left alone.
     """
     rows = docs.select(F.col(id_col).alias("id"), F.struct("*").alias("document"), F.col(text_col).alias("text"))
-    hashed = rows.where("id is not null and text is not null").select("id", _line_hashes(F.col("text"), min_words).alias("h"))
-    hashed = stored(hashed.select("id", "h.*"))
-    own = hashed.select("id", F.explode("rare").alias("line"))
-    owners = own.groupBy("line").agg(F.min("id").alias("first"), F.max("id").alias("last")).where("first < last")
-    ties = own.join(owners, "line").where("id > first").groupBy("id", "first").agg(F.collect_set("line").alias("anchors"))
-    lines = hashed.groupBy("id").agg(F.min("lines").alias("lines"))
-    ties = ties.join(lines.withColumnRenamed("lines", "later"), "id").join(
-        lines.select(F.col("id").alias("first"), F.col("lines").alias("earlier")), "first")
-    blocks = ties.select("id", F.explode(_aligned(F.col("earlier"), F.col("later"), F.col("anchors"))).alias("line"))
-    removed = stored(blocks.groupBy("id").agg(F.collect_set("line").alias("removed")))
-    joined = rows.join(removed, "id", "left")
+    rows = rows.withColumn("place", F.when(F.col("id").isNotNull() & F.col("text").isNotNull(), F.struct("id", F.xxhash64("text").alias("print"))))
+    hashed = rows.where("place is not null").select("place", _line_hashes(F.col("text"), min_words).alias("h"))
+    hashed = stored(hashed.select("place", "h.*"))
+    own = hashed.select("place", F.explode("rare").alias("line")).withColumn("share", F.pmod(F.hash("place"), F.lit(_SHARES)))
+    owners = own.groupBy("line").agg(F.min("place").alias("first"), F.max("place").alias("last")).where("first < last")
+    ties = own.join(_for_all_shares(owners), ["line", "share"]).where("place > first").groupBy("place", "first", "share").agg(F.collect_set("line").alias("anchors"))
+    lines = hashed.select("place", "lines").dropDuplicates(["place"])
+    ties = ties.join(lines.withColumnRenamed("lines", "later"), "place")
+    firsts = lines.join(owners.select(F.col("first").alias("place")).distinct(), "place", "left_semi")
+    ties = ties.join(_for_all_shares(firsts.select(F.col("place").alias("first"), F.col("lines").alias("earlier"))), ["first", "share"])
+    blocks = ties.select("place", F.explode(_aligned(F.col("earlier"), F.col("later"), F.col("anchors"))).alias("line"))
+    # A list that grows with the documents is never broadcast, so each text moves once at any size.
+    removed = stored(blocks.groupBy("place").agg(F.collect_set("line").alias("removed"))).hint("merge")
+    release(hashed)
+    joined = rows.join(removed, "place", "left")
     total = F.coalesce(F.regexp_count("text", F.lit(r"[^\n]+")), F.lit(0))
     return joined.select("document", F.struct(
         without_lines(F.col("text"), F.col("removed")).alias("text"), total.cast("long").alias("total"),

@@ -18,13 +18,13 @@ from pyspark.sql import functions as F
 from tradelens.llm.banding import full_sets, shared_bands, similar_groups
 from tradelens.llm.line_dedup import IN_LINE, without_lines
 from tradelens.llm.run_dedup import repeated_runs, without_runs
-from tradelens.llm.storage import stored
+from tradelens.llm.storage import release, stored
 from tradelens.llm.tokens import NOT_BLANK, mix, shingle_hashes, text_slices, word_hashes, word_spans
 
 MIN_WORDS = 20
 
 
-def tuned_bands(similarity: float, recall: float = 0.9999, loose: float = 0.6) -> tuple[int, int]:
+def tuned_bands(similarity: float, recall: float = 0.9999, loose: float = 0.4) -> tuple[int, int]:
     """Numbers of bands and of rows per band.
 
     The fewest rows for which enough bands to find a pair of the wanted
@@ -82,13 +82,15 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     those that aren't empty), sources (the ids that the deleted ones repeat) and
     run_words (words deleted in runs, other than whole paragraphs).
     Texts without repeats come back as they are; null stays null.  Rows without an
-    id are left alone; rows that share an id count as one document.
+    id are left alone.  Rows that share an id are told apart by a hash of their
+    text, which also says which of them is earlier.
 
     Equal paragraphs are reduced to one before any comparison.
     """
     rows = docs.select(F.col(id_col).alias("id"), F.struct("*").alias("document"), F.col(text_col).alias("text"))
     bands, band_rows = tuned_bands(percent / 100)
-    texts = rows.where("id is not null and text is not null").select(F.col("id").alias("doc"), "text")
+    rows = rows.withColumn("key", F.when(F.col("id").isNotNull() & F.col("text").isNotNull(), F.struct("id", F.xxhash64("text").alias("print"))))
+    texts = rows.where("key is not null").select(F.col("key").alias("doc"), "text")
     found = texts.select("doc", F.explode(_paragraphs(F.col("text"), min_words, shingle_words, bands, band_rows)).alias("p"))
     found = stored(found.select("doc", "p.*"))
 
@@ -108,10 +110,11 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     places = places.select("doc", "line", F.coalesce("component", "print").alias("component"))
     first = places.groupBy("component").agg(F.min(F.struct("doc", "line")).alias("first"), F.count("*").alias("n")).where("n > 1")
     gone = places.join(first, "component").where("struct(doc, line) <> first")
-    removed = gone.groupBy("doc").agg(F.array_sort(F.collect_set("line")).alias("removed"), F.array_sort(F.collect_set("first.doc")).alias("sources"))
+    removed = gone.groupBy("doc").agg(F.array_sort(F.collect_set("line")).alias("removed"), F.array_sort(F.collect_set("first.doc.id")).alias("sources"))
     totals = found.groupBy("doc").agg(F.count_distinct("line").alias("total"))
     marks = stored(totals.join(removed, "doc", "left"))
-    lines_gone = rows.join(marks, F.col("id") == F.col("doc"), "left").select(
+    release(found, members, wanted)
+    lines_gone = rows.join(marks.hint("merge"), F.col("key") == F.col("doc"), "left").select(
         "id", "document", "total", "removed", "sources", without_lines(F.col("text"), F.col("removed")).alias("text"))
     runs = stored(repeated_runs(lines_gone.where("id is not null and text is not null").select("id", "text")))
     runs = runs.select(F.col("id").alias("run_id"), "print", "runs", F.col("sources").alias("run_sources"))

@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tradelens.llm.storage import stored
+from tradelens.llm.storage import release, stored
 from tradelens.llm.tokens import LOWER, NOT_BLANK, span_hashes, text_slices, window_hashes, word_spans
 
 WINDOW = 30
@@ -111,6 +111,7 @@ def repeated_runs(texts: DataFrame) -> DataFrame:
     places = met.select("place.*").union(met.select("first.*")).groupBy("id", "print").agg(F.collect_set("at").alias("places"))
     around = texts.join(places, ["id", "print"]).dropDuplicates(["id", "print"])
     around = around.select("id", "print", F.explode(_surroundings(F.col("text"), F.col("places"))).alias("a"))
+    release(found)
     around = stored(around.select(F.struct("id", "print", "a.at").alias("place"), "a.around"))
     met = met.join(around, "place").join(around.select(F.col("place").alias("first"), F.col("around").alias("there")), "first")
     own = F.expr("place.id = first.id and place.print = first.print")
