@@ -23,10 +23,10 @@ from tradelens.operators import sales_history
 from tradelens.operators import segmentation as seg_ops
 from tradelens.operators import sentiment as sentiment_ops
 from tradelens.operators import similarity as sim_ops
-from tradelens.plans import (dashboard, forecast_report, insights, marketing, reports, segmentation_report,
-                             sentiment_report)
+from tradelens.plans import (dashboard, forecast_report, insights, marketing, profiles, reports,
+                             segmentation_report, sentiment_report)
 from tradelens.session import new_run_folder, workspace
-from tradelens.sources import ingest
+from tradelens.sources import ingest, store
 from tradelens.sources import tables as t
 from tradelens.sources import uploads as upload_ops
 from tradelens.streaming import questions as question_stream
@@ -473,6 +473,13 @@ def seed_datasets(spark: SparkSession, root: str) -> DataFrame:
     return ingest.seed_datasets(spark, sources, stored_tables_root(spark), on_loaded=_forget_models(spark))
 
 
+def profile_table(spark: SparkSession, root: str) -> DataFrame:
+    """Load the six raw datasets into a new set of stored tables and profile every column of them."""
+    tables = new_run_folder(spark, "profiled")
+    ingest.seed_datasets(spark, {name: _read(spark, root, table) for name, table in DATASET_SOURCES.items()}, tables)
+    return profiles.dataset_profiles({name: store.scan_table(spark, tables, name) for name in DATASET_SOURCES})
+
+
 def _forget_models(spark: SparkSession):
     """A hook that drops saved churn models when the subscribers table is replaced."""
     def loaded(dataset: str) -> None:

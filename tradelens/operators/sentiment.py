@@ -5,11 +5,8 @@ polarity, times the intensity of an intensifier directly before it, times
 -0.5 when a negator directly precedes that phrase, clamped to [-1, 1]; a
 review's polarity is the mean of its hits (0 without hits).
 
-With a lexicon of bounded size (checked by counting it) the rules run as
-array expressions over each review's tokens: a narrow projection with no
-shuffle, inside whole-stage code generation.  A larger lexicon takes the
-general path: tokens are exploded with their positions, joined with the
-lexicon, and the two preceding tokens come from ``lag`` over each review.
+The lexicon, a list of words kept by hand, goes to every task as lookup tables,
+so reviews are scored where they lie, without a shuffle.
 """
 
 from __future__ import annotations

@@ -3,7 +3,7 @@ folder, and the export returns one row per section with the rows written.
 
 The executive summary holds indicators, segments, the first six forecast
 weeks, the five riskiest subscribers, channels and actions; the workbook
-holds indicators, segments, all twelve forecast weeks, the fifteen riskiest
+holds indicators, segments, all twelve forecast weeks, the five riskiest
 subscribers and channel performance.
 """
 
