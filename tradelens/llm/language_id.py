@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -26,7 +27,9 @@ _UNIT = 1 << 16
 _BLOCK = 2048
 #: Values below this are numbered by a table, others by sorting.
 _COUNTED = 1 << 22
-SLICE_BYTES = 1 << 19
+SLICE_BYTES = 1 << 18
+#: Texts put in lower case at once.
+_TEXTS = 512
 
 
 class _Letters:
@@ -104,7 +107,8 @@ def text_trigrams(texts: pa.Array) -> Iterator[_Trigrams]:
     Case is ignored.  Anything between words counts as one blank, and so do
     the ends of a text, so the first and last letters of words show.
     """
-    for _, _, data, bounds in text_slices(pc.utf8_lower(texts), SLICE_BYTES):
+    parts = (pc.utf8_lower(texts.slice(first, _TEXTS)) for first in range(0, len(texts), _TEXTS))
+    for _, _, data, bounds in chain.from_iterable(text_slices(part, SLICE_BYTES) for part in parts):
         starts = np.concatenate([[0], np.cumsum((data & 0xC0) != 0x80)])[bounds]
         points = np.frombuffer(data.tobytes().decode("utf-8").encode("utf-32-le"), dtype=np.uint32).astype(np.int64)
         owner = np.repeat(np.arange(len(bounds) - 1), np.diff(starts))

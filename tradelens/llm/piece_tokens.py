@@ -25,6 +25,8 @@ from tradelens.llm.tokens import mix, text_slices
 SPACE = "▁"
 #: Characters whose runs are merged at once; the arrays made from them take about a hundred times as much.
 BLOCK = 1 << 19
+#: Bytes of text whose equal words are encoded once.
+SLICE_BYTES = 1 << 20
 _NONE = np.iinfo(np.int64).max
 _TABLE_BITS = 20
 
@@ -220,7 +222,7 @@ def encode(text: Column, model: str | Path, begin: bool = True, end: bool = True
         vocabulary, out = _model(content), []
         before = np.array([vocabulary.begin] * begin, dtype="<u4").tobytes()
         after = np.array([vocabulary.end] * end, dtype="<u4").tobytes()
-        for _, _, data, bounds in text_slices(texts):
+        for _, _, data, bounds in text_slices(texts, SLICE_BYTES):
             ids, ends = encode_texts(vocabulary, data, bounds)
             out += [before + ids[a:b].tobytes() + after for a, b in zip(ends[:-1], ends[1:], strict=True)]
         return pa.array(out, pa.binary())
