@@ -187,7 +187,8 @@ def fit_toxicity(texts: DataFrame, landmarks: int = 96) -> ToxicityModel:
 
     table = stored(texts.select("label", features("text").alias("values"))).select("label", array_to_vector("values").alias("features"))
     machine = LinearSVC(regParam=5e-4, maxIter=60, standardization=False).fit(table)
-    margins = machine.transform(table).select("label", F.slice(vector_to_array("rawPrediction"), 2, 1).alias("margin"))
+    # A copy has no training summary, which can't be shipped to tasks.
+    margins = machine.copy().transform(table).select("label", F.slice(vector_to_array("rawPrediction"), 2, 1).alias("margin"))
     curve = LogisticRegression(regParam=1e-3, standardization=False).fit(margins.select("label", array_to_vector("margin").alias("features")))
     return ToxicityModel(marks, machine.coefficients.toArray(), float(machine.intercept), float(curve.coefficients[0]), float(curve.intercept))
 
