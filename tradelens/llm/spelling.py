@@ -8,25 +8,22 @@ has found a neighbour.  Chains of nodes with a single way on are one edge, so
 the number of levels is that of the branchings and not the length of the words.
 
 Near the root almost any character has an edge, so edits there would lead to a
-great many states.  One edit leaves half of the word as it is: the trie only
-takes edits in the second half of words, and a trie of the reversed words finds
-the others.
+great many states.  One edit leaves half of the word as it is, and changes its
+length by one at most.  So there is a trie for every length and every first
+half: words enter it with that half read, and meet only words of their own
+length or one less that begin alike.  Reversed words find the edits in first
+halves.
 """
 
 from __future__ import annotations
 
 import string
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tradelens.llm.storage import release, stored
-from tradelens.llm.tokens import span_hashes, text_slices
 
-#: The node of the empty prefix.
-_ROOT = 0
 #: Words that pass through a node before its states are dealt over several groups.
 _SHARE_WORDS = 10_000
 
@@ -43,29 +40,6 @@ def frequent_words(occurrences: DataFrame, min_length: int = 7, min_count: int =
     return counts.where(F.col("n") >= min_count)
 
 
-def _prefixes(word: Column) -> Column:
-    """A word's prefixes from the empty one on: node, and the next character's code point (-1 at the end)."""
-
-    @F.arrow_udf("array<struct<node long, next int>>")
-    def find(words: pa.Array) -> pa.Array:
-        parts = []
-        for _, _, data, bounds in text_slices(words):
-            points = np.frombuffer(data.tobytes().decode().encode("utf-32-le"), dtype=np.int32)
-            starts = np.append(np.flatnonzero((data & 0xC0) != 0x80), len(data))
-            lengths = np.diff(np.searchsorted(starts, bounds)) + 1
-            ends = np.cumsum(lengths)
-            place = np.arange(ends[-1]) - np.repeat(ends - lengths, lengths)
-            first = np.repeat(np.searchsorted(starts, bounds[:-1]), lengths)
-            nodes = span_hashes(data, starts[first], starts[first + place]).view(np.int64)
-            following = np.append(points, -1)[first + place]
-            following[ends - 1] = -1
-            found = pa.StructArray.from_arrays([pa.array(np.where(place > 0, nodes, _ROOT)), pa.array(following.astype(np.int32))], names=["node", "next"])
-            parts.append(pa.ListArray.from_arrays(np.append(0, ends).astype(np.int32), found))
-        return pa.concat_arrays(parts) if parts else pa.array([], pa.list_(pa.struct([("node", pa.int64()), ("next", pa.int32())])))
-
-    return find(word)
-
-
 def _shares(words: Column) -> Column:
     """Over how many groups the states of a node with so many words are dealt."""
     return (F.floor(words / _SHARE_WORDS) + 1).cast("int")
@@ -81,66 +55,90 @@ def _share(shares: Column) -> Column:
     return F.pmod(F.hash("word"), shares)
 
 
-def trie_edges(words: DataFrame, count: int) -> DataFrame:
-    """Edges (level, node, share, label, child, shares, ends) of the trie of ``count`` different ``words`` (word).
+def _node(depth: Column) -> Column:
+    """The node of a word's first ``depth`` characters in a trie."""
+    return F.xxhash64("backward", "size", F.substring("word", F.lit(1), depth))
+
+
+def trie_entries(words: DataFrame) -> DataFrame:
+    """Each of the different ``words`` (word) once for every trie that holds it and others.
+
+    Columns: word (reversed if ``backward``), backward, size (the length of the
+    words that search this trie), start (characters read at its root), root,
+    and shares, the root's number of groups.
+    """
+    both = words.select("word", F.lit(False).alias("backward")).union(words.select(F.reverse("word"), F.lit(True)))
+    length = F.length("word")
+    entries = both.withColumn("size", F.explode(F.array(length, length + 1)))
+    half = F.floor(F.col("size") / 2).cast("int")
+    start = F.when(F.col("backward"), F.col("size") - half).otherwise(half)
+    # A word that lacks the last character must still have an edge to go.
+    entries = entries.withColumn("start", F.greatest(F.least(start, F.col("size") - 2), F.lit(0))).withColumn("root", _node(F.col("start")))
+    roots = entries.groupBy("root").agg(F.count("*").alias("n"), F.max(length == F.col("size")).alias("searched")).where("n > 1 and searched")
+    few = F.lit(4)
+    return entries.withColumn("share", _share(few)).join(_dealt(roots.select("root", _shares(F.col("n")).alias("shares")), few), ["root", "share"]).drop("share")
+
+
+def trie_edges(entries: DataFrame) -> DataFrame:
+    """Edges (level, node, share, label, child, shares, ends) of the tries with these ``entries``.
 
     ``level`` counts the edges above, ``shares`` is the child's number of groups,
     and ``ends`` the word that ends at the child, if one does.
     """
-    path = words.select("word", F.posexplode(_prefixes(F.col("word"))).alias("depth", "p")).select("word", "depth", "p.*").where("depth > 0")
-    ways = path.groupBy("node").agg(F.min("next").alias("least"), F.max("next").alias("most"), _shares(F.count("*")).alias("shares"))
+    path = entries.withColumn("depth", F.explode(F.sequence("start", F.length("word")))).withColumn("node", _node(F.col("depth")))
+    following = F.substring("word", F.col("depth") + 1, F.lit(1))
+    ways = path.groupBy("node").agg(F.min(F.ascii(following)).alias("least"), F.max(F.ascii(following)).alias("most"),
+                                    F.max(F.col("depth") == F.col("start")).alias("top"), _shares(F.count("*")).alias("dealt"))
     few = F.lit(4)
-    kept = _dealt(ways.where("least <> most or least = -1").select("node", "shares"), few)
+    kept = _dealt(ways.where("least <> most or least = 0 or top").select("node", "dealt"), few)
     path = path.withColumn("share", _share(few)).join(kept, ["node", "share"]).drop("share")
-    above = Window.partitionBy("word").orderBy("depth")
-    top = (count // _SHARE_WORDS) + 1
-    path = path.withColumns({"parent": F.lag("node", 1, _ROOT).over(above), "from": F.lag("depth", 1, 0).over(above), "dealt": F.lag("shares", 1, top).over(above),
-                             "level": F.row_number().over(above) - 1})
+    above = Window.partitionBy("word", "backward", "size").orderBy("depth")
+    path = path.withColumns({"parent": F.lag("node").over(above), "from": F.lag("depth").over(above), "groups": F.lag("dealt").over(above),
+                             "level": F.row_number().over(above) - 2}).where("level >= 0")
     label = F.substring("word", F.col("from") + 1, F.col("depth") - F.col("from"))
     edges = path.groupBy(F.col("parent").alias("node"), F.col("node").alias("child"), "level").agg(
-        F.max(label).alias("label"), F.max("shares").alias("shares"), F.max("dealt").alias("dealt"), F.max(F.when(F.col("next") == -1, F.col("word"))).alias("ends"))
-    return _dealt(edges, F.col("dealt")).select("level", "node", "share", "label", "child", "shares", "ends")
+        F.max(label).alias("label"), F.max("dealt").alias("shares"), F.max("groups").alias("groups"),
+        F.max(F.when(F.col("depth") == F.length("word"), F.col("word"))).alias("ends"))
+    return _dealt(edges, F.col("groups")).select("level", "node", "share", "label", "child", "shares", "ends")
 
 
-def _shortened_or_replaced(words: DataFrame, count: int, spared: Column) -> DataFrame:
-    """Pairs (word, near) in which ``near`` lacks a character of ``word`` or has another in its place, after the first ``spared`` ones."""
-    edges = stored(trie_edges(words, count))
-    states = words.select("word", F.lit(0).alias("at"), F.lit(_ROOT).cast("long").alias("node"), F.lit((count // _SHARE_WORDS) + 1).alias("shares"), F.lit(False).alias("edited"))
+def _shortened_or_replaced(words: DataFrame) -> DataFrame:
+    """Pairs (word, near) in which ``near`` lacks a character of ``word`` or has another in its place."""
+    entries = stored(trie_entries(words))
+    edges = stored(trie_edges(entries))
+    states = entries.where(F.length("word") == F.col("size")).select(
+        "word", "backward", F.col("start").alias("at"), F.col("root").alias("node"), "shares", F.lit(False).alias("edited"))
     levels, found = [], []
     length = F.length("label")
     # Either the whole label follows, or the edit falls within it, and as many characters of the word are read as it has, or one more.
     follows = F.substring("word", F.col("at") + 1, length) == F.col("label")
-    editable = ~F.col("edited") & (F.col("at") + length >= spared)
     reads = F.array(F.struct(length.alias("read"), F.lit(False).alias("edit")), F.struct(length.alias("read"), F.lit(True).alias("edit")),
                     F.struct((length + 1).alias("read"), F.lit(True).alias("edit")))
     part = F.substring("word", F.col("at") + 1, F.col("way.read"))
-    fits = (F.length(part) == F.col("way.read")) & F.when(F.col("way.edit"), editable & (F.levenshtein(part, "label", 1) == 1)).otherwise(follows)
+    fits = (F.length(part) == F.col("way.read")) & F.when(F.col("way.edit"), ~F.col("edited") & (F.levenshtein(part, "label", 1) == 1)).otherwise(follows)
     while True:
-        dealt = states.withColumn("share", _share(F.col("shares"))).select("word", "at", "node", "share", "edited")
-        moved = dealt.join(edges.where(F.col("level") == len(levels)), ["node", "share"]).where(follows | editable)
+        dealt = states.withColumn("share", _share(F.col("shares"))).select("word", "backward", "at", "node", "share", "edited")
+        moved = dealt.join(edges.where(F.col("level") == len(levels)), ["node", "share"]).where(follows | ~F.col("edited"))
         moved = moved.withColumn("way", F.explode(reads)).where(fits)
-        states = stored(moved.select("word", (F.col("at") + F.col("way.read")).alias("at"), F.col("child").alias("node"), "shares",
+        states = stored(moved.select("word", "backward", (F.col("at") + F.col("way.read")).alias("at"), F.col("child").alias("node"), "shares",
                                      (F.col("edited") | F.col("way.edit")).alias("edited"), "ends"))
         levels.append(states)
         if states.isEmpty():
             break
-        found.append(states.where(F.col("edited") & (F.col("at") == F.length("word"))).where("ends is not null").select("word", F.col("ends").alias("near")))
-    pairs = words.select("word", F.col("word").alias("near")).where("false")
+        found.append(states.where(F.col("edited") & (F.col("at") == F.length("word"))).where("ends is not null").select("word", F.col("ends").alias("near"), "backward"))
+    pairs = words.select("word", F.col("word").alias("near"), F.lit(False).alias("backward")).where("false")
     for level in found:
         pairs = pairs.union(level)
+    forward = [F.when(F.col("backward"), F.reverse(name)).otherwise(F.col(name)).alias(name) for name in ("word", "near")]
     # Nodes are known by a hash of their prefix, so the pair itself has the last word.
-    pairs = stored(pairs.distinct().where(F.levenshtein("word", "near", 1) == 1))
-    release(edges, *levels)
+    pairs = stored(pairs.select(*forward).distinct().where(F.levenshtein("word", "near", 1) == 1))
+    release(entries, edges, *levels)
     return pairs
 
 
 def near_words(words: DataFrame) -> DataFrame:
     """All ordered pairs (word, near) of different ``words`` (word) that one inserted, deleted or replaced character turns into each other."""
-    count = words.count()
-    half = F.floor(F.length("word") / 2)
-    forward = _shortened_or_replaced(words, count, half)
-    backward = _shortened_or_replaced(words.select(F.reverse("word").alias("word")), count, F.length("word") - half)
-    pairs = forward.union(backward.select(F.reverse("word").alias("word"), F.reverse("near").alias("near")))
+    pairs = _shortened_or_replaced(words)
     return pairs.union(pairs.select("near", "word")).distinct()
 
 
