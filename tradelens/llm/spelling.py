@@ -60,6 +60,11 @@ def _node(depth: Column) -> Column:
     return F.xxhash64("backward", "size", F.substring("word", F.lit(1), depth))
 
 
+def _way_on(word: Column, depth: Column, full: Column) -> Column:
+    """The bit for the character after the first ``depth`` ones, apart for near words as long as the searching one (``full``)."""
+    return F.ascii(F.substring(word, depth + 1, F.lit(1))) % 32 + F.when(full, 32).otherwise(0)
+
+
 def trie_entries(words: DataFrame) -> DataFrame:
     """Each of the different ``words`` (word) once for every trie that holds it and others.
 
@@ -75,31 +80,31 @@ def trie_entries(words: DataFrame) -> DataFrame:
     # A word that lacks the last character must still have an edge to go.
     entries = entries.withColumn("start", F.greatest(F.least(start, F.col("size") - 2), F.lit(0))).withColumn("root", _node(F.col("start")))
     roots = entries.groupBy("root").agg(F.count("*").alias("n"), F.max(length == F.col("size")).alias("searched")).where("n > 1 and searched")
-    few = F.lit(4)
-    return entries.withColumn("share", _share(few)).join(_dealt(roots.select("root", _shares(F.col("n")).alias("shares")), few), ["root", "share"]).drop("share")
+    return entries.join(roots.select("root", _shares(F.col("n")).alias("shares")), "root")
 
 
 def trie_edges(entries: DataFrame) -> DataFrame:
-    """Edges (level, node, share, label, child, shares, ends) of the tries with these ``entries``.
+    """Edges (level, node, share, label, child, shares, ends, shared, ways) of the tries with these ``entries``.
 
-    ``level`` counts the edges above, ``shares`` is the child's number of groups,
-    and ``ends`` the word that ends at the child, if one does.
+    ``level`` counts the edges above and ``shares`` is the child's number of
+    groups.  A word ends at the child if ``ends``, and several pass it if
+    ``shared``.  ``ways`` has a bit for every way on from there.
     """
     path = entries.withColumn("depth", F.explode(F.sequence("start", F.length("word")))).withColumn("node", _node(F.col("depth")))
     following = F.substring("word", F.col("depth") + 1, F.lit(1))
+    way = F.call_function("shiftleft", F.lit(1).cast("long"), _way_on(F.col("word"), F.col("depth"), F.length("word") == F.col("size")))
     ways = path.groupBy("node").agg(F.min(F.ascii(following)).alias("least"), F.max(F.ascii(following)).alias("most"),
-                                    F.max(F.col("depth") == F.col("start")).alias("top"), _shares(F.count("*")).alias("dealt"))
-    few = F.lit(4)
-    kept = _dealt(ways.where("least <> most or least = 0 or top").select("node", "dealt"), few)
-    path = path.withColumn("share", _share(few)).join(kept, ["node", "share"]).drop("share")
+                                    F.max(F.col("depth") == F.col("start")).alias("top"), F.count("*").alias("n"), F.bit_or(way).alias("ways"))
+    kept = ways.where("least <> most or least = 0 or top").select("node", _shares(F.col("n")).alias("dealt"), (F.col("n") > 1).alias("shared"), "ways")
+    path = path.select("word", "backward", "size", "depth", "node").join(kept, "node")
     above = Window.partitionBy("word", "backward", "size").orderBy("depth")
     path = path.withColumns({"parent": F.lag("node").over(above), "from": F.lag("depth").over(above), "groups": F.lag("dealt").over(above),
                              "level": F.row_number().over(above) - 2}).where("level >= 0")
     label = F.substring("word", F.col("from") + 1, F.col("depth") - F.col("from"))
-    edges = path.groupBy(F.col("parent").alias("node"), F.col("node").alias("child"), "level").agg(
-        F.max(label).alias("label"), F.max("dealt").alias("shares"), F.max("groups").alias("groups"),
-        F.max(F.when(F.col("depth") == F.length("word"), F.col("word"))).alias("ends"))
-    return _dealt(edges, F.col("groups")).select("level", "node", "share", "label", "child", "shares", "ends")
+    # All that describes an edge follows from its child; as keys, texts need no sorting.
+    edges = path.groupBy(F.col("parent").alias("node"), F.col("node").alias("child"), "level", label.alias("label"), F.col("dealt").alias("shares"),
+                         "groups", "shared", "ways").agg(F.max(F.col("depth") == F.length("word")).alias("ends"))
+    return _dealt(edges, F.col("groups")).select("level", "node", "share", "label", "child", "shares", "ends", "shared", "ways")
 
 
 def _shortened_or_replaced(words: DataFrame) -> DataFrame:
@@ -107,7 +112,7 @@ def _shortened_or_replaced(words: DataFrame) -> DataFrame:
     entries = stored(trie_entries(words))
     edges = stored(trie_edges(entries))
     states = entries.where(F.length("word") == F.col("size")).select(
-        "word", "backward", F.col("start").alias("at"), F.col("root").alias("node"), "shares", F.lit(False).alias("edited"))
+        "word", "backward", F.col("start").alias("at"), F.col("root").alias("node"), "shares", F.lit(None).cast("string").alias("near"))
     levels, found = [], []
     length = F.length("label")
     # Either the whole label follows, or the edit falls within it, and as many characters of the word are read as it has, or one more.
@@ -115,17 +120,20 @@ def _shortened_or_replaced(words: DataFrame) -> DataFrame:
     reads = F.array(F.struct(length.alias("read"), F.lit(False).alias("edit")), F.struct(length.alias("read"), F.lit(True).alias("edit")),
                     F.struct((length + 1).alias("read"), F.lit(True).alias("edit")))
     part = F.substring("word", F.col("at") + 1, F.col("way.read"))
-    fits = (F.length(part) == F.col("way.read")) & F.when(F.col("way.edit"), ~F.col("edited") & (F.levenshtein(part, "label", 1) == 1)).otherwise(follows)
+    fits = (F.length(part) == F.col("way.read")) & F.when(F.col("way.edit"), F.col("near").isNull() & (F.levenshtein(part, "label", 1) == 1)).otherwise(follows)
+    # What follows an edit is as in the word, so the near word is known at once; its next character must be one of the child's ways on.
+    near = F.when(F.col("way.edit"), F.concat(F.substring("word", F.lit(1), F.col("at")), "label", F.substring("word", F.col("at") + F.col("way.read") + 1, F.length("word")))).otherwise(F.col("near"))
+    goes_on = F.call_function("shiftrightunsigned", F.col("ways"), _way_on(F.col("word"), F.col("at"), F.length("near") == F.length("word"))).bitwiseAND(1) == 1
     while True:
-        dealt = states.withColumn("share", _share(F.col("shares"))).select("word", "backward", "at", "node", "share", "edited")
-        moved = dealt.join(edges.where(F.col("level") == len(levels)), ["node", "share"]).where(follows | ~F.col("edited"))
+        dealt = states.withColumn("share", _share(F.col("shares"))).select("word", "backward", "at", "node", "share", "near")
+        moved = dealt.join(edges.where(F.col("level") == len(levels)), ["node", "share"]).where(follows | F.col("near").isNull())
         moved = moved.withColumn("way", F.explode(reads)).where(fits)
-        states = stored(moved.select("word", "backward", (F.col("at") + F.col("way.read")).alias("at"), F.col("child").alias("node"), "shares",
-                                     (F.col("edited") | F.col("way.edit")).alias("edited"), "ends"))
+        moved = moved.select("word", "backward", (F.col("at") + F.col("way.read")).alias("at"), F.col("child").alias("node"), "shares", near.alias("near"), "ends", "shared", "ways")
+        states = stored(moved.where(F.when(F.col("near").isNull(), F.col("shared")).otherwise(goes_on)).drop("shared", "ways"))
         levels.append(states)
         if states.isEmpty():
             break
-        found.append(states.where(F.col("edited") & (F.col("at") == F.length("word"))).where("ends is not null").select("word", F.col("ends").alias("near"), "backward"))
+        found.append(states.where((F.col("at") == F.length("word")) & F.col("ends") & F.col("near").isNotNull()).select("word", "near", "backward"))
     pairs = words.select("word", F.col("word").alias("near"), F.lit(False).alias("backward")).where("false")
     for level in found:
         pairs = pairs.union(level)
