@@ -4,6 +4,12 @@ Every source gets a share of the wanted number of words.  Within a source each
 document's expected number of copies is the same; these expectations are
 summed up in a fixed order, starting from one random offset, and a document is
 taken once for every whole number that the running sum passes at it.
+
+In a small source one long document can hold much of the text, so that most
+offsets miss the target.  The random offset is therefore the first of several
+evenly spaced ones, each tried with a few rates of copies around the expected
+one, and the pair that comes nearest to the target is used.  In a large source
+that is always the expected rate, as any other would miss by far.
 """
 
 from __future__ import annotations
@@ -11,9 +17,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tradelens.llm.storage import release, stored
+
 #: Documents of a source are ordered by size class and hash.  Classes are
 #: eighths of an octave, and each has this many hash buckets.
 HASH_BUCKETS = 1024
+#: Offsets that are compared for every source, each with these multiples of the expected rate.
+OFFSETS = 8
+RATES = (1.0, 0.95, 1.05, 0.85, 1.15, 0.7, 1.35)
 
 
 def word_count(text: Column) -> Column:
@@ -44,6 +55,35 @@ def source_targets(sizes: DataFrame, weights: tuple[float, ...], share: float, m
     return table.select("source", "source_size", target.alias("target"))
 
 
+def _copies(offset: Column, rate: Column, position: Column) -> Column:
+    """Whole numbers that the running sum passes at a position."""
+    return F.floor(offset + rate * position) - F.floor(offset + rate * (position - 1))
+
+
+def _placed(rows: DataFrame, starts: DataFrame) -> DataFrame:
+    """Rows with their ``position`` in their source and the columns of ``starts`` for their size class and bucket."""
+    inside = Window.partitionBy("source", "size_class", "bucket").orderBy("draw", "size")
+    ranked = rows.withColumn("rank", F.row_number().over(inside)).alias("r")
+    same = F.col("r.source").eqNullSafe(F.col("s.source")) & (F.col("r.size_class") == F.col("s.size_class")) & (F.col("r.bucket") == F.col("s.bucket"))
+    placed = ranked.join(starts.alias("s"), same).withColumn("position", F.col("start") + F.col("rank"))
+    return placed.drop(F.col("s.source"), F.col("s.size_class"), F.col("s.bucket"))
+
+
+def _nearest_draws(placed: DataFrame, most: float, seed: int) -> DataFrame:
+    """For each source the draw (source, offset, rate) with which the words taken come nearest to its target."""
+    first = F.pmod(F.xxhash64(F.lit(seed), F.lit("offset"), F.col("source")), F.lit(1 << 20)) / float(1 << 20)
+    draws = [(F.pmod(first + k / OFFSETS, F.lit(1.0)), factor) for factor in RATES for k in range(OFFSETS)]
+
+    def rate(factor: float) -> Column:
+        return F.least(factor * F.col("rate"), F.lit(float(most)))
+
+    taken = [F.sum(F.col("size") * _copies(offset, rate(factor), F.col("position"))).alias(f"taken_{k}") for k, (offset, factor) in enumerate(draws)]
+    sums = placed.groupBy("source", "target", "rate").agg(*taken)
+    misses = [F.struct(F.abs(F.col(f"taken_{k}") - F.col("target")).alias("miss"), F.lit(k).alias("k"), offset.alias("offset"), rate(factor).alias("rate"))
+              for k, (offset, factor) in enumerate(draws)]
+    return sums.select("source", F.array_min(F.array(*misses)).alias("best")).select("source", "best.offset", "best.rate")
+
+
 def mix_sources(docs: DataFrame, size: Column, id_col: str = "doc_id", source_col: str = "source",
                 weights: tuple[float, ...] = (5.0, 2.0, 1.0), share: float = 1.5, most: float = 2.0, seed: int = 17) -> DataFrame:
     """Decide how often the mix takes each document.
@@ -64,25 +104,24 @@ def mix_sources(docs: DataFrame, size: Column, id_col: str = "doc_id", source_co
     rows = rows.withColumn("bucket", F.pmod(F.col("draw"), F.lit(HASH_BUCKETS)).cast("int"))
     place = ["source", "size_class", "bucket"]
 
-    counts = rows.groupBy(*place).agg(F.count("*").alias("n"), F.sum("size").alias("words"))
+    sizes = stored(rows.drop("document"))
+    counts = sizes.groupBy(*place).agg(F.count("*").alias("n"), F.sum("size").alias("words"))
     targets = source_targets(counts.groupBy("source").agg(F.sum("words").alias("source_size")), weights, share, most)
+    targets = targets.withColumn("rate", F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0))
     earlier = Window.partitionBy("source").orderBy("size_class", "bucket").rowsBetween(Window.unboundedPreceding, -1)
     starts = counts.select(*place, F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("start"))
-    starts = starts.alias("s").join(targets.alias("t"), F.col("s.source").eqNullSafe(F.col("t.source"))).select("s.*", "source_size", "target")
+    same_source = F.col("s.source").eqNullSafe(F.col("t.source"))
+    starts = stored(starts.alias("s").join(targets.alias("t"), same_source).select("s.*", "source_size", "target", "rate"))
+    draws = _nearest_draws(_placed(sizes, starts), most, seed)
+    chosen = stored(starts.drop("rate").alias("s").join(draws.alias("t"), same_source).select("s.*", "offset", "rate"))
+    release(sizes, starts)
 
-    inside = Window.partitionBy(*place).orderBy("draw", "size")
-    ranked = rows.withColumn("rank", F.row_number().over(inside))
-    same = F.col("r.source").eqNullSafe(F.col("s.source")) & (F.col("r.size_class") == F.col("s.size_class")) & (F.col("r.bucket") == F.col("s.bucket"))
-    placed = ranked.alias("r").join(starts.alias("s"), same)
-    rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
-    offset = F.pmod(F.xxhash64(F.lit(seed), F.lit("offset"), F.col("r.source")), F.lit(1 << 20)) / float(1 << 20)
-    position = F.col("start") + F.col("rank")
-    copies = F.floor(offset + rate * position) - F.floor(offset + rate * (position - 1))
-    return placed.select("document", F.struct("size", "source_size", "target", copies.alias("copies")).alias("mix"))
+    copies = _copies(F.col("offset"), F.col("rate"), F.col("position"))
+    return _placed(rows, chosen).select("document", F.struct("size", "source_size", "target", copies.alias("copies")).alias("mix"))
 
 
 def mixed_documents(spark: SparkSession, root: str) -> DataFrame:
     """How many words the mix takes from each row of the whole ``documents`` table."""
-    docs = spark.read.parquet(f"{root}/documents.parquet").select("doc_id", "source", word_count(F.col("text")).alias("words"))
+    docs = stored(spark.read.parquet(f"{root}/documents.parquet").select("doc_id", "source", word_count(F.col("text")).alias("words")))
     mixed = mix_sources(docs, F.col("words"))
     return mixed.select("document.doc_id", "mix.size", "mix.source_size", "mix.target", (F.col("mix.copies") * F.col("mix.size")).alias("taken"))
