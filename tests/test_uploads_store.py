@@ -98,6 +98,22 @@ def test_receipts_and_the_newest_valid_upload(spark):
     assert store.scan_table(spark, f"{state}/tables", "sales").count() == 2 and sorted(told) == ["campaigns", "sales"]
 
 
+def test_blank_cells_among_numbers(spark):
+    import datetime as dt
+
+    from tradelens.streaming import uploads as streamed
+
+    # Made-up files in which a number is a single space or a word.
+    bodies = {"marketing": "ID,Income\n1,100\n2, \n3,unknown\n4,300\n", "campaigns": "Clicks,Conversions\n4,1\n ,1\n2, \n0,3\n"}
+    rows = [(k, f"{k}.csv", kind, dt.datetime(2022, 1, 1), body) for k, (kind, body) in enumerate(bodies.items())]
+    state = tempfile.mkdtemp(prefix="blanks-")
+    assert [r.status for r in streamed.ingest_upload(spark.createDataFrame(rows, SCHEMA), state).collect()] == ["loaded"] * 2
+    customers = store.scan_table(spark, f"{state}/tables", "customers").orderBy("id").collect()
+    assert [r.income for r in customers] == [100.0, 200.0, 200.0, 300.0]
+    rates = {(r.clicks, r.conversions): r.conversion_rate for r in store.scan_table(spark, f"{state}/tables", "campaigns").collect()}
+    assert rates == {("4", "1"): 0.25, (" ", "1"): None, ("2", " "): None, ("0", "3"): 3.0}
+
+
 def test_read_delimited_round_trip(spark):
     folder = tempfile.mkdtemp(prefix="csv-")
     path = os.path.join(folder, "f.csv")
