@@ -114,6 +114,21 @@ def test_blank_cells_among_numbers(spark):
     assert rates == {("4", "1"): 0.25, (" ", "1"): None, ("2", " "): None, ("0", "3"): 3.0}
 
 
+def test_stream_goes_on_after_blank_cells(spark):
+    import datetime as dt
+
+    from tradelens.streaming import uploads as streamed
+
+    folder, state = tempfile.mkdtemp(prefix="arriving-"), tempfile.mkdtemp(prefix="stream-")
+    # Made-up files: the second replaces the first and has a blank among its incomes.
+    for k, body in enumerate(["ID,Income\n1,100\n", "ID,Income\n1,100\n2, \n"], 1):
+        spark.createDataFrame([(k, "a.csv", "marketing", dt.datetime(2022, 1, k), body)], SCHEMA).write.mode("append").parquet(folder)
+        arriving = spark.readStream.schema(SCHEMA).parquet(folder)
+        got = streamed.upload_stream_ingest(spark, arriving, state).collect()
+        assert [tuple(r) for r in got] == [("customers", k, k, k)]
+    assert [r.income for r in store.scan_table(spark, f"{state}/tables", "customers").collect()] == [100.0, 100.0]
+
+
 def test_read_delimited_round_trip(spark):
     folder = tempfile.mkdtemp(prefix="csv-")
     path = os.path.join(folder, "f.csv")
