@@ -37,6 +37,13 @@ def test_label_variants(spark):
         {"a": 1, "b": 1, "c": 0, "d": 0, "e": 1, "f": 0}
 
 
+def test_scoring_uses_every_core(spark, root):
+    subs = read_table(spark, root, "subscribers").coalesce(1)
+    model = c.train_churn_model(subs, trees=2, depth=2)
+    assert model.forest.getCacheNodeIds()
+    assert c.score_churn(model, subs).rdd.getNumPartitions() >= spark.sparkContext.defaultParallelism
+
+
 def test_unseen_level_scores_as_zeros(spark):
     train = spark.createDataFrame([("1", "a", 1.0), ("2", "b", None), ("3", "c", 3.0)],
                                   "customerid string, plan string, monthlycharges double")

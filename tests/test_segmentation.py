@@ -33,6 +33,24 @@ def test_bracket_median_between_two_repeated_values(spark):
     assert stats.exact_median(df, "income", direct_limit=17, buckets=8) == 0.5 == stats.exact_median(df, "income")
 
 
+def test_medians_of_large_columns_share_their_passes(spark):
+    rng = np.random.default_rng(5)
+    columns = {"even": rng.normal(size=1000), "ties": rng.integers(0, 3, 1000).astype(float), "two": np.arange(1000) % 2.0,
+               "far": np.append(rng.normal(size=999), -np.inf), "one": np.ones(1000)}
+    df = spark.createDataFrame(list(zip(*(x.tolist() for x in columns.values()))), list(columns)).repartition(5)
+
+    def jobs_for(names):
+        spark.sparkContext.setJobGroup(f"medians of {len(names)}", "")
+        found = stats.exact_medians(df, names, direct_limit=17)
+        assert found == {name: float(np.median(columns[name])) for name in names}
+        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"medians of {len(names)}"))
+
+    try:
+        assert jobs_for(["even"]) == jobs_for(list(columns))
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+
+
 def test_approx_median_rank_law(spark, root):
     shoppers = read_table(spark, root, "shoppers")
     row = jobs.income_median_approx(spark, root).first()
