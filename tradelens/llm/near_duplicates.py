@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradelens.llm.banding import full_sets, shared_bands, similar_groups
-from tradelens.llm.storage import stored
+from tradelens.llm.storage import release, stored
 from tradelens.llm.tokens import distinct_shingles, mix
 
 #: At a similarity of 0.8, 48 bands of 7 registers miss one pair in 80,000.
@@ -179,6 +179,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
         return pairs.where(_likely(F.col("r_a"), F.col("r_b"), F.col("n_a"), F.col("n_b"), percent)).select("a", "b")
 
     groups = similar_groups(members, full, percent, likely)
+    release(reps, members, full)
     named = sketched.select("id", "n", "high", "low").join(sets, ["high", "low"], "left")
     named = named.join(groups.withColumnRenamed("node", "rep"), "rep", "left")
     component = F.when(F.col("n") > 0, F.coalesce("component", "rep")).otherwise(F.col("id"))

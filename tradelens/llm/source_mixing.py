@@ -61,12 +61,15 @@ def _copies(offset: Column, rate: Column, position: Column) -> Column:
 
 
 def _placed(rows: DataFrame, starts: DataFrame) -> DataFrame:
-    """Rows with their ``position`` in their source and the columns of ``starts`` for their size class and bucket."""
-    inside = Window.partitionBy("source", "size_class", "bucket").orderBy("draw", "size")
-    ranked = rows.withColumn("rank", F.row_number().over(inside)).alias("r")
-    same = F.col("r.source").eqNullSafe(F.col("s.source")) & (F.col("r.size_class") == F.col("s.size_class")) & (F.col("r.bucket") == F.col("s.bucket"))
-    placed = ranked.join(starts.alias("s"), same).withColumn("position", F.col("start") + F.col("rank"))
-    return placed.drop(F.col("s.source"), F.col("s.size_class"), F.col("s.bucket"))
+    """Rows with their ``position`` in their source and the columns of ``starts`` for their size class and bucket.
+
+    Ranking and join share one key, so the rows, with their texts, are shuffled
+    once.  As a struct it is never null itself, and null sources in it are equal.
+    """
+    key = F.struct("source", "size_class", "bucket").alias("place")
+    ranked = rows.select("*", key).withColumn("rank", F.row_number().over(Window.partitionBy("place").orderBy("draw", "size")))
+    placed = ranked.join(starts.select(key, *(c for c in starts.columns if c not in ("source", "size_class", "bucket"))), "place")
+    return placed.withColumn("position", F.col("start") + F.col("rank")).drop("place")
 
 
 def _nearest_draws(placed: DataFrame, most: float, seed: int) -> DataFrame:
