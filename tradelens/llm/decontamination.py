@@ -213,7 +213,7 @@ def with_contamination(spark: SparkSession, docs: DataFrame, items: DataFrame, t
 
         return _judged(texts, scan, clean, max_run, max_coverage)
 
-    return joined.select("row", unite("text", "places", "items").alias("found"))
+    return joined.select("row", unite.asNondeterministic()("text", "places", "items").alias("found"))
 
 
 def _runs(hit: np.ndarray) -> np.ndarray:
@@ -254,7 +254,8 @@ def contamination(spark: SparkSession, text: Column, automaton: ItemAutomaton, c
     def scan(texts: pa.Array) -> pa.Array:
         return _judged(texts, lambda _, hashes: shared.value.scan(hashes), clean, max_run, max_coverage)
 
-    return scan(text)
+    # A filter on what a deterministic function finds would be evaluated apart, and scan each text again.
+    return scan.asNondeterministic()(text)
 
 
 def _judged(texts: pa.Array, scan: Callable[[int, np.ndarray], tuple[np.ndarray, set]], clean: bool, max_run: int, max_coverage: float) -> pa.Array:

@@ -100,25 +100,27 @@ def _aligned(earlier: Column, later: Column, anchors: Column) -> Column:
     return align(earlier, later, anchors)
 
 
-def without_lines(text: Column, removed: Column) -> Column:
+def cut_lines(text: str | None, removed: list[int] | None) -> str | None:
     """The text without the lines at the given places; empty lines stay and aren't counted."""
+    if text is None or removed is None:
+        return text
+    places, at, kept = set(removed), 0, []
+    for line in text.split("\n"):
+        if line == "" or at not in places:
+            kept.append(line)
+        at += line != ""
+    return "\n".join(kept)
+
+
+def without_lines(text: Column, removed: Column) -> Column:
+    """``cut_lines`` as a column."""
 
     @F.arrow_udf("string")
     def cut(texts: pa.Array, gone: pa.Array) -> pa.Array:
-        out = []
-        for text, positions in zip(texts, gone, strict=True):
-            text = text.as_py()
-            if positions.is_valid and text is not None:
-                positions, at, kept = set(positions.as_py()), 0, []
-                for line in text.split("\n"):
-                    if line == "" or at not in positions:
-                        kept.append(line)
-                    at += line != ""
-                text = "\n".join(kept)
-            out.append(text)
-        return pa.array(out, pa.string())
-
-    return cut(text, removed)
+        return pa.array([cut_lines(x.as_py(), y.as_py()) for x, y in zip(texts, gone, strict=True)], pa.string())
+
+    # A filter on the text that a deterministic function leaves would be evaluated apart, and cut each text again.
+    return cut.asNondeterministic()(text, removed)
 
 
 def _for_all_shares(rows: DataFrame) -> DataFrame:
@@ -151,7 +153,8 @@ def remove_repeated_lines(docs: DataFrame, id_col: str = "doc_id", text_col: str
     # A list that grows with the documents is never broadcast, so each text moves once at any size.
     removed = stored(blocks.groupBy("place").agg(F.collect_set("line").alias("removed"))).hint("merge")
     release(hashed)
-    joined = rows.join(removed, "place", "left")
+    # The document holds its text, which would be shuffled twice as a column of its own.
+    joined = rows.drop("text").join(removed, "place", "left").withColumn("text", F.col("document")[text_col])
     total = F.coalesce(F.regexp_count("text", F.lit(r"[^\n]+")), F.lit(0))
     return joined.select("document", F.struct(
         without_lines(F.col("text"), F.col("removed")).alias("text"), total.cast("long").alias("total"),
