@@ -16,8 +16,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tradelens.llm.banding import full_sets, shared_bands, similar_groups
-from tradelens.llm.line_dedup import IN_LINE, without_lines
-from tradelens.llm.run_dedup import repeated_runs, without_runs
+from tradelens.llm.line_dedup import IN_LINE, cut_lines, without_lines
+from tradelens.llm.run_dedup import cut_runs, repeated_runs
 from tradelens.llm.storage import release, stored
 from tradelens.llm.tokens import NOT_BLANK, mix, shingle_hashes, text_slices, word_hashes, word_spans
 
@@ -71,6 +71,17 @@ def _paragraphs(text: Column, min_words: int, shingle_words: int, bands: int, ro
     return find(text)
 
 
+def _without_passages(text: Column, removed: Column, runs: Column) -> Column:
+    """The text without its removed lines and then without its runs, and how many words the runs have."""
+
+    @F.arrow_udf("text string, words long")
+    def cut(texts: pa.Array, removed: pa.Array, runs: pa.Array) -> pa.Array:
+        left = [cut_runs(cut_lines(x.as_py(), y.as_py()), z.as_py()) for x, y, z in zip(texts, removed, runs, strict=True)]
+        return pa.StructArray.from_arrays([pa.array([x for x, _ in left], pa.string()), pa.array([n for _, n in left], pa.int64())], names=["text", "words"])
+
+    return cut.asNondeterministic()(text, removed, runs)
+
+
 def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                              min_words: int = MIN_WORDS, shingle_words: int = 5, percent: int = 80) -> DataFrame:
     """Delete paragraphs that repeat an earlier one, exactly or nearly, and then all long runs of words that do so exactly.
@@ -114,12 +125,16 @@ def remove_repeated_passages(docs: DataFrame, id_col: str = "doc_id", text_col:
     totals = found.groupBy("doc").agg(F.count_distinct("line").alias("total"))
     marks = stored(totals.join(removed, "doc", "left"))
     release(found, members, wanted)
-    lines_gone = rows.join(marks.hint("merge"), F.col("key") == F.col("doc"), "left").select(
-        "id", "document", "total", "removed", "sources", without_lines(F.col("text"), F.col("removed")).alias("text"))
-    runs = stored(repeated_runs(lines_gone.where("id is not null and text is not null").select("id", "text")))
-    runs = runs.select(F.col("id").alias("run_id"), "print", "runs", F.col("sources").alias("run_sources"))
-    joined = lines_gone.join(runs, (F.col("id") == F.col("run_id")) & (F.xxhash64("text") == F.col("print")), "left")
-    joined = joined.withColumn("left", without_runs(F.col("text"), F.col("runs")))
+
+    # Runs are found in the texts without these lines.  Lines and runs then meet the documents in one join, so these move once.
+    lines_gone = texts.join(marks.hint("merge"), "doc", "left").select("doc", without_lines(F.col("text"), F.col("removed")).alias("text"))
+    lines_gone = stored(lines_gone.withColumn("print", F.xxhash64("text")))
+    runs = repeated_runs(lines_gone.select("doc.id", "text")).withColumnRenamed("sources", "run_sources")
+    runs = lines_gone.select("doc", "doc.id", "print").join(runs, ["id", "print"]).dropDuplicates(["doc"]).drop("id", "print")
+    gone = stored(marks.join(runs, "doc", "full"))
+    release(marks, lines_gone)
+    joined = rows.drop("text").join(gone.hint("merge"), F.col("key") == F.col("doc"), "left")
+    joined = joined.withColumn("left", _without_passages(F.col("document")[text_col], F.col("removed"), F.col("runs")))
     no_ids = F.array().cast(f"array<{docs.schema[id_col].dataType.simpleString()}>")
     return joined.select("document", F.struct(
         F.col("left.text").alias("text"), F.coalesce("total", F.lit(0)).alias("total"),

@@ -106,46 +106,38 @@ def repeated_runs(texts: DataFrame) -> DataFrame:
     found = texts.select("id", "print", F.explode(_anchors(F.col("text"))).alias("a"))
     found = stored(found.select("a.anchor", F.struct("id", "print", "a.at").alias("place")))
     first = found.groupBy("anchor").agg(F.min("place").alias("first"), F.max("place").alias("last")).where("first < last")
-    met = stored(found.join(first.drop("last"), "anchor").where("place <> first").select("place", "first"))
+    pairs = stored(found.join(first.drop("last"), "anchor").where("place <> first").select("place", "first"))
 
-    places = met.select("place.*").union(met.select("first.*")).groupBy("id", "print").agg(F.collect_set("at").alias("places"))
+    places = pairs.select("place.*").union(pairs.select("first.*")).groupBy("id", "print").agg(F.collect_set("at").alias("places"))
     around = texts.join(places, ["id", "print"]).dropDuplicates(["id", "print"])
     around = around.select("id", "print", F.explode(_surroundings(F.col("text"), F.col("places"))).alias("a"))
     release(found)
     around = stored(around.select(F.struct("id", "print", "a.at").alias("place"), "a.around"))
-    met = met.join(around, "place").join(around.select(F.col("place").alias("first"), F.col("around").alias("there")), "first")
+    met = pairs.join(around, "place").join(around.select(F.col("place").alias("first"), F.col("around").alias("there")), "first")
     own = F.expr("place.id = first.id and place.print = first.print")
     # A run that repeats within its own text must not reach into its first occurrence.
     room = F.when(own, F.col("place.at") - F.col("first.at") - WINDOW).otherwise(_AROUND)
     met = met.where(room >= 0).withColumn("reach", _reach(F.col("around"), F.col("there")))
     run = F.struct((F.col("place.at") - F.least("reach.before", room)).alias("start"),
                    (F.col("place.at") + WINDOW + F.col("reach.after")).alias("end"))
-    return met.groupBy("place.id", "place.print").agg(F.collect_set(run).alias("runs"), F.collect_set("first.id").alias("sources"))
+    runs = stored(met.groupBy("place.id", "place.print").agg(F.collect_set(run).alias("runs"), F.collect_set("first.id").alias("sources")))
+    release(pairs, around)
+    return runs
 
 
-def without_runs(text: Column, runs: Column) -> Column:
+def cut_runs(text: str | None, runs: list[dict] | None) -> tuple[str | None, int]:
     """The text without its runs, and how many words they have."""
-
-    @F.arrow_udf("text string, words long")
-    def cut(texts: pa.Array, gone: pa.Array) -> pa.Array:
-        left, words = [], []
-        for text, own in zip(texts, gone, strict=True):
-            text, n = text.as_py(), 0
-            if text is not None and own.is_valid:
-                data = np.frombuffer(text.encode(), dtype=np.uint8)
-                starts, ends, _ = unit_spans(data, np.array([0, len(data)]))
-                edges = np.zeros(len(starts) + 1, dtype=np.int64)
-                for run in own.as_py():
-                    edges[max(run["start"], 0)] += 1
-                    edges[min(run["end"], len(starts))] -= 1
-                hit = np.cumsum(edges[:-1]) > 0
-                kept, at, n = [], 0, int(hit.sum())
-                for a, b in np.flatnonzero(np.diff(np.concatenate([[False], hit, [False]]))).reshape(-1, 2):
-                    kept.append(data[at:starts[a]].tobytes())
-                    at = ends[b - 1]
-                text = b"".join([*kept, data[at:].tobytes()]).decode()
-            left.append(text)
-            words.append(n)
-        return pa.StructArray.from_arrays([pa.array(left, pa.string()), pa.array(words, pa.int64())], names=["text", "words"])
-
-    return cut(text, runs)
+    if text is None or runs is None:
+        return text, 0
+    data = np.frombuffer(text.encode(), dtype=np.uint8)
+    starts, ends, _ = unit_spans(data, np.array([0, len(data)]))
+    edges = np.zeros(len(starts) + 1, dtype=np.int64)
+    for run in runs:
+        edges[max(run["start"], 0)] += 1
+        edges[min(run["end"], len(starts))] -= 1
+    hit = np.cumsum(edges[:-1]) > 0
+    kept, at = [], 0
+    for a, b in np.flatnonzero(np.diff(np.concatenate([[False], hit, [False]]))).reshape(-1, 2):
+        kept.append(data[at:starts[a]].tobytes())
+        at = ends[b - 1]
+    return b"".join([*kept, data[at:].tobytes()]).decode(), int(hit.sum())
