@@ -9,6 +9,7 @@ from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
 from tradelens import jobs
+from tradelens.functions.frames import spread
 from tradelens.operators import churn as c
 from tradelens.sources.tables import read_table
 
@@ -44,6 +45,26 @@ def test_scoring_uses_every_core(spark, root):
     assert c.score_churn(model, subs).rdd.getNumPartitions() >= spark.sparkContext.defaultParallelism
 
 
+def test_rows_of_one_row_group_are_dealt_to_every_core(spark, tmp_path):
+    cores, path = spark.sparkContext.defaultParallelism, str(tmp_path / "subscribers")
+    spark.range(40_000).select(F.col("id").cast("string").alias("customerid"), F.rand(1).alias("monthlycharges"),
+                               F.when(F.col("id") % 3 == 0, "Yes").otherwise("No").alias("churn")).coalesce(1).write.parquet(path)
+    before = {name: spark.conf.get(name) for name in ("spark.sql.files.maxPartitionBytes", "spark.sql.files.openCostInBytes")}
+    try:
+        for name in before:
+            spark.conf.set(name, "16k")
+        subs = spark.read.parquet(path)
+        assert subs.rdd.getNumPartitions() >= cores and subs.select(F.spark_partition_id()).distinct().count() == 1
+        part = F.spark_partition_id().alias("part")
+        most = spread(subs).groupBy(part).count().agg(F.max("count")).first()[0]
+        assert most * cores <= 2 * 40_000
+        even = subs.repartition(cores)
+        assert spread(even) is even
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
 def test_unseen_level_scores_as_zeros(spark):
     train = spark.createDataFrame([("1", "a", 1.0), ("2", "b", None), ("3", "c", 3.0)],
                                   "customerid string, plan string, monthlycharges double")
