@@ -123,3 +123,13 @@ def test_income_imputation(spark):
     df = spark.createDataFrame([(1, 1.0), (2, 2.0), (3, 3.0), (4, 10.0), (5, None)], "id long, income double")
     got = {r.id: (r.income, r.income_was_null) for r in seg.shopper_income_imputed(df).collect()}
     assert got[5] == (2.5, True) and got[4] == (10.0, False)
+
+
+def test_restarts_keep_decoded_vectors(spark, monkeypatch):
+    cached, fit = [], seg.KMeans.fit
+    monkeypatch.setattr(seg.KMeans, "fit", lambda self, rows: (cached.append(rows.storageLevel.useMemory), fit(self, rows))[1])
+    rows = [(i, *[float(i % 3 * 10 + i % 2)] * 5) for i in range(30)]
+    scaled = spark.createDataFrame(rows, "id long, total_spending double, z_income double, z_recency double, z_spending double, z_frequency double")
+    model = seg.fit_clusters(scaled, restarts=2)
+    assert cached == [False, False]
+    assert [c[0] for c in model.centres] == [20.5, 10.5, 0.5]
