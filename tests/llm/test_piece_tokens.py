@@ -3,6 +3,7 @@
 import hashlib
 import os
 import random
+import re
 from pathlib import Path
 
 import numpy as np
@@ -67,3 +68,17 @@ def test_document_tokens_of_whole_table(spark, library, tmp_path):
         assert found[n].n_tokens == len(ids)
         assert found[n].ids_sha256 == hashlib.sha256(np.array(ids, dtype="<u4").tobytes()).hexdigest()
         assert found[n].decoded_sha256 == hashlib.sha256(library.decode(ids).encode()).hexdigest()
+
+
+def test_texts_are_encoded_once_for_ids_and_decoding(spark, tmp_path):
+    spark.createDataFrame([(1, "some text")], "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    plan = document_tokens(spark, str(tmp_path), MODEL)._jdf.queryExecution().executedPlan().toString()
+    assert len(re.findall(r"encoded\(", plan)) == len(re.findall(r"decoded\(", plan)) == 1
+
+
+def test_decoding_can_keep_the_ids(spark):
+    rows = spark.createDataFrame([(1, "some text"), (2, ""), (3, None)], "n int, text string").withColumn("ids", encode(F.col("text"), MODEL))
+    rows = rows.withColumn("ids", F.when(F.col("n") < 3, F.col("ids")))
+    found = rows.select("ids", decode(F.col("ids"), MODEL, keep_ids=True).alias("both")).collect()
+    assert all(r.both.ids == r.ids for r in found)
+    assert sorted((r.both.text for r in found), key=str) == ["", None, "some text"]

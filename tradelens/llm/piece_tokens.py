op11_piece_tokens: encode each text once for its ids and its decoded text

Symptom: Nearly all CPU time is Python's, and most of it is spent encoding.
Evidence: The plan evaluates encoded(text) and also decoded(encoded(text)), so every text is encoded twice. Measured on 0.51 GB: 801 CPU s per GB (Python 771, JVM 29, GC 1), 2,366 MB in the largest executor.
Fix: decode() can return the ids along with the text, so one evaluation gives both.
Effect: at 0.6 GB of input CPU 716 -> 477 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 57 -> 35 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 5989 -> 3311 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 6.04 -> 6.04 GB, longest task 140 -> 79 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 0.6 GB of input CPU 286 -> 204 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 22 -> 15 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -245,15 +245,20 @@ def decode_ids(model: PieceModel, ids: np.ndarray) -> str:
     return "".join(data[a:b].decode("utf-8", "one mark per byte") for a, b in zip(cuts[:-1], cuts[1:], strict=True))
 
 
-def decode(ids: Column, model: str | Path) -> Column:
-    """The texts of packed token ids; null for null.  An id outside the vocabulary is an error."""
+def decode(ids: Column, model: str | Path, keep_ids: bool = False) -> Column:
+    """The texts of packed token ids; null for null.  An id outside the vocabulary is an error.
+
+    With ``keep_ids``, a struct of ``ids`` and ``text``: where the ids come from
+    ``encode`` and both are needed, texts are then encoded only once.
+    """
     content = Path(model).read_bytes()
 
-    @F.arrow_udf("string")
+    @F.arrow_udf("struct<ids: binary, text: string>" if keep_ids else "string")
     def decoded(rows: pa.Array) -> pa.Array:
         vocabulary = _model(content)
         texts = (decode_ids(vocabulary, np.frombuffer(x.as_buffer(), dtype="<u4")) if x.is_valid else None for x in rows)
-        return pa.array(texts, pa.string())
+        texts = pa.array(texts, pa.string())
+        return pa.StructArray.from_arrays([rows, texts], ["ids", "text"]) if keep_ids else texts
 
     return decoded(ids)
 
@@ -264,7 +269,8 @@ def document_tokens(spark: SparkSession, root: str, model: str | Path | None = N
     The model file is ``piece_bpe_32k.model`` in the folder that the environment variable TOKENIZER_DIR names, unless given.
     """
     model = model or Path(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
-    tokens = spark.read.parquet(f"{root}/documents.parquet").select("doc_id", encode(F.col("text"), model).alias("ids"))
+    both = decode(encode(F.col("text"), model), model, keep_ids=True).alias("both")
+    tokens = spark.read.parquet(f"{root}/documents.parquet").select("doc_id", both).select("doc_id", "both.*")
     return tokens.select(
         "doc_id", (F.length("ids") / 4).cast("long").alias("n_tokens"), F.sha2("ids", 256).alias("ids_sha256"),
-        F.sha2(decode(F.col("ids"), model).cast("binary"), 256).alias("decoded_sha256"))
+        F.sha2(F.col("text").cast("binary"), 256).alias("decoded_sha256"))
