@@ -8,6 +8,7 @@ from pyspark.sql import Row
 from tradelens import jobs
 from tradelens.operators import campaigns as c
 from tradelens.operators import sales as s
+from tradelens.operators.sales_history import bought_together
 from tradelens.plans.dashboard import sales_dashboard
 
 from table_checks import assert_same_rows, duck, duck_rows, spark_rows
@@ -104,3 +105,21 @@ def test_command_line_lists_and_runs_jobs(spark, root, capsys):
     assert "sales_dashboard" in names and "similar_products_batch" in names and "churn_model" not in names
     assert main(["sales_kpis", root, "--show", "1"]) == 0
     assert "total_sales" in capsys.readouterr().out
+
+
+def test_bought_together_with_repeats_and_missing_ids(spark):
+    lines = [("1", "A"), ("1", "B"), ("1", "B"), ("2", "C"), ("2", "A"), ("2", "B"), ("3", "A"), ("3", None),
+             (None, "A"), (None, "A"), (None, "B"), (None, None), ("", "C"), ("", ""), ("4", None)]
+    rows = bought_together(spark.createDataFrame(lines, "order_id string, product_id string")).collect()
+    found = {(r.product_id, r.rank): (r.partner_id, r.orders_together, round(r.confidence, 6), round(r.lift, 6)) for r in rows}
+    # A has orders 1, 2, 3 and its lines without one; five order ids are known.
+    assert found == {
+        ("A", 1): ("B", 2, 0.5, round(2 * 5 / (4 * 3), 6)), ("A", 2): ("C", 1, 0.25, round(5 / (4 * 2), 6)),
+        ("B", 1): ("A", 2, round(2 / 3, 6), round(2 * 5 / (4 * 3), 6)), ("B", 2): ("C", 1, round(1 / 3, 6), round(5 / (3 * 2), 6)),
+        ("C", 1): ("", 1, 0.5, 2.5), ("C", 2): ("A", 1, 0.5, round(5 / (4 * 2), 6)), ("C", 3): ("B", 1, 0.5, round(5 / (3 * 2), 6)),
+        ("", 1): ("C", 1, 1.0, 2.5)}
+
+
+def test_bought_together_does_not_join_lines_by_order(spark, root):
+    plan = jobs.bought_together(spark, root)._jdf.queryExecution().executedPlan().toString()
+    assert "Join [product_id" in plan and "Join [order_id" not in plan

bought_together: shuffle order lines once, as one row per order

Symptom: The query shuffles more than twice the size of its input.
Evidence: Distinct lines are dealt out by order and product, then again by order for a self-join, and a second time for the product counts. Measured on 0.04 GB: 98 MB of shuffle written and 123 MB read, 4,819,200 rows read, 344 CPU s per GB.
Fix: Collect each order's products in one aggregation, combined before the shuffle. Pairs and product counts both come from it, without the self-join.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 469 -> 469 s, shuffle 1.15 -> 0.53 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.07 GB, longest task 14 -> 14 s, peak JVM execution memory of a task 403 -> 185 MB; at 6 GB of input CPU 2801 -> 1096 s, shuffle 7.76 -> 3.49 GB, spill 0.00 -> 0.00 GB, read 0.71 -> 0.43 GB, longest task 21 -> 15 s, peak JVM execution memory of a task 537 -> 470 MB; with hot keys, at 1 GB of input CPU 721 -> 336 s, shuffle 1.06 -> 0.47 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.07 GB, longest task 24 -> 8 s, peak JVM execution memory of a task 369 -> 134 MB.

@@ -65,22 +65,26 @@ def bought_together(sales: DataFrame, k: int = 5) -> DataFrame:
     """The k products most often found in the same orders as each product.
 
     ``confidence`` is the share of the product's orders that hold the partner,
-    ``lift`` how much more often both meet than chance would have it.  Pairs are
+    ``lift`` how much more often both meet than chance would have it.  Lines are
+    shuffled once, as one row per order with its products.  Pairs are
     formed once per order and counted before they are mirrored, so a product
     in very many orders costs one partial row per partner and task.
     """
-    baskets = sales.select("order_id", "product_id").distinct()
-    pairs = baskets.withColumnRenamed("product_id", "a").join(baskets.withColumnRenamed("product_id", "b"), "order_id").where("a < b")
+    # Lines without an order id share no order: by product, they count for it and form no pairs.
+    loose = F.when(F.col("order_id").isNull(), F.col("product_id"))
+    baskets = sales.groupBy("order_id", loose.alias("loose")).agg(F.sort_array(F.collect_set("product_id")).alias("products"))
+    pairs = baskets.select("products", F.posexplode("products").alias("at", "a")).select(
+        "a", F.explode(F.slice("products", F.col("at") + 2, F.size("products"))).alias("b"))
     counts = pairs.groupBy("a", "b").agg(F.count("*").alias("orders_together"))
     mirrored = counts.select("orders_together", F.inline(F.array(
         F.struct(F.col("a").alias("product_id"), F.col("b").alias("partner_id")),
         F.struct(F.col("b").alias("product_id"), F.col("a").alias("partner_id")))))
     order = Window.partitionBy("product_id").orderBy(F.col("orders_together").desc(), "partner_id")
     best = mirrored.withColumn("rank", F.row_number().over(order).cast("long")).where(F.col("rank") <= k)
-    orders = baskets.groupBy("product_id").agg(F.count("*").alias("orders"))
+    orders = baskets.select(F.explode("products").alias("product_id")).groupBy("product_id").agg(F.count("*").alias("orders"))
     best = best.join(orders, "product_id").join(
         orders.select(F.col("product_id").alias("partner_id"), F.col("orders").alias("partner_orders")), "partner_id")
-    everything = baskets.agg(F.count_distinct("order_id")).scalar()
+    everything = sales.agg(F.count_distinct("order_id")).scalar()
     return best.select(
         "product_id", "rank", "partner_id", "orders_together", (F.col("orders_together") / F.col("orders")).alias("confidence"),
         (F.col("orders_together") * everything / (F.col("orders") * F.col("partner_orders"))).alias("lift"))
