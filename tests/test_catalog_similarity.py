@@ -4,10 +4,12 @@ SQL and against a brute-force NumPy all-pairs computation."""
 from __future__ import annotations
 
 import math
+import re
 from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tradelens import jobs
 from tradelens.operators import catalog as cat_ops
@@ -162,6 +164,28 @@ def test_single_target_matches_batch(spark, small_catalog, stop):
     assert [r.product_id for r in empty] == ["P01", "P02", "P03", "P05", "P06"]
 
 
+def test_recommendations_cut_the_catalog_into_terms_once(spark, root):
+    plan = jobs.product_recommendations(spark, root)._jdf.queryExecution().executedPlan().toString().split("\n")
+    # Once for all products, and once below a filter for the given one; the vocabulary is there already.
+    below = [child for node, child in zip(plan, plan[1:]) if "Generate explode(regexp_extract_all" in node]
+    assert [bool(re.search(r"Filter .*product_id#\d+ = ", child)) for child in below] == [False, True]
+
+
+def test_recommendations_with_missing_ids_and_texts(spark, small_catalog, stop):
+    cat = cat_ops.catalog(small_catalog)
+    nameless = cat.where("product_id = 'P05'").withColumn("product_id", F.lit(None).cast("string"))
+    textless = cat.where("product_id = 'P05'").withColumns({
+        "product_id": F.lit("P00"), **{c: F.lit(None).cast("string") for c in ("product_name", "category", "about_product")}})
+    cat = cat.unionByName(nameless).unionByName(textless).cache()
+    terms, targets = sim.product_terms(cat, stop), cat.select(F.col("product_id").alias("target_id"))
+    for read_again in (False, True):
+        weights = sim.tfidf_weights(terms, cat.count(), read_again=read_again)
+        assert sim.similar_products(cat, weights, targets.where("target_id is null")).count() == 0
+        found = sim.similar_products(cat, weights, targets.where("target_id = 'P00'")).orderBy("rank").collect()
+        assert [r.similarity_score for r in found] == [0.0] * 5
+        assert [r.product_id for r in found] == ["P01", "P02", "P03", "P04", "P05"]
+
+
 def test_real_catalog_batch_agrees_with_single_target(spark, root):
     batch = jobs.similar_products_batch(spark, root)
     target = jobs.most_rated_product(spark, root).first().product_id

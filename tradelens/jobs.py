product_recommendations: cut the catalog into terms twice instead of four times

Symptom: The query computes the same terms again and again for five rows of output.
Evidence: The plan cuts all catalog texts into terms four times: twice to count the vocabulary, once for the weights of the given product and once for those of all products. Measured on 0.02 GB: 1,096 CPU s per GB, 11 scans of the cached catalog, 22 exchanges.
Fix: The vocabulary (1,000 terms at most) is found once. The given product is looked up once, and a filter on its id is pushed down to the catalog, where the join before was not.
Effect: at 1 GB of input CPU 601 -> 477 s, shuffle 0.42 -> 0.42 GB, spill 0.00 -> 0.00 GB, read 6.45 -> 4.75 GB, longest task 4 -> 5 s, peak JVM execution memory of a task 313 -> 313 MB; at 6 GB of input CPU 1790 -> 1180 s, shuffle 2.45 -> 2.44 GB, spill 0.00 -> 0.00 GB, read 38.58 -> 28.44 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 488 -> 488 MB; with hot keys, at 1 GB of input CPU 558 -> 449 s, shuffle 0.42 -> 0.42 GB, spill 0.00 -> 0.00 GB, read 6.45 -> 4.75 GB, longest task 4 -> 5 s, peak JVM execution memory of a task 313 -> 313 MB.

@@ -161,9 +161,10 @@ def product_terms(spark: SparkSession, root: str) -> DataFrame:
     return sim_ops.product_terms(_catalog(spark, root, "about_product"), t.stop_words(spark, root, "terms"))
 
 
-def _weights(spark: SparkSession, root: str, cat: DataFrame, keep_index: bool = False) -> DataFrame:
+def _weights(spark: SparkSession, root: str, cat: DataFrame, keep_index: bool = False,
+             read_again: bool = False) -> DataFrame:
     terms = sim_ops.product_terms(cat, t.stop_words(spark, root, "terms"))
-    return sim_ops.tfidf_weights(terms, cat.count(), keep_index=keep_index)
+    return sim_ops.tfidf_weights(terms, cat.count(), keep_index=keep_index, read_again=read_again)
 
 
 def tfidf_weights(spark: SparkSession, root: str) -> DataFrame:
@@ -176,7 +177,7 @@ def product_recommendations(spark: SparkSession, root: str, product_id: str | No
     cat = _catalog(spark, root).cache()
     target = product_id if product_id is not None else catalog_ops.most_rated_product(cat).select(
         F.col("product_id").alias("target_id"))
-    return sim_ops.product_recommendations(cat, _weights(spark, root, cat), target, k)
+    return sim_ops.product_recommendations(cat, _weights(spark, root, cat, read_again=True), target, k)
 
 
 def similar_products_batch(spark: SparkSession, root: str, k: int = 5) -> DataFrame:
